@@ -11,24 +11,27 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickwire.config import ship_package
 from clickwire.operators import avro_kernels
-from clickwire.operators.payloads import REASON, apply_policy, message_position
+from clickwire.operators.payloads import REASON, apply_policy, message_position, rename_message_time
 from clickwire.schema import REQUEST_FIELDS
 
-_DECODED_DDL = (
-    "reason string, uuid binary, origin binary, ip binary, user_agent binary, "
-    "timestamp bigint, latitude double, longitude double, price double"
+_DECODED_TYPE = T.StructType(
+    [T.StructField("reason", T.StringType())]
+    + [T.StructField(n, T.BinaryType()) for n in ("uuid", "origin", "ip", "user_agent")]
+    + [T.StructField("timestamp", T.LongType())]
+    + [T.StructField(n, T.DoubleType()) for n in ("latitude", "longitude", "price")]
 )
 
 
-@F.arrow_udf(_DECODED_DDL)
+@F.arrow_udf(_DECODED_TYPE)
 def _decode_avro_batch(values: pa.Array) -> pa.Array:
     return avro_kernels.decode_records(values)
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def _encode_avro_batch(uuid: pa.Array, origin: pa.Array, ip: pa.Array, user_agent: pa.Array,
                        timestamp: pa.Array, latitude: pa.Array, longitude: pa.Array, price: pa.Array) -> pa.Array:
     return avro_kernels.encode_records(uuid, origin, ip, user_agent, timestamp, latitude, longitude, price)
@@ -46,6 +49,7 @@ def avro_value(df: DataFrame, uuid="uuid", origin="origin", ip="ip", user_agent=
 
 def parse_avro_requests(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add the eight request fields and ``reason`` (NULL when the payload is valid)."""
+    messages = rename_message_time(messages)
     ship_package(messages.sparkSession)
     keep = [c for c in messages.columns if c not in REQUEST_FIELDS]
     staged = messages.select(*keep, _decode_avro_batch(F.col(value).cast("binary")).alias("_avro"))

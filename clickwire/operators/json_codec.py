@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwire.operators.payloads import REASON, apply_policy, message_position
+from clickwire.operators.payloads import REASON, apply_policy, message_position, rename_message_time
 from clickwire.schema import REQUEST_FIELDS
 
 _STRING_MEMBERS = ("uuid", "origin", "ip")
@@ -52,9 +52,12 @@ def _is_number(kind: Column) -> Column:
 def parse_json_requests(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add the eight request fields and ``reason`` (NULL when the payload is valid).
 
+    A topic's own ``timestamp`` column is kept as ``message_timestamp``.
+
     The payload is parsed once into a variant, wrapped in ``[...]`` so that anything after
     the first JSON value makes the parse fail (the variant parser stops after one value).
     """
+    messages = rename_message_time(messages)
     text = F.col(value).cast("string")
     staged = messages.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     v = F.col("_json")

@@ -11,6 +11,15 @@ KEEP = "keep"
 POLICIES = (FAIL, SKIP, KEEP)
 
 REASON = "reason"
+# The message (arrival) time of a topic row, renamed so the request's own timestamp can
+# take the name ``timestamp`` after decoding.
+MESSAGE_TIME = "message_timestamp"
+
+
+def rename_message_time(messages: DataFrame) -> DataFrame:
+    if "timestamp" in messages.columns:
+        return messages.withColumnRenamed("timestamp", MESSAGE_TIME)
+    return messages
 
 
 def check_policy(bad_payloads: str) -> str:
