@@ -121,6 +121,15 @@ def search_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return per_origin.groupBy(search_term(F.col("origin")).alias("q")).agg(F.sum("n").alias("count"))
 
 
+SEARCH_TERM_COUNTS_SQL = r"""
+SELECT CASE WHEN regexp_matches(origin, '^[^?#]*\?(?:[^&#]*&)*?q=')
+            THEN url_decode(replace(regexp_extract(origin, '^[^?#]*\?(?:[^&#]*&)*?q=([^&#]*)', 1), '+', '%2B'))
+       END AS q,
+       count(*) AS count
+FROM requests GROUP BY 1
+"""
+
+
 def top_client_ips(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest client addresses with their share of all requests."""
     r = read_requests(spark, folder).select("ip")

@@ -15,6 +15,7 @@ CASES = [
     (q.price_histogram_by_family, q.PRICE_HISTOGRAM_BY_FAMILY_SQL),
     (q.approx_agent_heavy_hitters, q.APPROX_AGENT_HEAVY_HITTERS_SQL),
     (q.request_dedup, q.REQUEST_DEDUP_SQL),
+    (q.search_term_counts, q.SEARCH_TERM_COUNTS_SQL),
 ]
 
 
