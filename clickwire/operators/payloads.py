@@ -28,21 +28,40 @@ def check_policy(bad_payloads: str) -> str:
     return bad_payloads
 
 
+def _routed(decoded: DataFrame, rows_of_valid: Column) -> DataFrame:
+    """Keep the rows for which ``rows_of_valid`` is a one-row array (NULL or empty: none).
+
+    A Filter on ``reason`` would be pushed below the projection that parses the payload,
+    with the parse inlined into every branch of the reason's CASE chain, and conditional
+    branches are not shared by subexpression elimination: the payload would be parsed
+    once per check. Routing rows through ``inline`` keeps the parse computed once, in the
+    projection below, and stays inside whole-stage code generation.
+    """
+    return decoded.select(F.inline(rows_of_valid))
+
+
+def keep_valid(decoded: DataFrame, reason: str = REASON) -> DataFrame:
+    """Only rows whose ``reason`` is NULL, with all columns."""
+    row = F.array(F.struct(*[F.col(c) for c in decoded.columns]))
+    return _routed(decoded, F.when(F.col(reason).isNull(), row))
+
+
 def apply_policy(decoded: DataFrame, bad_payloads: str, where: Column | None = None) -> DataFrame:
     """Fail on, drop or keep rows whose ``reason`` is set.
 
-    'fail' puts ``raise_error`` in a filter: a filter is never pruned away by the optimizer,
-    whereas an unused projected check would be. The first bad payload fails its task and so
-    the job, and nothing is returned.
+    'fail' raises in the expression that decides whether a row is kept, so the check
+    cannot be pruned away with unused columns: the first bad payload fails its task and
+    so the job, and nothing is returned. 'skip' drops bad rows; 'keep' keeps them.
     """
     check_policy(bad_payloads)
-    reason = F.col(REASON)
+    if bad_payloads == KEEP:
+        return decoded
     if bad_payloads == SKIP:
-        return decoded.filter(reason.isNull())
-    if bad_payloads == FAIL:
-        msg = F.concat(F.lit("undecodable payload"), where if where is not None else F.lit(""), F.lit(": "), reason)
-        return decoded.filter(F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(msg)))
-    return decoded
+        return keep_valid(decoded)
+    reason = F.col(REASON)
+    msg = F.concat(F.lit("undecodable payload"), where if where is not None else F.lit(""), F.lit(": "), reason)
+    row = F.array(F.struct(*[F.col(c) for c in decoded.columns]))
+    return _routed(decoded, F.when(reason.isNull(), row).otherwise(F.raise_error(msg)))
 
 
 def message_position() -> Column:

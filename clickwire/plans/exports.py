@@ -14,7 +14,7 @@ from clickwire.functions.urls import percent_decode, search_url
 from clickwire.operators.csv_codec import parse_request_records, split_records
 from clickwire.operators.json_codec import json_value
 from clickwire.operators.lanes import read_lane, write_lanes
-from clickwire.operators.payloads import REASON
+from clickwire.operators.payloads import REASON, keep_valid
 from clickwire.schema import REQUEST_FIELDS
 from clickwire.sources.tables import export_files
 
@@ -28,7 +28,7 @@ def export_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_export_records(spark: SparkSession, folder: str) -> DataFrame:
-    return export_records(spark, folder).filter(F.col(REASON).isNull()).select(*LOADED_COLUMNS)
+    return keep_valid(export_records(spark, folder)).select(*LOADED_COLUMNS)
 
 
 def export_files_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

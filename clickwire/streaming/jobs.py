@@ -18,7 +18,7 @@ from clickwire.functions.browser import browser_family
 from clickwire.operators.avro_codec import decode_avro, parse_avro_requests
 from clickwire.operators.json_codec import decode_json, parse_json_requests
 from clickwire.operators.numbering import dense_index
-from clickwire.operators.payloads import MESSAGE_TIME, REASON
+from clickwire.operators.payloads import MESSAGE_TIME, REASON, keep_valid
 from clickwire.schema import REQUEST_FIELDS
 
 JSON = "json"
@@ -242,7 +242,7 @@ def start_agent_dimension(
     result as a new version ``out/v=<batch id>``. Version N is always computed from
     version N-1, so a retried batch rewrites the same version and never counts twice.
     """
-    valid = parse_json_requests(messages).filter(F.col(REASON).isNull() & F.col("user_agent").isNotNull())
+    valid = keep_valid(parse_json_requests(messages)).filter(F.col("user_agent").isNotNull())
     slim = valid.select("user_agent", MESSAGE_TIME)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
