@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwire.operators.payloads import REASON, apply_policy, message_position, rename_message_time
+from clickwire.operators.payloads import REASON, apply_policy, message_position, rename_message_time, spread
 from clickwire.schema import REQUEST_FIELDS
 
 _STRING_MEMBERS = ("uuid", "origin", "ip")
@@ -56,47 +56,43 @@ def parse_json_requests(messages: DataFrame, value: str = "value") -> DataFrame:
 
     The payload is parsed once into a variant, wrapped in ``[...]`` so that anything after
     the first JSON value makes the parse fail (the variant parser stops after one value).
+    Each member's JSON kind is then read once, in its own projection, and the checks and
+    typed values are derived from those columns. A small batch input (fewer partitions
+    than the cluster has cores) is spread out first, since parsing dominates the cost.
     """
-    messages = rename_message_time(messages)
+    messages = spread(rename_message_time(messages))
     text = F.col(value).cast("string")
-    staged = messages.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    keep = [c for c in messages.columns if c not in REQUEST_FIELDS]
+    staged = messages.select(*keep, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_json"))
     v = F.col("_json")
-    kinds = {m: _kind(v, m) for m in REQUEST_FIELDS if m != "user_agent"}
-    agent_kind = _kind(v, "userAgent")
+    members = [m for m in REQUEST_FIELDS if m != "user_agent"] + ["userAgent"]
+    kinds = staged.select(
+        *keep,
+        "_json",
+        F.variant_get(v, "$[1]", "variant").isNotNull().alias("_more"),
+        *[_kind(v, m).alias("_k_" + m) for m in members],
+    )
+    k = {m: F.col("_k_" + m) for m in members}
     reason = F.when(F.col(value).isNull(), F.lit("null value")).when(
         F.length(F.col(value)) == 0, F.lit("empty value")
     ).when(~F.is_valid_utf8(text), F.lit("invalid utf-8")).when(
         v.isNull(), F.lit("not json")
-    ).when(
-        F.variant_get(v, "$[1]", "variant").isNotNull() | F.variant_get(v, "$[0]", "variant").isNull(),
-        F.lit("not one json value"),
-    )
+    ).when(F.col("_more"), F.lit("not one json value"))
     for m in _STRING_MEMBERS:
-        reason = reason.when(kinds[m].isNull() | (kinds[m] != "STRING"), F.lit(f"{m} missing or not a string"))
+        reason = reason.when(F.coalesce(k[m] != "STRING", F.lit(True)), F.lit(f"{m} missing or not a string"))
     reason = reason.when(
-        kinds["timestamp"].isNull() | (kinds["timestamp"] != "BIGINT"), F.lit("timestamp missing or not an integer")
+        F.coalesce(k["timestamp"] != "BIGINT", F.lit(True)), F.lit("timestamp missing or not an integer")
     )
     for m in _NUMBER_MEMBERS:
-        reason = reason.when(kinds[m].isNull() | ~_is_number(kinds[m]), F.lit(f"{m} missing or not a number"))
-    reason = reason.when(
-        agent_kind.isNotNull() & (agent_kind != "STRING") & (agent_kind != "VOID"), F.lit("userAgent not a string")
-    )
-    fields = [
-        F.try_variant_get(v, "$[0].uuid", "string").alias("uuid"),
-        F.try_variant_get(v, "$[0].origin", "string").alias("origin"),
-        F.try_variant_get(v, "$[0].ip", "string").alias("ip"),
-        F.try_variant_get(v, "$[0].userAgent", "string").alias("user_agent"),
-        F.try_variant_get(v, "$[0].timestamp", "bigint").alias("timestamp"),
-        F.try_variant_get(v, "$[0].latitude", "double").alias("latitude"),
-        F.try_variant_get(v, "$[0].longitude", "double").alias("longitude"),
-        F.try_variant_get(v, "$[0].price", "double").alias("price"),
-    ]
-    keep = [c for c in messages.columns if c not in REQUEST_FIELDS]
-    parsed = staged.select(*keep, reason.alias(REASON), *fields)
-    # Field values are only meaningful for valid payloads.
-    return parsed.select(
-        *keep, REASON, *[F.when(F.col(REASON).isNull(), F.col(f)).alias(f) for f in REQUEST_FIELDS]
-    )
+        reason = reason.when(F.coalesce(~_is_number(k[m]), F.lit(True)), F.lit(f"{m} missing or not a number"))
+    reason = reason.when(~k["userAgent"].isin("STRING", "VOID"), F.lit("userAgent not a string"))
+    checked = kinds.select(*keep, "_json", reason.alias(REASON))
+    ok = F.col(REASON).isNull()
+    targets = [("uuid", "uuid", "string"), ("origin", "origin", "string"), ("ip", "ip", "string"),
+               ("userAgent", "user_agent", "string"), ("timestamp", "timestamp", "bigint"),
+               ("latitude", "latitude", "double"), ("longitude", "longitude", "double"), ("price", "price", "double")]
+    fields = [F.when(ok, F.try_variant_get(v, f"$[0].{m}", t)).alias(name) for m, name, t in targets]
+    return checked.select(*keep, REASON, *fields)
 
 
 def decode_json(messages: DataFrame, bad_payloads: str = "fail", value: str = "value") -> DataFrame:

@@ -38,8 +38,8 @@ def batch_start(ts, width_seconds: int = 300):
 
 def json_decode(spark: SparkSession, folder: str, bad_payloads: str = "fail") -> DataFrame:
     """The JSON topic strictly decoded into flat request rows, keyed by partition and offset."""
-    decoded = decode_json(read_topic(spark, folder, JSON_MESSAGES), bad_payloads)
-    return decoded.select("partition", "offset", *REQUEST_FIELDS)
+    messages = read_topic(spark, folder, JSON_MESSAGES).select("topic", "partition", "offset", "value")
+    return decode_json(messages, bad_payloads).select("partition", "offset", *REQUEST_FIELDS)
 
 
 JSON_DECODE_SKIP_SQL = f"SELECT partition, \"offset\", {JSON_FIELDS_SQL} FROM json_messages WHERE {JSON_VALID_SQL}"
@@ -47,8 +47,8 @@ JSON_DECODE_SKIP_SQL = f"SELECT partition, \"offset\", {JSON_FIELDS_SQL} FROM js
 
 def avro_decode(spark: SparkSession, folder: str, bad_payloads: str = "fail") -> DataFrame:
     """The Avro topic strictly decoded into flat request rows, keyed by partition and offset."""
-    decoded = decode_avro(read_topic(spark, folder, AVRO_MESSAGES), bad_payloads)
-    return decoded.select("partition", "offset", *REQUEST_FIELDS)
+    messages = read_topic(spark, folder, AVRO_MESSAGES).select("topic", "partition", "offset", "value")
+    return decode_avro(messages, bad_payloads).select("partition", "offset", *REQUEST_FIELDS)
 
 
 def topic_poll_text(spark: SparkSession, folder: str, ranges: dict | None = None, topic: str = JSON_MESSAGES) -> DataFrame:
@@ -143,7 +143,8 @@ FROM json_messages WHERE key IS NOT NULL GROUP BY key HAVING count(*) >= 2
 
 
 def _valid_json(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_json(read_topic(spark, folder, JSON_MESSAGES), "skip")
+    """Valid JSON messages: arrival time and request fields."""
+    return decode_json(read_topic(spark, folder, JSON_MESSAGES).select("timestamp", "value"), "skip")
 
 
 def _lateness_bin(lateness):
