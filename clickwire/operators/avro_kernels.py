@@ -26,8 +26,9 @@ REASONS = (
     "varint too long",
     "agent union index not 00 or 02",
     "bytes left over",
+    "json text, not an avro record",
 )
-OK, NULL, EMPTY, CUT_SHORT, NEGATIVE_LENGTH, VARINT_TOO_LONG, BAD_UNION, LEFT_OVER = range(len(REASONS))
+OK, NULL, EMPTY, CUT_SHORT, NEGATIVE_LENGTH, VARINT_TOO_LONG, BAD_UNION, LEFT_OVER, JSON_TEXT = range(len(REASONS))
 
 DECODED_FIELDS = (
     ("reason", pa.string()),
@@ -155,6 +156,12 @@ def decode_records(values: pa.Array) -> pa.StructArray:
     if ok.any():
         idx = pos[ok][:, None] + np.arange(24, dtype=np.int64)[None, :]
         doubles[ok] = data[idx].view("<f8").reshape(-1, 3)
+    # A payload that fails and opens with '{' is JSON sent to the Avro topic.
+    failed = (status != OK) & (status != NULL) & (status != EMPTY)
+    if len(data) and failed.any():
+        first = np.zeros(n, dtype=np.uint8)
+        first[failed] = data[np.minimum(start[failed], len(data) - 1)]
+        status[failed & (first == ord("{"))] = JSON_TEXT
     good = status == OK
     reason = pa.DictionaryArray.from_arrays(
         pa.array(status.astype(np.int32), mask=good),

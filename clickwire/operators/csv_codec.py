@@ -27,31 +27,36 @@ FIELD_TOKEN_PATTERN = r"\G(" + FIELD_PATTERN + r")(?:,|\r\n\z)"
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
-CSV_WRITE_OPTIONS = {
-    "header": "false",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "quoteAll": "false",
-    "escapeQuotes": "true",
-    "nullValue": "",
-    "emptyValue": "",
-    "lineSep": "\r\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-
-
-def write_requests_csv(requests: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
-    """Write requests as header-less CSV files, fields in record order."""
-    writer = requests.select(*REQUEST_FIELDS).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
-    writer.option("maxRecordsPerFile", max_records_per_file).csv(path)
+def csv_field(value: Column) -> Column:
+    """One CSV field: quoted, with inner quotes doubled, only when it holds a comma, quote,
+    CR or LF; NULL becomes an empty field. Text is written exactly as it is."""
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text), F.lit(""))
+
+
+def csv_line(*columns: Column) -> Column:
+    """A record without its line end. Doubles print as Java does (``1.2E-4``, ``270.25``)."""
+    return F.concat_ws(",", *[csv_field(c) for c in columns])
+
+
+def write_requests_csv(requests: DataFrame, path: str, max_records_per_file: int = 100_000) -> None:
+    """Write requests as header-less CSV files, fields in record order, records ending in CRLF.
+
+    Records are built by column expressions and written by the text sink, which writes each
+    string's bytes unchanged; a line break inside a quoted agent stays exactly as it was.
+    ``max_records_per_file`` bounds each file so that a reader can take one file whole.
+    """
+    lines = requests.select(csv_line(*[F.col(c) for c in REQUEST_FIELDS]).alias("value"))
+    lines.write.mode("errorifexists").option("lineSep", "\r\n").option(
+        "maxRecordsPerFile", int(max_records_per_file)
+    ).text(path)
 
 
 def read_csv_bodies(spark, path: str) -> DataFrame:
     """Whole files as (path, body) rows, the shape of an export manifest."""
-    return spark.read.text(path, wholetext=True).select(F.input_file_name().alias("path"), F.col("value").alias("body"))
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.input_file_name().alias("path"), F.col("value").alias("body"))
 
 
 def split_records(files: DataFrame, path: str = "path", body: str = "body") -> DataFrame:

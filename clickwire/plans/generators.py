@@ -26,10 +26,11 @@ from clickwire.functions.draws import (
     uuid_v4,
 )
 from clickwire.functions.urls import search_url
-from clickwire.operators.csv_codec import CSV_WRITE_OPTIONS, write_requests_csv
+from clickwire.operators.csv_codec import parse_request_records, read_csv_bodies, split_records, write_requests_csv
 from clickwire.operators.json_codec import json_value
 from clickwire.operators.numbering import dense_index
-from clickwire.schema import REQUEST_FIELDS, REQUEST_SCHEMA
+from clickwire.operators.payloads import apply_policy
+from clickwire.schema import REQUEST_FIELDS
 from clickwire.sources.tables import requests as read_requests
 
 DEFAULT_HOST = "search.example.test"
@@ -149,11 +150,12 @@ def skewed_price_draw(spark: SparkSession, folder: str, n: int | None = None, se
 
 
 def read_requests_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read header-less request CSV back (quoted line breaks allowed; an empty field is NULL)."""
-    opts = {k: CSV_WRITE_OPTIONS[k] for k in ("sep", "quote", "escape", "nullValue", "ignoreLeadingWhiteSpace",
-                                               "ignoreTrailingWhiteSpace", "encoding")}
-    return spark.read.schema(REQUEST_SCHEMA).options(**opts).option("header", "false").option(
-        "multiLine", "true").option("mode", "FAILFAST").csv(path)
+    """Read exported request CSV back by the export's own rules (an empty agent is NULL).
+
+    Raises if any record is malformed: files written by ``write_requests_csv`` never are.
+    """
+    parsed = parse_request_records(split_records(read_csv_bodies(spark, path)))
+    return apply_policy(parsed, "fail").select(*REQUEST_FIELDS)
 
 
 def request_csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

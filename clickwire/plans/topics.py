@@ -272,3 +272,20 @@ SELECT make_timestamp(b_us + 60000000) AS bucket_end, messages,
          / ((b_us + 60000000 - (SELECT min(epoch_us(timestamp)) FROM json_messages)) / 1e6) AS rate
 FROM b
 """
+
+
+def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable messages per topic and reason, with the arrival span of each kind.
+
+    What an operator looks at when a strict consumer has stopped: which kind of bad payload
+    arrives, on which topic, since when. Valid messages give no row.
+    """
+    cols = ["topic", "timestamp", "value"]
+    j = parse_json_requests(read_topic(spark, folder, JSON_MESSAGES).select(*cols))
+    a = parse_avro_requests(read_topic(spark, folder, AVRO_MESSAGES).select(*cols))
+    both = j.select("topic", MESSAGE_TIME, REASON).unionByName(a.select("topic", MESSAGE_TIME, REASON))
+    return both.groupBy("topic", REASON).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min(MESSAGE_TIME).alias("first_arrival"),
+        F.max(MESSAGE_TIME).alias("last_arrival"),
+    ).filter(F.col(REASON).isNotNull())

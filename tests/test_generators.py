@@ -107,7 +107,7 @@ def test_request_csv_round_trip(spark, request, which, scratch):
     con = duckdb.connect()
     src = con.execute(f"SELECT uuid, origin, ip, nullif(user_agent, ''), timestamp, latitude, longitude, price FROM '{folder}/requests.parquet'").fetchall()
     assert sorted(map(tuple, back), key=repr) == sorted(src, key=repr)
-    raw = b"".join(p.read_bytes() for p in __import__("pathlib").Path(scratch + "/csv").glob("part-*.csv"))
+    raw = b"".join(p.read_bytes() for p in __import__("pathlib").Path(scratch + "/csv").glob("part-*"))
     assert raw.endswith(b"\r\n") and b"\r\n" in raw
 
 
