@@ -238,10 +238,12 @@ GROUP BY user_agent HAVING count(*) >= 0.01 * (SELECT count(*) FROM requests)
 def request_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per uuid; copies of a request are identical, so any one is kept.
 
-    Deduplicating on the key alone hashes one short column; the other fields ride along
-    as ``first`` values, with partial deduplication before the shuffle.
+    Because copies are identical, deduplicating whole rows equals deduplicating by uuid, and
+    plans as a hash aggregate on the row (copies meet in the task that deduplicates them
+    before the shuffle). Deduplicating by uuid alone would carry the other fields as
+    ``first`` values, which plans as a sort-based aggregate: a full sort of the table.
     """
-    return read_requests(spark, folder).dropDuplicates(["uuid"])
+    return read_requests(spark, folder).distinct()
 
 
 REQUEST_DEDUP_SQL = "SELECT DISTINCT * FROM requests"

@@ -87,7 +87,9 @@ def test_running_ranking_and_batches_with_restart(spark, scratch):
     ])
 
 
-def test_json_replays_match_reference(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_json_replays_match_reference(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     counts_sql = f"SELECT user_agent, count(*) AS count FROM ({JSON_DECODE_SKIP_SQL}) GROUP BY user_agent"
     ranking = S.json_topic_running_ranking(spark, sf001, "skip")
     assert_same_rows(ranking.select("user_agent", "count"), sf001, counts_sql)
