@@ -45,7 +45,7 @@ def _ranking(spark, folder, payload_format, by_browser, bad_payloads, out, conso
     decoded = jobs.decode(_source(spark, folder, payload_format), payload_format, bad_payloads)
     key = "browser" if by_browser else "user_agent"
     run_to_end(jobs.start_running_ranking(decoded, sink, ckpt, key=key, by_browser=by_browser, console=console, trigger=REPLAY))
-    return jobs.latest_epoch(spark, sink)
+    return jobs.read_ranking(spark, sink)
 
 
 def running_agent_ranking(spark: SparkSession, folder: str, bad_payloads: str = "fail", out: str | None = None,
@@ -132,7 +132,7 @@ def agent_dimension_upsert(spark: SparkSession, folder: str, out: str | None = N
     sink, ckpt = _paths(spark, "agent_dimension_upsert", out)
     query = jobs.start_agent_dimension(_source(spark, folder, jobs.JSON), sink, ckpt, trigger=REPLAY)
     run_to_end(query)
-    return jobs.latest_version(spark, sink)
+    return jobs.read_agent_dimension(spark, sink)
 
 
 def event_time_window_counts(spark: SparkSession, folder: str, out: str | None = None, width: str = "300 seconds",

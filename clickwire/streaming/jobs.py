@@ -76,28 +76,27 @@ def start_running_ranking(
 
     The counts are streaming state in complete mode: one row per distinct key, kept for
     ever and restored from the checkpoint on restart, so nothing is recounted. After each
-    trigger the whole ranking is written to ``out/epoch=<batch id>`` (overwritten if the
-    batch is retried) and, with ``console``, printed untruncated.
+    trigger the whole ranking replaces the table at ``out`` (a retried trigger writes the
+    same ranking again), stamped with the trigger's batch id; with ``console`` it is also
+    printed in full, untruncated.
     """
     keyed = decoded.select((browser_family("user_agent") if by_browser else F.col("user_agent")).alias(key))
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        ranked = rank_all(batch, key)
-        ranked.write.mode("overwrite").parquet(f"{out}/epoch={batch_id}")
+        ranked = rank_all(batch, key).withColumn("batch_id", F.lit(int(batch_id)))
+        ranked.write.mode("overwrite").parquet(out)
         if console:
-            shown = batch.sparkSession.read.parquet(f"{out}/epoch={batch_id}").orderBy("rank")
+            shown = batch.sparkSession.read.parquet(out).drop("batch_id").orderBy("rank")
             print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
             shown.show(n=max(shown.count(), 1), truncate=False)
 
     return _writer(counts, checkpoint, trigger, name).outputMode("complete").foreachBatch(emit).start()
 
 
-def latest_epoch(spark, out: str) -> DataFrame:
+def read_ranking(spark, out: str) -> DataFrame:
     """The ranking written by the most recent trigger."""
-    all_epochs = spark.read.parquet(out)
-    last = all_epochs.select(F.max("epoch")).scalar()
-    return all_epochs.filter(F.col("epoch") == last).drop("epoch")
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def start_arrival_batch_counts(
@@ -238,9 +237,11 @@ def start_agent_dimension(
     """Maintain every agent seen with its message count and first and last arrival.
 
     The dimension has one row per distinct agent, so each micro-batch merges its own
-    per-agent aggregate into the previous version with a full outer join and writes the
-    result as a new version ``out/v=<batch id>``. Version N is always computed from
-    version N-1, so a retried batch rewrites the same version and never counts twice.
+    per-agent aggregate into the previous version with a full outer join on the agent.
+    Versions alternate between two slots, ``out/slot=0`` and ``out/slot=1``: batch N reads
+    the slot batch N-1 wrote and overwrites the other, so a retried batch reads the same
+    input again and never counts twice, and only two versions are ever kept. Each row
+    carries the batch id that wrote it; the newest batch id marks the current version.
     """
     valid = keep_valid(parse_json_requests(messages)).filter(F.col("user_agent").isNotNull())
     slim = valid.select("user_agent", MESSAGE_TIME)
@@ -252,8 +253,9 @@ def start_agent_dimension(
             F.min(MESSAGE_TIME).alias("first_arrival"),
             F.max(MESSAGE_TIME).alias("last_arrival"),
         )
+        merged = agg
         if batch_id > 0:
-            prev = spark.read.parquet(f"{out}/v={batch_id - 1}")
+            prev = spark.read.parquet(f"{out}/slot={(batch_id - 1) % 2}").filter(F.col("batch_id") == batch_id - 1)
             a, b = agg.alias("a"), prev.alias("b")
             merged = a.join(b, "user_agent", "full_outer").select(
                 "user_agent",
@@ -261,13 +263,18 @@ def start_agent_dimension(
                 F.least(F.col("a.first_arrival"), F.col("b.first_arrival")).alias("first_arrival"),
                 F.greatest(F.col("a.last_arrival"), F.col("b.last_arrival")).alias("last_arrival"),
             )
-        else:
-            merged = agg
-        merged.write.mode("overwrite").parquet(f"{out}/v={batch_id}")
+        merged.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite").parquet(f"{out}/slot={batch_id % 2}")
 
     return _writer(slim, checkpoint, trigger, name).foreachBatch(emit).start()
 
 
+def read_agent_dimension(spark, out: str) -> DataFrame:
+    """The current version of the agent dimension."""
+    both = spark.read.parquet(out)
+    last = both.select(F.max("batch_id")).scalar()
+    return both.filter(F.col("batch_id") == last).drop("batch_id", "slot")
+
+
 def start_event_time_windows(
     decoded: DataFrame,
     out: str,
@@ -349,10 +356,3 @@ def read_throughput(spark, out: str) -> DataFrame:
         "batch_id", "messages", cumulative.alias("cumulative"), elapsed.alias("elapsed_seconds"),
         (cumulative / F.greatest(elapsed, F.lit(1e-9))).alias("rate"),
     )
-
-
-def latest_version(spark, out: str) -> DataFrame:
-    """The newest version of a table written as ``out/v=<batch id>``."""
-    versions = spark.read.parquet(out)
-    last = versions.select(F.max("v")).scalar()
-    return versions.filter(F.col("v") == last).drop("v")

@@ -162,3 +162,14 @@ def test_quarantine_reason_counts_agree(spark, sf001):
     for r in payload_error_counts(spark, sf001).collect():
         invalid[r.topic] = invalid.get(r.topic, 0) + r.invalid
     assert per_topic == invalid
+
+
+def test_poll_text_replaces_each_maximal_invalid_sequence(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up byte strings: truncated, overlong, surrogate and out-of-range sequences.
+    cases = [b"\xe2\x82A", b"\xf0\x80\x80", b"\xff\xfe", b"ab\xc3", b"\xed\xa0\x80x", b"\xf4\x90\x80\x80",
+             b"\xc0\xaf", b"caf\xc3\xa9", b"\xe2\x28\xa1", b"\xf0\x9f\x98", b"\x80\x80", b""]
+    df = spark.createDataFrame([(bytearray(c),) for c in cases] + [(None,)], "b binary")
+    got = [r[0] for r in df.select(F.make_valid_utf8(F.col("b").cast("string"))).collect()]
+    assert got == [c.decode("utf-8", "replace") for c in cases] + [None]

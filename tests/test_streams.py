@@ -67,12 +67,12 @@ def test_running_ranking_and_batches_with_restart(spark, scratch):
         S.run_to_end(jobs.start_arrival_batch_counts(jobs.decode(src, "json"), batches + "/sink", batches + "/ckpt", trigger=S.REPLAY))
 
     run()
-    first = [tuple(r) for r in jobs.latest_epoch(spark, out + "/sink").orderBy("rank").collect()]
+    first = [tuple(r) for r in jobs.read_ranking(spark, out + "/sink").orderBy("rank").collect()]
     assert first == [(1, None, 3), (2, "Chrome", 2), (3, "Opera", 1)]
     # Stop after batch 1, then the third batch arrives and the query resumes from its checkpoint.
     _write_batch(topic, 2, _example_rows(2))
     run()
-    final = [tuple(r) for r in jobs.latest_epoch(spark, out + "/sink").orderBy("rank").collect()]
+    final = [tuple(r) for r in jobs.read_ranking(spark, out + "/sink").orderBy("rank").collect()]
     assert final == [(1, None, 3), (2, "Chrome", 2), (3, "Opera", 2), (4, "", 1)]
     per_batch = sorted(
         (r.batch_start.replace(tzinfo=None), "<null>" if r.user_agent is None else r.user_agent, r["count"])
@@ -171,3 +171,23 @@ def test_throughput_meter(spark, sf001):
 def test_default_policy_stops_the_stream(spark, sf001):
     with pytest.raises(Exception, match="undecodable payload"):
         S.json_topic_running_ranking(spark, sf001)
+
+
+def test_agent_dimension_across_triggers_and_restart(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    for b in range(2):
+        _write_batch(topic, b, _example_rows(b))
+    out = os.path.join(scratch, "dim")
+
+    def run():
+        src = stream_topic(spark, topic, max_files_per_trigger=1)
+        S.run_to_end(jobs.start_agent_dimension(src, out + "/sink", out + "/ckpt", trigger=S.REPLAY))
+        return {r.user_agent: (r.messages, r.first_arrival.replace(tzinfo=None), r.last_arrival.replace(tzinfo=None))
+                for r in jobs.read_agent_dimension(spark, out + "/sink").collect()}
+
+    t = T0.replace(tzinfo=None)
+    sec = lambda s: t + dt.timedelta(seconds=s)
+    assert run() == {"Chrome": (2, sec(0), sec(20)), "Opera": (1, sec(320), sec(320))}
+    _write_batch(topic, 2, _example_rows(2))
+    assert run() == {"Chrome": (2, sec(0), sec(20)), "Opera": (2, sec(320), sec(610)), "": (1, sec(600), sec(600))}
