@@ -51,13 +51,22 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | No
     return w.trigger(**trigger) if trigger else w
 
 
-def rank_all(counts: DataFrame, key: str) -> DataFrame:
+# Up to this many groups a ranking is numbered by one window task; beyond, by a
+# distributed range sort with per-partition offsets.
+SINGLE_TASK_RANKING_LIMIT = 1_000_000
+
+
+def rank_all(counts: DataFrame, key: str, single_task_limit: int = SINGLE_TASK_RANKING_LIMIT) -> DataFrame:
     """Rank every group: count descending, then key by UTF-8 bytes, NULL first.
 
-    The ordering is total (keys are distinct), and numbering is distributed: a range sort
-    plus per-partition offsets, never one task holding all groups.
+    The ordering is total (keys are distinct). The groups are counted first: a result
+    of at most ``single_task_limit`` groups is numbered by a window in one task, a
+    larger one by ``dense_index``, so no task ever holds an unbounded number of rows.
+    Callers pass a persisted or small input, since it is read twice.
     """
     order = [F.col("count").desc(), F.col(key).asc_nulls_first()]
+    if counts.count() <= single_task_limit:
+        return counts.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), key, "count")
     indexed = dense_index(counts.select(key, "count"), order, "_i")
     return indexed.select((F.col("_i") + 1).cast("int").alias("rank"), key, "count")
 
@@ -84,8 +93,12 @@ def start_running_ranking(
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        ranked = rank_all(batch, key).withColumn("batch_id", F.lit(int(batch_id)))
-        ranked.write.mode("overwrite").parquet(out)
+        staged = batch.persist()
+        try:
+            ranked = rank_all(staged, key).withColumn("batch_id", F.lit(int(batch_id)))
+            ranked.write.mode("overwrite").parquet(out)
+        finally:
+            staged.unpersist()
         if console:
             shown = batch.sparkSession.read.parquet(out).drop("batch_id").orderBy("rank")
             print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")

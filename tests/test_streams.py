@@ -191,3 +191,12 @@ def test_agent_dimension_across_triggers_and_restart(spark, scratch):
     assert run() == {"Chrome": (2, sec(0), sec(20)), "Opera": (1, sec(320), sec(320))}
     _write_batch(topic, 2, _example_rows(2))
     assert run() == {"Chrome": (2, sec(0), sec(20)), "Opera": (2, sec(320), sec(610)), "": (1, sec(600), sec(600))}
+
+
+def test_rank_all_both_ways(spark):
+    # Made-up counts with ties, NULL and an empty key.
+    rows = [("b", 3), (None, 3), ("a", 3), ("", 1), ("é", 2), ("z", 2)]
+    df = spark.createDataFrame(rows, "k string, count bigint")
+    small = [tuple(r) for r in jobs.rank_all(df, "k").orderBy("rank").collect()]
+    large = [tuple(r) for r in jobs.rank_all(df, "k", single_task_limit=0).orderBy("rank").collect()]
+    assert small == large == [(1, None, 3), (2, "a", 3), (3, "b", 3), (4, "z", 2), (5, "é", 2), (6, "", 1)]
