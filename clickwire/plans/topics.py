@@ -51,6 +51,10 @@ def avro_decode(spark: SparkSession, folder: str, bad_payloads: str = "fail") ->
     return decode_avro(messages, bad_payloads).select("partition", "offset", *REQUEST_FIELDS)
 
 
+def _utf8_text(column: str):
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
 def topic_poll_text(spark: SparkSession, folder: str, ranges: dict | None = None, topic: str = JSON_MESSAGES) -> DataFrame:
     """Messages in an offset range, key and value decoded as UTF-8 text.
 
@@ -66,8 +70,7 @@ def topic_poll_text(spark: SparkSession, folder: str, ranges: dict | None = None
             c = (F.col("partition") == int(p)) & (F.col("offset") >= int(start)) & (F.col("offset") < int(end))
             cond = c if cond is None else cond | c
         m = m.filter(cond)
-    text = lambda c: F.make_valid_utf8(F.col(c).cast("string"))
-    return m.select("topic", "partition", "offset", text("key").alias("key_text"), text("value").alias("value_text"))
+    return m.select("topic", "partition", "offset", _utf8_text("key").alias("key_text"), _utf8_text("value").alias("value_text"))
 
 
 def _publish(messages: DataFrame, out: str, columns: list[str]) -> DataFrame:

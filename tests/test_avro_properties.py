@@ -38,7 +38,10 @@ def _varint(v):
 
 def reference_encode(r):
     """The record written out field by field, as the layout describes."""
-    s = lambda t: _varint(len(t.encode())) + t.encode()
+
+    def s(t):
+        return _varint(len(t.encode())) + t.encode()
+
     agent = b"\x00" if r[3] is None else b"\x02" + s(r[3])
     return s(r[0]) + s(r[1]) + s(r[2]) + agent + _varint(r[4]) + struct.pack("<3d", *r[5:8])
 

@@ -114,7 +114,10 @@ def test_request_csv_round_trip(spark, request, which, scratch):
 def test_salted_csv_export(spark, sf0001, scratch):
     back = G.salted_csv_export(spark, sf0001, n=2000, seed=1, out=scratch + "/s").collect()
     table = G.salted_request_table(spark, sf0001, n=2000, seed=1).drop("id").collect()
-    fix = lambda r: tuple(None if (i == 3 and v == "") else v for i, v in enumerate(r))
+
+    def fix(r):
+        return tuple(None if (i == 3 and v == "") else v for i, v in enumerate(r))
+
     assert sorted(map(fix, back), key=repr) == sorted(map(fix, table), key=repr)
 
 

@@ -76,6 +76,7 @@ def _decoded(spark, fn, payloads):
 
 
 def test_strict_json(spark):
+    # Payloads made up for the test; all but the first three are deliberately broken.
     a = ROWS[0]
     good = b'{"uuid":"a","origin":"o","ip":"1.2.3.4","userAgent":"Opera","timestamp":1704067200,"latitude":1.5,"longitude":-2.0,"price":270.0}'
     cases = [
@@ -104,6 +105,7 @@ def test_strict_json(spark):
 
 def test_strict_avro(spark, rows):
     payloads = [bytes(r[0]) for r in rows.select(avro_value(rows)).collect()]
+    # Variants of a valid record made up for the test, each deliberately broken.
     a = payloads[0]
     cases = [
         a,

@@ -18,6 +18,7 @@ UTC = dt.timezone.utc
 
 
 def _message(i, agent, arrival, created, partition=0):
+    """A topic message made up for the test."""
     body = {"uuid": f"00000000-0000-4000-8000-{i:012d}", "origin": "http://search.example.test/?q=1",
             "ip": "10.0.0.1", "userAgent": agent, "timestamp": created, "latitude": 1.0,
             "longitude": 2.0, "price": 3.5}
@@ -187,7 +188,10 @@ def test_agent_dimension_across_triggers_and_restart(spark, scratch):
                 for r in jobs.read_agent_dimension(spark, out + "/sink").collect()}
 
     t = T0.replace(tzinfo=None)
-    sec = lambda s: t + dt.timedelta(seconds=s)
+
+    def sec(s):
+        return t + dt.timedelta(seconds=s)
+
     assert run() == {"Chrome": (2, sec(0), sec(20)), "Opera": (1, sec(320), sec(320))}
     _write_batch(topic, 2, _example_rows(2))
     assert run() == {"Chrome": (2, sec(0), sec(20)), "Opera": (2, sec(320), sec(610)), "": (1, sec(600), sec(600))}

@@ -95,7 +95,6 @@ def test_json_decode_fails_by_default(spark, sf001):
 
 
 def test_avro_round_trip_from_requests(spark, sf001):
-    from clickwire.plans.requests import agent_counts  # noqa: F401
     enc = q.avro_encode(spark, sf001).collect()
     con = duckdb.connect()
     src = con.execute(f"SELECT uuid, origin, ip, user_agent, timestamp, latitude, longitude, price FROM '{sf001}/requests.parquet'").fetchall()
