@@ -115,13 +115,13 @@ def landed_requests(spark: SparkSession, out: str) -> DataFrame:
     return jobs.read_lane(spark, f"{out}/sink", "published", list(REQUEST_FIELDS))
 
 
-def topic_to_request_table(spark: SparkSession, folder: str, out: str | None = None, buckets: int = 64) -> DataFrame:
+def topic_to_request_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Upsert the JSON topic into a request table keyed by uuid (latest message wins)."""
     base = out or run_dir(spark, "topic_to_request_table")
     table = f"{base}/table"
     run_to_end(
         jobs.start_request_table_upsert(
-            _source(spark, folder, jobs.JSON), table, f"{base}/quarantine", f"{base}/checkpoint", buckets, trigger=REPLAY
+            _source(spark, folder, jobs.JSON), table, f"{base}/quarantine", f"{base}/checkpoint", trigger=REPLAY
         )
     )
     return spark.read.parquet(table).select(*REQUEST_FIELDS)

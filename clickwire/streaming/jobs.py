@@ -197,7 +197,6 @@ def start_request_table_upsert(
     table: str,
     quarantine: str,
     checkpoint: str,
-    buckets: int = 64,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -205,13 +204,16 @@ def start_request_table_upsert(
 
     The winner for a uuid is the message with the latest message time, then the higher
     partition, then the higher offset; the table keeps those three columns so that later
-    batches can be compared with what it holds. The table is partitioned by a hash bucket
-    of uuid. A micro-batch reads only the buckets its uuids fall in, merges them with its
-    own rows, and overwrites just those buckets (dynamic partition overwrite). Merging is
-    idempotent, so a retried or replayed batch leaves the table unchanged.
+    batches are compared with what it holds. The table is partitioned by the UTC day of
+    the request's own time. A redelivery repeats its request, so every delivery of a uuid
+    lands in the same day: a micro-batch reads only the days its requests fall in (mostly
+    the latest ones), merges them with its own rows, and overwrites just those days
+    (dynamic partition overwrite). The cost of a batch follows the days it touches, not
+    the size of the table. Merging is idempotent, so a retried or replayed batch leaves
+    the table unchanged.
     """
     parsed = parse_json_requests(messages)
-    table_cols = ["bucket", *REQUEST_FIELDS, MESSAGE_TIME, "partition", "offset"]
+    table_cols = ["day", *REQUEST_FIELDS, MESSAGE_TIME, "partition", "offset"]
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -221,13 +223,14 @@ def start_request_table_upsert(
             bad = staged.filter(F.col(REASON).isNotNull()).select("topic", "partition", "offset", "key", "value", REASON)
             bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
             good = staged.filter(F.col(REASON).isNull()).withColumn(
-                "bucket", F.pmod(F.xxhash64("uuid"), F.lit(int(buckets))).cast("int")
+                "day", F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int"))
             ).select(*table_cols)
-            touched = [r.bucket for r in good.select("bucket").distinct().collect()]
+            # One row per distinct request day in the batch: a handful, bounded by the days present.
+            touched = [r.day for r in good.select("day").distinct().collect()]
             if not touched:
                 return
             try:
-                existing = spark.read.parquet(table).filter(F.col("bucket").isin(touched)).select(*table_cols)
+                existing = spark.read.parquet(table).filter(F.col("day").isin(touched)).select(*table_cols)
                 merged_in = good.unionByName(existing)
             except Exception as err:  # the table does not exist before the first batch
                 if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
@@ -235,9 +238,9 @@ def start_request_table_upsert(
                 merged_in = good
             rank = F.row_number().over(Window.partitionBy("uuid").orderBy(*_latest_message_first()))
             merged = merged_in.withColumn("_r", rank).filter(F.col("_r") == 1).drop("_r")
-            # The merge reads the buckets it overwrites, so its result is written out first.
+            # The merge reads the days it overwrites, so its result is written out first.
             merged = merged.checkpoint(eager=True)
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
         finally:
             staged.unpersist()
 

@@ -121,7 +121,7 @@ def test_avro_ranking_agrees_with_batch_decode(spark, sf001):
 def test_upserts_match_reference(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same_rows(S.agent_dimension_upsert(spark, folder), folder, S.AGENT_DIMENSION_UPSERT_SQL)
-        assert_same_rows(S.topic_to_request_table(spark, folder, buckets=4), folder, S.TOPIC_TO_REQUEST_TABLE_SQL)
+        assert_same_rows(S.topic_to_request_table(spark, folder), folder, S.TOPIC_TO_REQUEST_TABLE_SQL)
     assert_same_rows(S.topic_stream_read(spark, sf001), sf001, S.TOPIC_STREAM_READ_SQL)
 
 
@@ -134,7 +134,7 @@ def test_upsert_replay_leaves_table_unchanged(spark, scratch):
     _write_batch(topic, 1, rows)
     base = os.path.join(scratch, "table")
     src = stream_topic(spark, topic, max_files_per_trigger=1)
-    S.run_to_end(jobs.start_request_table_upsert(src, base + "/t", base + "/q", base + "/c", 4, trigger=S.REPLAY))
+    S.run_to_end(jobs.start_request_table_upsert(src, base + "/t", base + "/q", base + "/c", trigger=S.REPLAY))
     table = spark.read.parquet(base + "/t").collect()
     assert sorted(r.uuid for r in table) == sorted(json.loads(m["value"])["uuid"] for m in rows)
 
