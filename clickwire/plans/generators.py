@@ -176,7 +176,7 @@ def salted_csv_export(spark: SparkSession, folder: str, n: int = 100_000, seed:
 
 def start_request_publisher(spark: SparkSession, folder: str, topic_out: str, checkpoint: str, meter_out: str,
                             n: int | None = None, rows_per_batch: int = 1000, seed: int | None = None,
-                            host: str = DEFAULT_HOST, log=print):
+                            host: str = DEFAULT_HOST, log=None):
     """Publish plain requests live, ``rows_per_batch`` per trigger, reporting throughput.
 
     A ``rate-micro-batch`` stream numbers the requests; each one gets the plain columns,
@@ -216,7 +216,7 @@ def request_publisher(spark: SparkSession, folder: str, n: int | None = None, ho
     n = _count(spark, folder) if n is None else int(n)
     base = out or run_dir(spark, "request_publisher")
     query = start_request_publisher(spark, folder, f"{base}/topic", f"{base}/checkpoint", f"{base}/meter", n=n,
-                                    rows_per_batch=rows_per_batch, seed=seed, host=host, log=None)
+                                    rows_per_batch=rows_per_batch, seed=seed, host=host)
     try:
         batches = -(-n // int(rows_per_batch))
         while query.isActive:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickwire.functions.browser import browser_family
 from clickwire.functions.draws import latitude_for_browser, price_for_browser
+from clickwire.functions.times import utc_day
 from clickwire.functions.urls import search_term
 from clickwire.plans.sql_snippets import browser_family_sql
 from clickwire.sources.tables import requests as read_requests
@@ -147,7 +148,7 @@ ORDER BY count DESC, ip ASC LIMIT 10
 
 
 def _day(ts):
-    return F.date_from_unix_date(F.floor(ts / F.lit(86400)).cast("int"))
+    return utc_day(ts)
 
 
 def null_agent_share_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,7 +149,7 @@ def live_throughput_stream(spark: SparkSession, folder: str, out: str | None = N
     """Cumulative messages per second, reported after every trigger while the JSON topic is consumed."""
     sink, ckpt = _paths(spark, "live_throughput_stream", out)
     src = _source(spark, folder, jobs.JSON, max_files_per_trigger)
-    run_to_end(jobs.start_throughput_meter(src, sink, ckpt, trigger=REPLAY, log=None))
+    run_to_end(jobs.start_throughput_meter(src, sink, ckpt, trigger=REPLAY))
     return jobs.read_throughput(spark, sink)
 
 

@@ -7,6 +7,7 @@ to it; the checkpoint makes a restarted query continue after the last committed
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -15,12 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwire.config import checkpoint_root
 from clickwire.functions.browser import browser_family
+from clickwire.functions.times import utc_day, utc_timestamp
 from clickwire.operators.avro_codec import decode_avro, parse_avro_requests
 from clickwire.operators.json_codec import decode_json, parse_json_requests
 from clickwire.operators.numbering import dense_index
 from clickwire.operators.payloads import MESSAGE_TIME, REASON, keep_valid
 from clickwire.schema import REQUEST_FIELDS
 
+_LOG = logging.getLogger("clickwire.throughput")
+
 JSON = "json"
 AVRO = "avro"
 ARRIVAL_BATCH_SECONDS = 300
@@ -223,23 +227,25 @@ def start_request_table_upsert(
             bad = staged.filter(F.col(REASON).isNotNull()).select("topic", "partition", "offset", "key", "value", REASON)
             bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
             good = staged.filter(F.col(REASON).isNull()).withColumn(
-                "day", F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int"))
+                "day", utc_day(F.col("timestamp"))
             ).select(*table_cols)
             # One row per distinct request day in the batch: a handful, bounded by the days present.
             touched = [r.day for r in good.select("day").distinct().collect()]
             if not touched:
                 return
+            reads_table = True
             try:
                 existing = spark.read.parquet(table).filter(F.col("day").isin(touched)).select(*table_cols)
                 merged_in = good.unionByName(existing)
             except Exception as err:  # the table does not exist before the first batch
                 if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                     raise
-                merged_in = good
+                merged_in, reads_table = good, False
             rank = F.row_number().over(Window.partitionBy("uuid").orderBy(*_latest_message_first()))
             merged = merged_in.withColumn("_r", rank).filter(F.col("_r") == 1).drop("_r")
-            # The merge reads the days it overwrites, so its result is written out first.
-            merged = merged.checkpoint(eager=True)
+            if reads_table:
+                # The merge reads the days it overwrites, so its result is written out first.
+                merged = merged.checkpoint(eager=True)
             merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
         finally:
             staged.unpersist()
@@ -310,7 +316,7 @@ def start_event_time_windows(
     passes their end; requests older than the watermark are dropped as late.
     """
     events = decoded.select(
-        F.timestamp_seconds("timestamp").alias("event_time"), "user_agent", MESSAGE_TIME
+        utc_timestamp(F.col("timestamp")).alias("event_time"), "user_agent", MESSAGE_TIME
     ).filter(F.col("event_time") <= F.col(MESSAGE_TIME) + F.expr(f"INTERVAL {max_clock_skew}"))
     counts = (
         events.withWatermark("event_time", watermark)
@@ -328,7 +334,7 @@ def start_throughput_meter(
     sink: Callable[[DataFrame, int], None] | None = None,
     trigger: dict | None = None,
     name: str | None = None,
-    log: Callable[[str], None] | None = print,
+    log: Callable[[str], None] | None = None,
 ) -> StreamingQuery:
     """Report cumulative messages per second while a stream runs.
 
@@ -339,6 +345,7 @@ def start_throughput_meter(
     """
     import time
 
+    log = log or _LOG.info
     started = time.time()
     state = {"total": 0}
 

@@ -175,3 +175,21 @@ def test_poll_text_replaces_each_maximal_invalid_sequence(spark):
     df = spark.createDataFrame([(bytearray(c),) for c in cases] + [(None,)], "b binary")
     got = [r[0] for r in df.select(F.make_valid_utf8(F.col("b").cast("string"))).collect()]
     assert got == [c.decode("utf-8", "replace") for c in cases] + [None]
+
+
+def test_utc_day_and_timestamp_edges(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from clickwire.functions.times import utc_day, utc_timestamp
+
+    # Made-up epoch seconds, including clocks far outside any real range.
+    secs = [0, -1, 86399, 86400, 1715000000, 253402300799, 253402300800, -(2**62), 2**62]
+    df = spark.createDataFrame([(s,) for s in secs], "t bigint")
+    rows = df.select(utc_day(F.col("t")).alias("d"), utc_timestamp(F.col("t")).isNull().alias("n")).collect()
+    days = [r.d for r in rows]
+    assert days[:6] == [dt.date(1970, 1, 1), dt.date(1969, 12, 31), dt.date(1970, 1, 1), dt.date(1970, 1, 2),
+                        dt.date(2024, 5, 6), dt.date(9999, 12, 31)]
+    assert days[6:] == [None, None, None]
+    assert [r.n for r in rows] == [False] * 6 + [True] * 3
