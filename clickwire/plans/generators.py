@@ -32,6 +32,7 @@ from clickwire.operators.numbering import dense_index
 from clickwire.operators.payloads import apply_policy
 from clickwire.schema import REQUEST_FIELDS
 from clickwire.sources.tables import requests as read_requests
+from clickwire.sources.topics import publish_kafka
 
 DEFAULT_HOST = "search.example.test"
 DEFAULT_T0 = 1714953600  # 2024-05-06 00:00:00 UTC
@@ -176,13 +177,15 @@ def salted_csv_export(spark: SparkSession, folder: str, n: int = 100_000, seed:
 
 def start_request_publisher(spark: SparkSession, folder: str, topic_out: str, checkpoint: str, meter_out: str,
                             n: int | None = None, rows_per_batch: int = 1000, seed: int | None = None,
-                            host: str = DEFAULT_HOST, log=None):
+                            host: str = DEFAULT_HOST, log=None, kafka: tuple[str, str] | None = None):
     """Publish plain requests live, ``rows_per_batch`` per trigger, reporting throughput.
 
     A ``rate-micro-batch`` stream numbers the requests; each one gets the plain columns,
     its creation second, and an agent from the request table's catalog (a stream-static
-    join). Messages are JSON keyed by uuid, appended to the topic; after every trigger the
-    cumulative messages per second are logged. With ``n`` only the first n are published.
+    join). Messages are JSON keyed by uuid, appended to the offline topic folder
+    ``topic_out`` (or, with ``kafka=(bootstrap_servers, topic)``, published to Kafka); after
+    every trigger the cumulative messages per second are logged. With ``n`` only the first
+    n are published.
     """
     from clickwire.streaming.jobs import start_throughput_meter
 
@@ -205,7 +208,10 @@ def start_request_publisher(spark: SparkSession, folder: str, topic_out: str, ch
     messages = requests.select(F.col("uuid").cast("binary").alias("key"), json_value().alias("value"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{topic_out}/batch_id={batch_id}")
+        if kafka is not None:
+            publish_kafka(batch, *kafka)
+        else:
+            batch.write.mode("overwrite").parquet(f"{topic_out}/batch_id={batch_id}")
 
     return start_throughput_meter(messages, meter_out, checkpoint, sink=publish, log=log)
 
