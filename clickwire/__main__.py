@@ -56,7 +56,8 @@ def _stream(args) -> None:
             raise SystemExit("publisher needs --tables (its agents come from the request table)")
         q = start_request_publisher(spark, args.tables, f"{args.out}/topic", f"{args.out}/checkpoint", f"{args.out}/meter",
                                     rows_per_batch=args.max_offsets_per_trigger or 1000,
-                                    kafka=(args.bootstrap_servers, args.topic))
+                                    kafka=(args.bootstrap_servers, args.topic),
+                                    trigger={"processingTime": f"{args.trigger_seconds} seconds"})
         q.awaitTermination()
         return
     source = stream_kafka(spark, args.bootstrap_servers, args.topic, "earliest", args.max_offsets_per_trigger)

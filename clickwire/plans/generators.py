@@ -177,7 +177,8 @@ def salted_csv_export(spark: SparkSession, folder: str, n: int = 100_000, seed:
 
 def start_request_publisher(spark: SparkSession, folder: str, topic_out: str, checkpoint: str, meter_out: str,
                             n: int | None = None, rows_per_batch: int = 1000, seed: int | None = None,
-                            host: str = DEFAULT_HOST, log=None, kafka: tuple[str, str] | None = None):
+                            host: str = DEFAULT_HOST, log=None, kafka: tuple[str, str] | None = None,
+                            trigger: dict | None = None):
     """Publish plain requests live, ``rows_per_batch`` per trigger, reporting throughput.
 
     A ``rate-micro-batch`` stream numbers the requests; each one gets the plain columns,
@@ -213,7 +214,7 @@ def start_request_publisher(spark: SparkSession, folder: str, topic_out: str, ch
         else:
             batch.write.mode("overwrite").parquet(f"{topic_out}/batch_id={batch_id}")
 
-    return start_throughput_meter(messages, meter_out, checkpoint, sink=publish, log=log)
+    return start_throughput_meter(messages, meter_out, checkpoint, sink=publish, trigger=trigger, log=log)
 
 
 def request_publisher(spark: SparkSession, folder: str, n: int | None = None, host: str = DEFAULT_HOST,
