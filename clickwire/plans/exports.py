@@ -15,11 +15,12 @@ from clickwire.operators.csv_codec import parse_request_records, split_records
 from clickwire.operators.json_codec import json_value
 from clickwire.operators.lanes import read_lane, write_lanes
 from clickwire.operators.payloads import REASON, keep_valid
-from clickwire.schema import REQUEST_FIELDS
+from clickwire.schema import REQUEST_DDL, REQUEST_FIELDS
 from clickwire.sources.tables import export_files
 
 DEFAULT_HOST = "search.example.test"
 LOADED_COLUMNS = ["path", "record_no", *REQUEST_FIELDS]
+LOADED_DDL = "path STRING, record_no INT, " + REQUEST_DDL
 
 
 def export_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,10 +41,7 @@ def export_files_load(spark: SparkSession, folder: str, out: str | None = None)
     """
     out = out or run_dir(spark, "export_files_load")
     published, _quarantine = write_lanes(export_records(spark, folder), out)
-    back = read_lane(spark, published, LOADED_COLUMNS)
-    if back is None:
-        return good_export_records(spark, folder).limit(0)
-    return back
+    return read_lane(spark, published, LOADED_COLUMNS, LOADED_DDL)
 
 
 def salted_band_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,10 +72,7 @@ def salted_export_publish(spark: SparkSession, folder: str, out: str | None = No
         REASON,
     )
     published, _quarantine = write_lanes(rows, out)
-    back = read_lane(spark, published, ["key", "value"])
-    if back is None:
-        return spark.createDataFrame([], "key binary, value binary")
-    return back
+    return read_lane(spark, published, ["key", "value"], "key binary, value binary")
 
 
 def search_origin_url(spark: SparkSession, folder: str, host: str = DEFAULT_HOST) -> DataFrame:

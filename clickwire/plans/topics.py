@@ -17,7 +17,7 @@ from clickwire.operators.payloads import MESSAGE_TIME, REASON
 from clickwire.plans.sql_snippets import JSON_FIELDS_SQL, JSON_VALID_SQL
 from clickwire.schema import REQUEST_FIELDS
 from clickwire.sources.tables import AVRO_MESSAGES, JSON_MESSAGES, requests as read_requests
-from clickwire.sources.topics import read_topic
+from clickwire.sources.topics import as_topic_messages, read_topic
 
 JSON_TOPIC = "requests-json"
 AVRO_TOPIC = "requests-avro"
@@ -31,11 +31,6 @@ def _floor_micros(ts, width_seconds: int):
     return us - F.pmod(us, F.lit(int(width_seconds) * _MICROS))
 
 
-def batch_start(ts, width_seconds: int = 300):
-    """The start of the ``width``-second arrival batch holding ``ts``, as a timestamp."""
-    return F.timestamp_micros(_floor_micros(ts, width_seconds))
-
-
 def json_decode(spark: SparkSession, folder: str, bad_payloads: str = "fail") -> DataFrame:
     """The JSON topic strictly decoded into flat request rows, keyed by partition and offset."""
     messages = read_topic(spark, folder, JSON_MESSAGES).select("topic", "partition", "offset", "value")
@@ -73,19 +68,17 @@ def topic_poll_text(spark: SparkSession, folder: str, ranges: dict | None = None
     return m.select("topic", "partition", "offset", _utf8_text("key").alias("key_text"), _utf8_text("value").alias("value_text"))
 
 
-def _publish(messages: DataFrame, out: str, columns: list[str]) -> DataFrame:
-    """Write the messages and hand back what was written."""
-    spark = messages.sparkSession
-    published, _ = write_lanes(messages.withColumn(REASON, F.lit(None).cast("string")), out)
-    back = read_lane(spark, published, columns)
-    return back
-
-
 def topic_publish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Every request row as a JSON message keyed by its uuid, written to an offline topic."""
+    """Every request row as a JSON message keyed by its uuid, written to an offline topic.
+
+    The topic folder ``out/lane=published`` gets the seven topic columns; partition and
+    offset stay NULL, as a broker assigns them when the same rows go to Kafka
+    (``clickwire.sources.topics.publish_kafka``). Returns the written key and value.
+    """
     r = read_requests(spark, folder)
-    msgs = r.select(F.col("uuid").cast("binary").alias("key"), json_value().alias("value"), F.lit(JSON_TOPIC).alias("topic"))
-    return _publish(msgs, out or run_dir(spark, "topic_publish"), ["key", "value"])
+    msgs = as_topic_messages(r.select(F.col("uuid").cast("binary").alias("key"), json_value().alias("value")), JSON_TOPIC)
+    published, _ = write_lanes(msgs.withColumn(REASON, F.lit(None).cast("string")), out or run_dir(spark, "topic_publish"))
+    return read_lane(spark, published, ["key", "value"], "key binary, value binary")
 
 
 def avro_encode(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,20 +88,24 @@ def avro_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _republish(decoded: DataFrame, payload, topic: str, out: str) -> DataFrame:
+    """Write re-encoded messages and quarantined ones in one pass; return the published ones.
+
+    Published rows carry the target topic's columns plus the source partition and offset;
+    quarantined rows keep their original value and the reason.
+    """
     rows = decoded.select(
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
         "key",
         F.when(F.col(REASON).isNull(), payload).otherwise(F.col("value")).alias("value"),
         F.lit(topic).alias("topic"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
         REASON,
     )
     published, _quarantine = write_lanes(rows, out)
-    spark = decoded.sparkSession
-    back = read_lane(spark, published, ["source_partition", "source_offset", "key", "value"])
-    if back is None:
-        return spark.createDataFrame([], "source_partition int, source_offset bigint, key binary, value binary")
-    return back
+    return read_lane(decoded.sparkSession, published, ["source_partition", "source_offset", "key", "value"],
+                     "source_partition int, source_offset bigint, key binary, value binary")
 
 
 def json_to_avro_republish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -89,9 +89,10 @@ def start_running_ranking(
 
     The counts are streaming state in complete mode: one row per distinct key, kept for
     ever and restored from the checkpoint on restart, so nothing is recounted. After each
-    trigger the whole ranking replaces the table at ``out`` (a retried trigger writes the
-    same ranking again), stamped with the trigger's batch id; with ``console`` it is also
-    printed in full, untruncated.
+    trigger the whole ranking, stamped with the trigger's batch id, replaces one of two
+    slots under ``out`` (``slot=0`` and ``slot=1`` in turn; a retried trigger rewrites the
+    same slot), so the previous ranking stays readable while the next is written; with
+    ``console`` it is also printed in full, untruncated.
     """
     keyed = decoded.select((browser_family("user_agent") if by_browser else F.col("user_agent")).alias(key))
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
@@ -100,11 +101,11 @@ def start_running_ranking(
         staged = batch.persist()
         try:
             ranked = rank_all(staged, key).withColumn("batch_id", F.lit(int(batch_id)))
-            ranked.write.mode("overwrite").parquet(out)
+            ranked.write.mode("overwrite").parquet(f"{out}/slot={batch_id % 2}")
         finally:
             staged.unpersist()
         if console:
-            shown = batch.sparkSession.read.parquet(out).drop("batch_id").orderBy("rank")
+            shown = batch.sparkSession.read.parquet(f"{out}/slot={batch_id % 2}").drop("batch_id").orderBy("rank")
             print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
             shown.show(n=max(shown.count(), 1), truncate=False)
 
@@ -113,7 +114,13 @@ def start_running_ranking(
 
 def read_ranking(spark, out: str) -> DataFrame:
     """The ranking written by the most recent trigger."""
-    return spark.read.parquet(out).drop("batch_id")
+    return _newest_slot(spark, out)
+
+
+def _newest_slot(spark, out: str) -> DataFrame:
+    both = spark.read.parquet(out)
+    last = both.select(F.max("batch_id")).scalar()
+    return both.filter(F.col("batch_id") == last).drop("batch_id", "slot")
 
 
 def start_arrival_batch_counts(
@@ -292,9 +299,7 @@ def start_agent_dimension(
 
 def read_agent_dimension(spark, out: str) -> DataFrame:
     """The current version of the agent dimension."""
-    both = spark.read.parquet(out)
-    last = both.select(F.max("batch_id")).scalar()
-    return both.filter(F.col("batch_id") == last).drop("batch_id", "slot")
+    return _newest_slot(spark, out)
 
 
 def start_event_time_windows(
