@@ -54,8 +54,11 @@ def parse_json_requests(messages: DataFrame, value: str = "value") -> DataFrame:
 
     A topic's own ``timestamp`` column is kept as ``message_timestamp``.
 
-    The payload is parsed once into a variant, wrapped in ``[...]`` so that anything after
-    the first JSON value makes the parse fail (the variant parser stops after one value).
+    The payload is parsed once into a variant, wrapped in ``[...]``: the variant parser
+    stops after one value, and inside the brackets anything after the payload's first value
+    is a syntax error or a second array element. A ``]`` after that value would close the
+    brackets early and hide what follows, so a payload holding a ``]`` is also parsed inside
+    ``{"v": ...}``, where that bracket is an error (no one character closes both wrappers).
     Each member's JSON kind is then read once, in its own projection, and the checks and
     typed values are derived from those columns. A small batch input (fewer partitions
     than the cluster has cores) is spread out first, since parsing dominates the cost.
@@ -69,7 +72,10 @@ def parse_json_requests(messages: DataFrame, value: str = "value") -> DataFrame:
     kinds = staged.select(
         *keep,
         "_json",
-        F.variant_get(v, "$[1]", "variant").isNotNull().alias("_more"),
+        (
+            F.variant_get(v, "$[1]", "variant").isNotNull()
+            | (F.instr(text, "]") > 0) & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
+        ).alias("_more"),
         *[_kind(v, m).alias("_k_" + m) for m in members],
     )
     k = {m: F.col("_k_" + m) for m in members}
