@@ -99,14 +99,15 @@ def topic_stream_read(spark: SparkSession, folder: str, topic: str = jobs.JSON,
     return spark.read.parquet(sink)
 
 
-def topic_decode_quarantine(spark: SparkSession, folder: str, payload_format: str = jobs.JSON,
+def topic_decode_quarantine(spark: SparkSession, folder: str, format: str = jobs.JSON,
                             out: str | None = None) -> DataFrame:
     """Decode a topic without ever stopping: request rows land, bad messages are quarantined.
 
-    Returns the quarantined messages; ``landed_requests`` reads the request rows.
+    ``format`` is 'json' (the JSON topic) or 'avro' (the Avro topic). Returns the
+    quarantined messages; ``landed_requests`` reads the request rows.
     """
     sink, ckpt = _paths(spark, "topic_decode_quarantine", out)
-    run_to_end(jobs.start_decode_quarantine(_source(spark, folder, payload_format), payload_format, sink, ckpt, trigger=REPLAY))
+    run_to_end(jobs.start_decode_quarantine(_source(spark, folder, format), format, sink, ckpt, trigger=REPLAY))
     return jobs.read_lane(spark, sink, "quarantine", ["topic", "partition", "offset", "key", "value", "reason"])
 
 

@@ -199,8 +199,16 @@ def read_lane(spark, out: str, lane: str, columns: list[str]) -> DataFrame:
     return every.filter(F.col("lane") == lane).select(*columns)
 
 
-def _latest_message_first():
-    return [F.col(MESSAGE_TIME).desc(), F.col("partition").desc(), F.col("offset").desc()]
+def latest_per_uuid(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per uuid: the one whose message is latest, then in the higher partition,
+    then at the higher offset.
+
+    ``max_by`` over that ordering is a partial aggregate, so even a uuid delivered very
+    many times is reduced inside each task before the shuffle, unlike a window per uuid.
+    """
+    order = F.struct(F.col(MESSAGE_TIME), F.col("partition"), F.col("offset"))
+    best = rows.groupBy("uuid").agg(F.max_by(F.struct(*[F.col(c) for c in columns]), order).alias("_w"))
+    return best.select(*[F.col("_w." + c).alias(c) for c in columns])
 
 
 def start_request_table_upsert(
@@ -248,8 +256,7 @@ def start_request_table_upsert(
                 if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                     raise
                 merged_in, reads_table = good, False
-            rank = F.row_number().over(Window.partitionBy("uuid").orderBy(*_latest_message_first()))
-            merged = merged_in.withColumn("_r", rank).filter(F.col("_r") == 1).drop("_r")
+            merged = latest_per_uuid(merged_in, table_cols)
             if reads_table:
                 # The merge reads the days it overwrites, so its result is written out first.
                 merged = merged.checkpoint(eager=True)
