@@ -50,6 +50,34 @@ def _utf8_text(column: str):
     return F.make_valid_utf8(F.col(column).cast("string"))
 
 
+def as_text(messages: DataFrame) -> DataFrame:
+    """topic, partition, offset, and key and value decoded as UTF-8 text.
+
+    Each maximal invalid byte sequence becomes one U+FFFD; bytes are never widened one by one.
+    """
+    return messages.select("topic", "partition", "offset", _utf8_text("key").alias("key_text"),
+                           _utf8_text("value").alias("value_text"))
+
+
+def kafka_offset_specs(topic: str, ranges: dict) -> tuple[str, str]:
+    """Kafka ``startingOffsets``/``endingOffsets`` JSON for {partition: (start, end)} ranges."""
+    import json
+
+    start = {topic: {str(int(p)): int(s) for p, (s, _e) in ranges.items()}}
+    end = {topic: {str(int(p)): int(e) for p, (_s, e) in ranges.items()}}
+    return json.dumps(start), json.dumps(end)
+
+
+def kafka_poll_text(spark: SparkSession, bootstrap_servers: str, topic: str, ranges: dict | None = None) -> DataFrame:
+    """A bounded read of a Kafka topic as text: the given offset ranges, or everything."""
+    from clickwire.sources.topics import read_kafka
+
+    if ranges:
+        starting, ending = kafka_offset_specs(topic, ranges)
+        return as_text(read_kafka(spark, bootstrap_servers, topic, starting, ending))
+    return as_text(read_kafka(spark, bootstrap_servers, topic))
+
+
 def topic_poll_text(spark: SparkSession, folder: str, ranges: dict | None = None, topic: str = JSON_MESSAGES) -> DataFrame:
     """Messages in an offset range, key and value decoded as UTF-8 text.
 
@@ -65,7 +93,7 @@ def topic_poll_text(spark: SparkSession, folder: str, ranges: dict | None = None
             c = (F.col("partition") == int(p)) & (F.col("offset") >= int(start)) & (F.col("offset") < int(end))
             cond = c if cond is None else cond | c
         m = m.filter(cond)
-    return m.select("topic", "partition", "offset", _utf8_text("key").alias("key_text"), _utf8_text("value").alias("value_text"))
+    return as_text(m)
 
 
 def topic_publish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

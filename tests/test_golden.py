@@ -193,3 +193,13 @@ def test_utc_day_and_timestamp_edges(spark):
                         dt.date(2024, 5, 6), dt.date(9999, 12, 31)]
     assert days[6:] == [None, None, None]
     assert [r.n for r in rows] == [False] * 6 + [True] * 3
+
+
+def test_kafka_offset_specs():
+    import json
+
+    from clickwire.plans.topics import kafka_offset_specs
+
+    start, end = kafka_offset_specs("requests", {3: (10, 20), 0: (0, 5)})
+    assert json.loads(start) == {"requests": {"3": 10, "0": 0}}
+    assert json.loads(end) == {"requests": {"3": 20, "0": 5}}
