@@ -267,3 +267,23 @@ def browser_latitude_draw(spark: SparkSession, folder: str, seed: int = 42) -> D
     r = _row_key(read_requests(spark, folder).select("uuid", "user_agent"))
     lat = latitude_for_browser(F.col("user_agent"), seed, F.col("uuid"), F.col("_row"))
     return r.select("uuid", "user_agent", lat.alias("latitude"))
+
+
+def geo_grid_counts(spark: SparkSession, folder: str, cell_degrees: float = 10.0) -> DataFrame:
+    """Requests per latitude/longitude grid cell, for a heat map of where traffic comes from.
+
+    A cell is named by its south-west corner: latitude and longitude rounded down to a
+    multiple of ``cell_degrees``. Every row counts, repeated rows included.
+    """
+    c = float(cell_degrees)
+    lat_low = (F.floor(F.col("latitude") / F.lit(c)) * F.lit(c)).cast("double")
+    lon_low = (F.floor(F.col("longitude") / F.lit(c)) * F.lit(c)).cast("double")
+    r = read_requests(spark, folder)
+    return r.groupBy(lat_low.alias("lat_low"), lon_low.alias("lon_low")).agg(F.count(F.lit(1)).alias("count"))
+
+
+GEO_GRID_COUNTS_SQL = """
+SELECT CAST(floor(latitude / 10.0) * 10.0 AS DOUBLE) AS lat_low, CAST(floor(longitude / 10.0) * 10.0 AS DOUBLE) AS lon_low,
+       count(*) AS count
+FROM requests GROUP BY ALL
+"""

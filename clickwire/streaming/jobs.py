@@ -2,7 +2,9 @@
 
 Sinks that must survive retries write each micro-batch under its batch id with overwrite,
 so a batch that is run again after a failure replaces its own output instead of adding
-to it; the checkpoint makes a restarted query continue after the last committed batch.
+to it; results that are re-emitted whole (rankings, the agent dimension) alternate
+between two slots stamped with the batch id. The checkpoint makes a restarted query
+continue after the last committed batch. Sinks only ever replace folders they create.
 """
 
 from __future__ import annotations

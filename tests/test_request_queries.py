@@ -16,6 +16,7 @@ CASES = [
     (q.approx_agent_heavy_hitters, q.APPROX_AGENT_HEAVY_HITTERS_SQL),
     (q.request_dedup, q.REQUEST_DEDUP_SQL),
     (q.search_term_counts, q.SEARCH_TERM_COUNTS_SQL),
+    (q.geo_grid_counts, q.GEO_GRID_COUNTS_SQL),
 ]
 
 
