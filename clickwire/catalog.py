@@ -20,6 +20,7 @@ QUERIES = {
     "approx_agent_heavy_hitters": requests.approx_agent_heavy_hitters,
     "request_dedup": requests.request_dedup,
     "geo_grid_counts": requests.geo_grid_counts,
+    "browser_version_counts": requests.browser_version_counts,
     "browser_price_draw": requests.browser_price_draw,
     "browser_latitude_draw": requests.browser_latitude_draw,
     "json_decode": topics.json_decode,

@@ -8,7 +8,7 @@ columns it uses from Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwire.functions.browser import browser_family
@@ -287,3 +287,51 @@ SELECT CAST(floor(latitude / 10.0) * 10.0 AS DOUBLE) AS lat_low, CAST(floor(long
        count(*) AS count
 FROM requests GROUP BY ALL
 """
+
+
+def major_version(agent: Column, family: Column) -> Column:
+    """The major version a recognised agent reports: the number after ``Chrome/`` or
+    ``Firefox/``; for Opera the number after ``Version/`` when present (the form Opera
+    uses from 9.80 on), else after ``Opera/`` or ``Opera ``. NULL when there is none."""
+    def number(pattern):
+        return F.regexp_extract(agent, pattern, 1).try_cast("int")
+
+    opera = F.coalesce(number(r"Version/([0-9]{1,9})"), number(r"Opera[/ ]([0-9]{1,9})"))
+    return (
+        F.when(family == F.lit("Chrome"), number(r"Chrome/([0-9]{1,9})"))
+        .when(family == F.lit("Firefox"), number(r"Firefox/([0-9]{1,9})"))
+        .when(family == F.lit("Opera"), opera)
+    )
+
+
+def browser_version_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per UTC day, browser family (Opera, Chrome, Firefox) and major version.
+
+    Follows how fast new browser versions are adopted. Rows are first counted per day and
+    raw agent, so each distinct agent is labelled and parsed once per day.
+    """
+    r = read_requests(spark, folder).filter(F.col("user_agent").isNotNull())
+    per_agent = r.groupBy(_day(F.col("timestamp")).alias("day"), "user_agent").agg(F.count(F.lit(1)).alias("n"))
+    labelled = per_agent.select("day", "user_agent", "n", browser_family("user_agent").alias("browser")).filter(
+        F.col("browser").isin("Opera", "Chrome", "Firefox")
+    )
+    return labelled.groupBy("day", "browser", major_version(F.col("user_agent"), F.col("browser")).alias("major_version")).agg(
+        F.sum("n").alias("count")
+    )
+
+
+BROWSER_VERSION_COUNTS_SQL = f"""
+WITH l AS (
+  SELECT DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS day, user_agent,
+         {browser_family_sql('user_agent')} AS browser
+  FROM requests WHERE user_agent IS NOT NULL)
+SELECT day, browser,
+       CASE browser
+         WHEN 'Chrome' THEN TRY_CAST(nullif(regexp_extract(user_agent, 'Chrome/([0-9]{{1,9}})', 1), '') AS INTEGER)
+         WHEN 'Firefox' THEN TRY_CAST(nullif(regexp_extract(user_agent, 'Firefox/([0-9]{{1,9}})', 1), '') AS INTEGER)
+         ELSE coalesce(TRY_CAST(nullif(regexp_extract(user_agent, 'Version/([0-9]{{1,9}})', 1), '') AS INTEGER),
+                       TRY_CAST(nullif(regexp_extract(user_agent, 'Opera[/ ]([0-9]{{1,9}})', 1), '') AS INTEGER))
+       END AS major_version,
+       count(*) AS count
+FROM l WHERE browser IN ('Opera', 'Chrome', 'Firefox') GROUP BY ALL
+"""

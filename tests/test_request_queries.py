@@ -17,6 +17,7 @@ CASES = [
     (q.request_dedup, q.REQUEST_DEDUP_SQL),
     (q.search_term_counts, q.SEARCH_TERM_COUNTS_SQL),
     (q.geo_grid_counts, q.GEO_GRID_COUNTS_SQL),
+    (q.browser_version_counts, q.BROWSER_VERSION_COUNTS_SQL),
 ]
 
 
