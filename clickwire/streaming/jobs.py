@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -254,7 +255,7 @@ def start_request_table_upsert(
             try:
                 existing = spark.read.parquet(table).filter(F.col("day").isin(touched)).select(*table_cols)
                 merged_in = good.unionByName(existing)
-            except Exception as err:  # the table does not exist before the first batch
+            except AnalysisException as err:  # the table does not exist before the first batch
                 if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                     raise
                 merged_in, reads_table = good, False
