@@ -204,3 +204,20 @@ def test_rank_all_both_ways(spark):
     small = [tuple(r) for r in jobs.rank_all(df, "k").orderBy("rank").collect()]
     large = [tuple(r) for r in jobs.rank_all(df, "k", single_task_limit=0).orderBy("rank").collect()]
     assert small == large == [(1, None, 3), (2, "a", 3), (3, "b", 3), (4, "z", 2), (5, "é", 2), (6, "", 1)]
+
+
+def test_event_windows_match_brute_force(spark, sf001):
+    """One replayed micro-batch: nothing in it is late, and a window is emitted once the
+    final watermark (latest held-in request time minus 10 minutes) has reached its end."""
+    from clickwire.plans.sql_snippets import JSON_FIELDS_SQL, JSON_VALID_SQL
+
+    sql = f"""
+    WITH v AS (SELECT {JSON_FIELDS_SQL}, epoch_us(timestamp) AS arrival_us FROM json_messages WHERE {JSON_VALID_SQL}),
+    held AS (SELECT * FROM v WHERE timestamp * 1000000 <= arrival_us + 300000000),
+    mark AS (SELECT max(timestamp) - 600 AS w FROM held)
+    SELECT make_timestamp(CAST(floor(timestamp / 300) * 300 AS BIGINT) * 1000000) AS window_start,
+           make_timestamp((CAST(floor(timestamp / 300) * 300 AS BIGINT) + 300) * 1000000) AS window_end,
+           user_agent, count(*) AS count
+    FROM held, mark WHERE floor(timestamp / 300) * 300 + 300 <= mark.w GROUP BY ALL
+    """
+    assert_same_rows(S.event_time_window_counts(spark, sf001), sf001, sql)
