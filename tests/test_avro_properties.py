@@ -46,7 +46,7 @@ def reference_encode(r):
     return s(r[0]) + s(r[1]) + s(r[2]) + agent + _varint(r[4]) + struct.pack("<3d", *r[5:8])
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=150, deadline=None, derandomize=True)
 @given(rows)
 def test_encode_matches_layout_and_decodes_back(batch):
     encoded = K.encode_records(*_arrays(batch)).to_pylist()
@@ -60,7 +60,7 @@ def test_encode_matches_layout_and_decodes_back(batch):
         assert all(a == b or (math.isnan(a) and math.isnan(b)) for a, b in zip((d["latitude"], d["longitude"], d["price"]), r[5:]))
 
 
-@settings(max_examples=100, deadline=None)
+@settings(max_examples=100, deadline=None, derandomize=True)
 @given(rows, st.data())
 def test_every_cut_or_extension_is_rejected(batch, data):
     encoded = K.encode_records(*_arrays(batch)).to_pylist()

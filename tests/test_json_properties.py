@@ -76,7 +76,7 @@ def payloads(draw):
     return text + tail
 
 
-@settings(max_examples=20, deadline=None)
+@settings(max_examples=20, deadline=None, derandomize=True)
 @given(st.lists(payloads(), min_size=20, max_size=20))
 def test_decoder_agrees_with_model(spark, batch):
     df = spark.createDataFrame([(bytearray(t.encode("utf-8")),) for t in batch], "value binary")
