@@ -28,6 +28,7 @@ QUERIES = {
     "topic_poll_text": topics.topic_poll_text,
     "topic_publish": topics.topic_publish,
     "avro_encode": topics.avro_encode,
+    "json_encode": topics.json_encode,
     "json_to_avro_republish": topics.json_to_avro_republish,
     "avro_to_json_republish": topics.avro_to_json_republish,
     "duplicate_delivery_report": topics.duplicate_delivery_report,

@@ -109,6 +109,12 @@ def topic_publish(spark: SparkSession, folder: str, out: str | None = None) -> D
     return read_lane(spark, published, ["key", "value"], "key binary, value binary")
 
 
+def json_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request row with its UTF-8 JSON payload, members in record order, agent as userAgent."""
+    r = read_requests(spark, folder)
+    return r.select("uuid", json_value().alias("payload"))
+
+
 def avro_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Each request row with its bare binary Avro record."""
     r = read_requests(spark, folder)

@@ -145,3 +145,15 @@ def test_topic_publish(spark, sf001, scratch):
         assert bytes(r.key).decode() == obj["uuid"]
         got.append(tuple(obj.get(n) for n in names))
     assert sorted(got, key=repr) == sorted((tuple(r) for r in src), key=repr)
+
+
+def test_json_encode(spark, odd):
+    con = duckdb.connect()
+    src = con.execute(f"SELECT uuid, origin, ip, user_agent, timestamp, latitude, longitude, price FROM '{odd}/requests.parquet'").fetchall()
+    names = ["uuid", "origin", "ip", "userAgent", "timestamp", "latitude", "longitude", "price"]
+    got = []
+    for r in q.json_encode(spark, odd).collect():
+        obj = json.loads(bytes(r.payload).decode("utf-8"))
+        assert obj["uuid"] == r.uuid and ("userAgent" in obj) == (obj.get("userAgent") is not None)
+        got.append(tuple(obj.get(n) for n in names))
+    assert sorted(got, key=repr) == sorted((tuple(r) for r in src), key=repr)
