@@ -49,14 +49,20 @@ def _ranking(spark, folder, payload_format, by_browser, bad_payloads, out, conso
 
 
 def running_agent_ranking(spark: SparkSession, folder: str, bad_payloads: str = "fail", out: str | None = None,
-                          console: bool = False) -> DataFrame:
-    """Running count per raw agent over the Avro topic, the whole ranking after every trigger."""
+                          console: bool = True) -> DataFrame:
+    """Running count per raw agent over the Avro topic, the whole ranking after every trigger.
+
+    With ``console`` (the default) every trigger's ranking is also printed, all rows, untruncated.
+    """
     return _ranking(spark, folder, jobs.AVRO, False, bad_payloads, out, console, "running_agent_ranking")
 
 
 def json_topic_running_ranking(spark: SparkSession, folder: str, bad_payloads: str = "fail", out: str | None = None,
-                               console: bool = False) -> DataFrame:
-    """Running count per raw agent over the JSON topic, the whole ranking after every trigger."""
+                               console: bool = True) -> DataFrame:
+    """Running count per raw agent over the JSON topic, the whole ranking after every trigger.
+
+    With ``console`` (the default) every trigger's ranking is also printed, all rows, untruncated.
+    """
     return _ranking(spark, folder, jobs.JSON, False, bad_payloads, out, console, "json_topic_running_ranking")
 
 

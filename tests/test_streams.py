@@ -221,3 +221,12 @@ def test_event_windows_match_brute_force(spark, sf001):
     FROM held, mark WHERE floor(timestamp / 300) * 300 + 300 <= mark.w GROUP BY ALL
     """
     assert_same_rows(S.event_time_window_counts(spark, sf001), sf001, sql)
+
+
+def test_console_shows_whole_ranking(spark, sf001, capsys):
+    ranking = S.json_topic_running_ranking(spark, sf001, "skip")
+    printed = capsys.readouterr().out
+    groups = ranking.count()
+    assert "Batch: 0" in printed
+    longest = max((r.user_agent or "" for r in ranking.collect()), key=len)
+    assert longest.split("\n")[0] in printed and groups > 20
