@@ -37,12 +37,15 @@ def json_value(uuid="uuid", origin="origin", ip="ip", user_agent="user_agent", t
     return F.to_json(F.struct(*members)).cast("binary")
 
 
-def _member(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$[0].{name}", "variant")
-
-
-def _kind(v: Column, name: str) -> Column:
-    return F.schema_of_variant(_member(v, name))
+# The request members as they appear on the wire, in record order.
+_MEMBERS = ("uuid", "origin", "ip", "userAgent", "timestamp", "latitude", "longitude", "price")
+# The object's request members, each still a variant so its JSON kind can be read.
+_AS_VARIANTS = "struct<" + ", ".join(f"{m}: variant" for m in _MEMBERS) + ">"
+# The same members as typed values, read once the kinds are known to be right.
+_AS_VALUES = (
+    "struct<uuid: string, origin: string, ip: string, userAgent: string, timestamp: bigint, "
+    "latitude: double, longitude: double, price: double>"
+)
 
 
 def _is_number(kind: Column) -> Column:
@@ -59,26 +62,29 @@ def parse_json_requests(messages: DataFrame, value: str = "value") -> DataFrame:
     is a syntax error or a second array element. A ``]`` after that value would close the
     brackets early and hide what follows, so a payload holding a ``]`` is also parsed inside
     ``{"v": ...}``, where that bracket is an error (no one character closes both wrappers).
-    Each member's JSON kind is then read once, in its own projection, and the checks and
-    typed values are derived from those columns. A small batch input (fewer partitions
-    than the cluster has cores) is spread out first, since parsing dominates the cost.
+    The object is then cast once to a struct of its eight request members as variants
+    (names match exactly; other members are ignored; a non-object gives NULL), each
+    member's JSON kind is checked, and valid rows cast the object once more to typed
+    values. A small batch input (fewer partitions than the cluster has cores) is spread
+    out first, since parsing dominates the cost.
     """
     messages = spread(rename_message_time(messages))
     text = F.col(value).cast("string")
     keep = [c for c in messages.columns if c not in REQUEST_FIELDS]
-    staged = messages.select(*keep, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_json"))
     v = F.col("_json")
-    members = [m for m in REQUEST_FIELDS if m != "user_agent"] + ["userAgent"]
-    kinds = staged.select(
+    parsed = messages.select(*keep, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_json"))
+    members = parsed.select(
         *keep,
         "_json",
         (
             F.variant_get(v, "$[1]", "variant").isNotNull()
             | (F.instr(text, "]") > 0) & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
         ).alias("_more"),
-        *[_kind(v, m).alias("_k_" + m) for m in members],
+        F.try_variant_get(v, "$[0]", _AS_VARIANTS).alias("_m"),
     )
-    k = {m: F.col("_k_" + m) for m in members}
+    k = {m: F.schema_of_variant(F.col("_m." + m)) for m in _MEMBERS}
+    kinds = members.select(*keep, "_json", "_more", *[k[m].alias("_k_" + m) for m in _MEMBERS])
+    k = {m: F.col("_k_" + m) for m in _MEMBERS}
     reason = F.when(F.col(value).isNull(), F.lit("null value")).when(
         F.length(F.col(value)) == 0, F.lit("empty value")
     ).when(~F.is_valid_utf8(text), F.lit("invalid utf-8")).when(
@@ -93,12 +99,10 @@ def parse_json_requests(messages: DataFrame, value: str = "value") -> DataFrame:
         reason = reason.when(F.coalesce(~_is_number(k[m]), F.lit(True)), F.lit(f"{m} missing or not a number"))
     reason = reason.when(~k["userAgent"].isin("STRING", "VOID"), F.lit("userAgent not a string"))
     checked = kinds.select(*keep, "_json", reason.alias(REASON))
-    ok = F.col(REASON).isNull()
-    targets = [("uuid", "uuid", "string"), ("origin", "origin", "string"), ("ip", "ip", "string"),
-               ("userAgent", "user_agent", "string"), ("timestamp", "timestamp", "bigint"),
-               ("latitude", "latitude", "double"), ("longitude", "longitude", "double"), ("price", "price", "double")]
-    fields = [F.when(ok, F.try_variant_get(v, f"$[0].{m}", t)).alias(name) for m, name, t in targets]
-    return checked.select(*keep, REASON, *fields)
+    typed = checked.select(
+        *keep, REASON, F.when(F.col(REASON).isNull(), F.try_variant_get(v, "$[0]", _AS_VALUES)).alias("_v")
+    )
+    return typed.select(*keep, REASON, *[F.col("_v." + m).alias(n) for m, n in zip(_MEMBERS, REQUEST_FIELDS)])
 
 
 def decode_json(messages: DataFrame, bad_payloads: str = "fail", value: str = "value") -> DataFrame:
