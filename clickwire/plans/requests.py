@@ -191,12 +191,13 @@ FROM requests GROUP BY ALL
 """
 
 
-def price_quantiles_by_browser(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+def price_quantiles_by_browser(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
     """Approximate price quartiles per browser family label.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so a large group is
-    summarised within each task and only sketches are shuffled. With ``accuracy`` 10000
-    the rank error is at most 1/10000 of the group's rows.
+    summarised within each task and only sketches are shuffled. With ``accuracy`` 1000
+    the rank error is at most 1/1000 of the group's rows, ten times inside a 1% tolerance;
+    a finer sketch costs more to build and merge.
     """
     r = read_requests(spark, folder)
     q = F.percentile_approx("price", [0.25, 0.5, 0.75], int(accuracy))
