@@ -33,3 +33,51 @@ def test_rankings_in_order(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(q.top_agents(spark, folder), folder, q.TOP_AGENTS_SQL, ordered=True)
     assert_same_rows(q.top_client_ips(spark, folder), folder, q.TOP_CLIENT_IPS_SQL, ordered=True)
+
+
+def _family(a):
+    if a is None:
+        return None
+    if any(c in a for c in "\n\r\u0085  "):
+        return a
+    for f in ("Opera", "Chrome", "Firefox"):
+        if f in a:
+            return f
+    return a
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_price_quartiles_within_tolerance(spark, request, which):
+    import bisect
+
+    import duckdb
+
+    folder = request.getfixturevalue(which)
+    groups = {}
+    for ua, price in duckdb.connect().execute(f"SELECT user_agent, price FROM '{folder}/requests.parquet'").fetchall():
+        groups.setdefault(_family(ua), []).append(price)
+    got = {r.browser: r for r in q.price_quantiles_by_browser(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for label, prices in groups.items():
+        prices.sort()
+        n = len(prices)
+        r = got[label]
+        assert r.rows == n and r.p25 <= r.p50 <= r.p75
+        tolerance = max(1, 0.01 * n)
+        for p, value in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            lo, hi = bisect.bisect_left(prices, value), bisect.bisect_right(prices, value)
+            assert hi > lo, "not an actual price of the group"
+            target = p * n
+            assert lo - tolerance <= target <= hi + tolerance
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_distinct_ips_within_tolerance(spark, request, which):
+    from tests.compare import duckdb_rows
+
+    folder = request.getfixturevalue(which)
+    _, exact = duckdb_rows(folder, q.APPROX_DISTINCT_IPS_SQL)
+    got = {r.day: r.distinct_ips for r in q.approx_distinct_ips(spark, folder).collect()}
+    assert set(got) == {d for d, _ in exact}
+    for day, n in exact:
+        assert abs(got[day] - n) <= (2 if n < 40 else 0.05 * n)
