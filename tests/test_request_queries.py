@@ -38,7 +38,7 @@ def test_rankings_in_order(spark, request, which):
 def _family(a):
     if a is None:
         return None
-    if any(c in a for c in "\n\r\u0085  "):
+    if any(c in a for c in "\n\r\u0085\u2028\u2029"):
         return a
     for f in ("Opera", "Chrome", "Firefox"):
         if f in a:
