@@ -20,10 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from clickwire.config import checkpoint_root
 from clickwire.functions.browser import browser_family
 from clickwire.functions.times import utc_day, utc_timestamp
-from clickwire.operators.avro_codec import decode_avro, parse_avro_requests
-from clickwire.operators.json_codec import decode_json, parse_json_requests
+from clickwire.operators.avro_codec import parse_avro_requests
+from clickwire.operators.json_codec import parse_json_requests
 from clickwire.operators.numbering import dense_index
-from clickwire.operators.payloads import MESSAGE_TIME, REASON, keep_valid
+from clickwire.operators.payloads import MESSAGE_TIME, REASON, apply_policy, keep_valid, message_position
 from clickwire.schema import REQUEST_FIELDS
 
 _LOG = logging.getLogger("clickwire.throughput")
@@ -33,24 +33,40 @@ AVRO = "avro"
 ARRIVAL_BATCH_SECONDS = 300
 
 
-def decode(messages: DataFrame, payload_format: str, bad_payloads: str = "fail") -> DataFrame:
-    """Decode a topic stream or table; the message time is kept as ``message_timestamp``."""
-    if payload_format == JSON:
-        return decode_json(messages, bad_payloads)
-    if payload_format == AVRO:
-        return decode_avro(messages, bad_payloads)
-    raise ValueError(f"payload format must be 'json' or 'avro', not {payload_format!r}")
+# Name of the per-trigger payload metrics in a streaming query's progress.
+PAYLOAD_METRICS = "payloads"
+
+
+def _observed(parsed: DataFrame) -> DataFrame:
+    """Report messages and undecodable payloads of each trigger in the query's progress
+    (``lastProgress["observedMetrics"]["payloads"]``), for monitoring bad-payload rates."""
+    if not parsed.isStreaming:
+        return parsed
+    return parsed.observe(
+        PAYLOAD_METRICS,
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col(REASON).isNotNull()).alias("undecodable"),
+    )
 
 
 def parse(messages: DataFrame, payload_format: str) -> DataFrame:
     """Decode keeping every message, with ``reason`` set on undecodable ones."""
     if payload_format == JSON:
-        return parse_json_requests(messages)
+        return _observed(parse_json_requests(messages))
     if payload_format == AVRO:
-        return parse_avro_requests(messages)
+        return _observed(parse_avro_requests(messages))
     raise ValueError(f"payload format must be 'json' or 'avro', not {payload_format!r}")
 
 
+def decode(messages: DataFrame, payload_format: str, bad_payloads: str = "fail") -> DataFrame:
+    """Decode a topic stream or table; the message time is kept as ``message_timestamp``.
+
+    ``bad_payloads``: 'fail' stops at the first undecodable payload, 'skip' drops them.
+    """
+    where = message_position() if {"topic", "partition", "offset"} <= set(messages.columns) else None
+    return apply_policy(parse(messages, payload_format), bad_payloads, where)
+
+
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | None):
     w = df.writeStream.option("checkpointLocation", checkpoint)
     if name:
@@ -234,7 +250,7 @@ def start_request_table_upsert(
     the size of the table. Merging is idempotent, so a retried or replayed batch leaves
     the table unchanged.
     """
-    parsed = parse_json_requests(messages)
+    parsed = parse(messages, JSON)
     table_cols = ["day", *REQUEST_FIELDS, MESSAGE_TIME, "partition", "offset"]
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -282,7 +298,7 @@ def start_agent_dimension(
     input again and never counts twice, and only two versions are ever kept. Each row
     carries the batch id that wrote it; the newest batch id marks the current version.
     """
-    valid = keep_valid(parse_json_requests(messages)).filter(F.col("user_agent").isNotNull())
+    valid = keep_valid(parse(messages, JSON)).filter(F.col("user_agent").isNotNull())
     slim = valid.select("user_agent", MESSAGE_TIME)
 
     def emit(batch: DataFrame, batch_id: int) -> None:

@@ -230,3 +230,13 @@ def test_console_shows_whole_ranking(spark, sf001, capsys):
     assert "Batch: 0" in printed
     longest = max((r.user_agent or "" for r in ranking.collect()), key=len)
     assert longest.split("\n")[0] in printed and groups > 20
+
+
+def test_payload_metrics_in_progress(spark, sf001, scratch):
+    src = stream_topic(spark, sf001, "json_messages")
+    q = jobs.start_decode_quarantine(src, "json", scratch + "/s", scratch + "/c", trigger=S.REPLAY)
+    S.run_to_end(q)
+    metrics = q.lastProgress["observedMetrics"][jobs.PAYLOAD_METRICS]
+    total = spark.read.parquet(sf001 + "/json_messages.parquet").count()
+    quarantined = jobs.read_lane(spark, scratch + "/s", "quarantine", ["offset"]).count()
+    assert int(metrics["messages"]) == total and int(metrics["undecodable"]) == quarantined
