@@ -1,7 +1,9 @@
-"""Header-less request CSV: writing with Spark's CSV sink, reading exported file bodies.
+"""Header-less request CSV: writing records, and reading exported file bodies back.
 
 The export format ends records with CRLF, quotes a field only when it holds a comma,
 quote, CR or LF, doubles inner quotes, and writes a missing agent as an empty field.
+Records are built with column expressions and written by the text sink, because Spark's
+CSV writer rewrites a line break inside a quoted field as the record separator.
 
 File bodies are split into records and fields on the JVM with regular expressions. All
 repetitions are possessive and a quoted field is matched as runs between doubled quotes,
@@ -27,6 +29,7 @@ FIELD_TOKEN_PATTERN = r"\G(" + FIELD_PATTERN + r")(?:,|\r\n\z)"
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
+
 def csv_field(value: Column) -> Column:
     """One CSV field: quoted, with inner quotes doubled, only when it holds a comma, quote,
     CR or LF; NULL becomes an empty field. Text is written exactly as it is."""
