@@ -60,5 +60,6 @@ QUERIES = {
     "topic_to_request_table": streams.topic_to_request_table,
     "agent_dimension_upsert": streams.agent_dimension_upsert,
     "event_time_window_counts": streams.event_time_window_counts,
+    "event_time_family_window_counts": streams.event_time_family_window_counts,
     "live_throughput_stream": streams.live_throughput_stream,
 }

@@ -151,6 +151,16 @@ def event_time_window_counts(spark: SparkSession, folder: str, out: str | None =
     return spark.read.parquet(sink)
 
 
+def event_time_family_window_counts(spark: SparkSession, folder: str, out: str | None = None,
+                                    width: str = "300 seconds", watermark: str = "10 minutes") -> DataFrame:
+    """Requests per browser family label in 300-second windows of request time, late requests dropped."""
+    sink, ckpt = _paths(spark, "event_time_family_window_counts", out)
+    decoded = jobs.decode(_source(spark, folder, jobs.JSON), jobs.JSON, "skip")
+    run_to_end(jobs.start_event_time_windows(decoded, sink, ckpt, width=width, watermark=watermark, trigger=REPLAY,
+                                             by_browser=True))
+    return spark.read.parquet(sink)
+
+
 def live_throughput_stream(spark: SparkSession, folder: str, out: str | None = None,
                            max_files_per_trigger: int | None = 1) -> DataFrame:
     """Cumulative messages per second, reported after every trigger while the JSON topic is consumed."""

@@ -337,8 +337,10 @@ def start_event_time_windows(
     max_clock_skew: str = "5 minutes",
     trigger: dict | None = None,
     name: str | None = None,
+    by_browser: bool = False,
 ) -> StreamingQuery:
-    """Count requests per agent in tumbling windows of request time, dropping late data.
+    """Count requests per agent (or browser label) in tumbling windows of request time,
+    dropping late data.
 
     Request time comes from the client's clock. A request stamped far in the future would
     push the watermark ahead and make every later request look late, so requests whose
@@ -346,14 +348,16 @@ def start_event_time_windows(
     Windows are emitted once the watermark (latest request time minus ``watermark``)
     passes their end; requests older than the watermark are dropped as late.
     """
+    key = "browser" if by_browser else "user_agent"
+    label = browser_family("user_agent") if by_browser else F.col("user_agent")
     events = decoded.select(
-        utc_timestamp(F.col("timestamp")).alias("event_time"), "user_agent", MESSAGE_TIME
+        utc_timestamp(F.col("timestamp")).alias("event_time"), label.alias(key), MESSAGE_TIME
     ).filter(F.col("event_time") <= F.col(MESSAGE_TIME) + F.expr(f"INTERVAL {max_clock_skew}"))
     counts = (
         events.withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", width), "user_agent")
+        .groupBy(F.window("event_time", width), key)
         .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "user_agent", "count")
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), key, "count")
     )
     return _writer(counts, checkpoint, trigger, name).outputMode("append").format("parquet").option("path", out).start()
 

@@ -240,3 +240,16 @@ def test_payload_metrics_in_progress(spark, sf001, scratch):
     total = spark.read.parquet(sf001 + "/json_messages.parquet").count()
     quarantined = jobs.read_lane(spark, scratch + "/s", "quarantine", ["offset"]).count()
     assert int(metrics["messages"]) == total and int(metrics["undecodable"]) == quarantined
+
+
+def test_family_windows_sum_the_agent_windows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from clickwire.functions.browser import browser_family
+
+    agents = S.event_time_window_counts(spark, sf001)
+    expected = agents.groupBy("window_start", "window_end", browser_family("user_agent").alias("browser")).agg(
+        F.sum("count").alias("count")
+    )
+    got = S.event_time_family_window_counts(spark, sf001)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
