@@ -218,18 +218,26 @@ def start_request_publisher(spark: SparkSession, folder: str, topic_out: str, ch
 
 
 def request_publisher(spark: SparkSession, folder: str, n: int | None = None, host: str = DEFAULT_HOST,
-                      rows_per_batch: int = 1000, out: str | None = None, seed: int | None = None) -> DataFrame:
-    """Publish ``n`` plain requests (default: the request table's row count) and return the messages."""
+                      rows_per_batch: int = 1000, out: str | None = None, seed: int | None = None,
+                      timeout_seconds: float = 3600.0) -> DataFrame:
+    """Publish ``n`` plain requests (default: the request table's row count) and return the messages.
+
+    The live publisher runs until the batch holding the n-th request has been published;
+    if that takes longer than ``timeout_seconds`` it is stopped and an error is raised.
+    """
     n = _count(spark, folder) if n is None else int(n)
     base = out or run_dir(spark, "request_publisher")
     query = start_request_publisher(spark, folder, f"{base}/topic", f"{base}/checkpoint", f"{base}/meter", n=n,
                                     rows_per_batch=rows_per_batch, seed=seed, host=host)
     try:
         batches = -(-n // int(rows_per_batch))
+        deadline = time.monotonic() + float(timeout_seconds)
         while query.isActive:
             progress = query.lastProgress
             if progress is not None and progress["batchId"] >= batches - 1:
                 break
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"published fewer than {n} requests in {timeout_seconds} s")
             time.sleep(0.2)
         if query.exception() is not None:
             raise RuntimeError(f"publisher failed: {query.exception()}")

@@ -132,3 +132,10 @@ def test_request_publisher(spark, sf0001, scratch):
     assert all(0 <= o["price"] < 39 and list(o)[0] == "uuid" for o in objs)
     meter = spark.read.parquet(scratch + "/pub/meter").agg(F.sum("messages")).first()[0]
     assert meter == 2500
+
+
+def test_request_publisher_times_out(spark, sf0001, scratch):
+    import pytest
+
+    with pytest.raises(TimeoutError):
+        G.request_publisher(spark, sf0001, n=50_000, rows_per_batch=1000, out=scratch + "/slow", seed=3, timeout_seconds=0.5)
