@@ -23,9 +23,17 @@ REPLAY = {"availableNow": True}
 _TABLES = {jobs.JSON: JSON_MESSAGES, jobs.AVRO: AVRO_MESSAGES}
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a query with a bounded trigger to finish; re-raise its failure."""
-    query.awaitTermination()
+def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
+    """Wait for a query with a bounded trigger to finish; re-raise its failure.
+
+    With ``timeout_seconds`` a query still running after that long is stopped and an error
+    is raised.
+    """
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(float(timeout_seconds)):
+        query.stop()
+        raise TimeoutError(f"streaming query {query.name or query.id} still running after {timeout_seconds} s")
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {err}")
