@@ -39,6 +39,14 @@ def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> N
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {err}")
 
 
+def last_batch(query: StreamingQuery) -> int | None:
+    """The id of the last batch a finished query ran, or None when it ran none."""
+    progress = query.lastProgress
+    if progress is None or int(progress.get("numInputRows", 0)) == 0:
+        return None
+    return int(progress["batchId"])
+
+
 def _paths(spark: SparkSession, job: str, out: str | None) -> tuple[str, str]:
     base = out or run_dir(spark, job)
     return f"{base}/sink", f"{base}/checkpoint"
@@ -52,8 +60,9 @@ def _ranking(spark, folder, payload_format, by_browser, bad_payloads, out, conso
     sink, ckpt = _paths(spark, job, out)
     decoded = jobs.decode(_source(spark, folder, payload_format), payload_format, bad_payloads)
     key = "browser" if by_browser else "user_agent"
-    run_to_end(jobs.start_running_ranking(decoded, sink, ckpt, key=key, by_browser=by_browser, console=console, trigger=REPLAY))
-    return jobs.read_ranking(spark, sink)
+    query = jobs.start_running_ranking(decoded, sink, ckpt, key=key, by_browser=by_browser, console=console, trigger=REPLAY)
+    run_to_end(query)
+    return jobs.read_ranking(spark, sink, last_batch(query))
 
 
 def running_agent_ranking(spark: SparkSession, folder: str, bad_payloads: str = "fail", out: str | None = None,
@@ -147,7 +156,7 @@ def agent_dimension_upsert(spark: SparkSession, folder: str, out: str | None = N
     sink, ckpt = _paths(spark, "agent_dimension_upsert", out)
     query = jobs.start_agent_dimension(_source(spark, folder, jobs.JSON), sink, ckpt, trigger=REPLAY)
     run_to_end(query)
-    return jobs.read_agent_dimension(spark, sink)
+    return jobs.read_agent_dimension(spark, sink, last_batch(query))
 
 
 def event_time_window_counts(spark: SparkSession, folder: str, out: str | None = None, width: str = "300 seconds",

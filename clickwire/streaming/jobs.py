@@ -131,12 +131,14 @@ def start_running_ranking(
     return _writer(counts, checkpoint, trigger, name).outputMode("complete").foreachBatch(emit).start()
 
 
-def read_ranking(spark, out: str) -> DataFrame:
-    """The ranking written by the most recent trigger."""
-    return _newest_slot(spark, out)
+def read_ranking(spark, out: str, last_batch_id: int | None = None) -> DataFrame:
+    """The ranking written by the most recent trigger (``last_batch_id``, when known)."""
+    return _newest_slot(spark, out, last_batch_id)
 
 
-def _newest_slot(spark, out: str) -> DataFrame:
+def _newest_slot(spark, out: str, last_batch_id: int | None = None) -> DataFrame:
+    if last_batch_id is not None:
+        return spark.read.parquet(f"{out}/slot={last_batch_id % 2}").drop("batch_id")
     both = spark.read.parquet(out)
     last = both.select(F.max("batch_id")).scalar()
     return both.filter(F.col("batch_id") == last).drop("batch_id", "slot")
@@ -323,9 +325,9 @@ def start_agent_dimension(
     return _writer(slim, checkpoint, trigger, name).foreachBatch(emit).start()
 
 
-def read_agent_dimension(spark, out: str) -> DataFrame:
-    """The current version of the agent dimension."""
-    return _newest_slot(spark, out)
+def read_agent_dimension(spark, out: str, last_batch_id: int | None = None) -> DataFrame:
+    """The current version of the agent dimension (written by ``last_batch_id``, when known)."""
+    return _newest_slot(spark, out, last_batch_id)
 
 
 def start_event_time_windows(
