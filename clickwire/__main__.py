@@ -60,7 +60,8 @@ def _stream(args) -> None:
                                     trigger={"processingTime": f"{args.trigger_seconds} seconds"})
         q.awaitTermination()
         return
-    source = stream_kafka(spark, args.bootstrap_servers, args.topic, "earliest", args.max_offsets_per_trigger)
+    source = stream_kafka(spark, args.bootstrap_servers, args.topic, "earliest", args.max_offsets_per_trigger,
+                          args.min_partitions)
     trigger = {"processingTime": f"{args.trigger_seconds} seconds"}
     sink, ckpt = f"{args.out}/sink", f"{args.out}/checkpoint"
     if args.job == "running_ranking":
@@ -103,6 +104,8 @@ def main(argv=None) -> None:
     stream.add_argument("--console", action="store_true")
     stream.add_argument("--trigger-seconds", type=int, default=300)
     stream.add_argument("--max-offsets-per-trigger", type=int, default=None)
+    stream.add_argument("--min-partitions", type=int, default=None,
+                        help="split offset ranges over at least this many tasks (spreads decoding)")
     stream.add_argument("--out", required=True, help="shared folder for the sink and checkpoint")
     stream.add_argument("--tables", help="folder of Parquet tables (the publisher draws agents from requests)")
     args = parser.parse_args(argv)

@@ -46,8 +46,13 @@ def stream_kafka(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Stream a Kafka topic from its earliest offset (needs the Kafka connector)."""
+    """Stream a Kafka topic from its earliest offset (needs the Kafka connector).
+
+    ``min_partitions`` splits large offset ranges over more Spark tasks without a shuffle,
+    which spreads CPU-heavy payload decoding when the topic has few partitions.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -56,6 +61,8 @@ def stream_kafka(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", int(min_partitions))
     return reader.load()
 
 
@@ -65,16 +72,19 @@ def read_kafka(
     topic: str,
     starting_offsets: str = "earliest",
     ending_offsets: str = "latest",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """A bounded read of a Kafka topic over explicit offsets (JSON offset specs or keywords)."""
-    return (
+    reader = (
         spark.read.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("endingOffsets", ending_offsets)
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", int(min_partitions))
+    return reader.load()
 
 
 def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
