@@ -68,14 +68,13 @@ def kafka_offset_specs(topic: str, ranges: dict) -> tuple[str, str]:
     return json.dumps(start), json.dumps(end)
 
 
-def kafka_poll_text(spark: SparkSession, bootstrap_servers: str, topic: str, ranges: dict | None = None) -> DataFrame:
+def kafka_poll_text(spark: SparkSession, bootstrap_servers: str, topic: str, ranges: dict | None = None,
+                    min_partitions: int | None = None) -> DataFrame:
     """A bounded read of a Kafka topic as text: the given offset ranges, or everything."""
     from clickwire.sources.topics import read_kafka
 
-    if ranges:
-        starting, ending = kafka_offset_specs(topic, ranges)
-        return as_text(read_kafka(spark, bootstrap_servers, topic, starting, ending))
-    return as_text(read_kafka(spark, bootstrap_servers, topic))
+    starting, ending = kafka_offset_specs(topic, ranges) if ranges else ("earliest", "latest")
+    return as_text(read_kafka(spark, bootstrap_servers, topic, starting, ending, min_partitions))
 
 
 def topic_poll_text(spark: SparkSession, folder: str, ranges: dict | None = None, topic: str = JSON_MESSAGES) -> DataFrame:
