@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickwire.llm.common import WHITE_SPACE, cut_lineage, row_key, words
 
 WINDOW = 5
+DEALS = 16
 FEATURES = ("word_length", "symbols", "capitals", "marks", "repeats", "repeated_lines")
 # Spread that a feature has at least. Most texts have no repeated line and hardly a symbol, so
 # their covariance is singular without it; it also says how small a difference never matters.
@@ -83,9 +84,15 @@ def _with_factor(moments: DataFrame) -> DataFrame:
     return cut_lineage(out.select("peers", *[f"m_{i}" for i, _ in enumerate(FEATURES)], *factor))
 
 
+def _beside_peers(rows: DataFrame, by_group: DataFrame) -> DataFrame:
+    """``rows`` with their group's columns. A group's rows are dealt out to several tasks, as one
+    source may hold a large part of the corpus."""
+    return rows.join(by_group.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1)))), ["peers", "deal"])
+
+
 def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """``rows`` with ``distance``, the squared Mahalanobis distance from their group's centre."""
-    out = rows.join(estimates, "peers")
+    out = _beside_peers(rows, estimates)
     for i, name in enumerate(FEATURES):
         rest = sum((F.col(f"l_{i}_{k}") * F.col(f"z_{k}") for k in range(i)), F.lit(0.0))
         out = out.withColumn(f"z_{i}", (F.col(name) - F.col(f"m_{i}") - rest) / F.col(f"l_{i}_{i}"))
@@ -119,7 +126,7 @@ def robust_estimates(rows: DataFrame, share: float, steps: int) -> DataFrame:
     for _ in range(steps):
         measured = _distances(rows, estimates)
         cut = measured.groupBy("peers").agg(F.percentile_approx("distance", share, 1000).alias("cut"))
-        estimates = _with_factor(_moments(measured.join(cut, "peers").where("distance <= cut")))
+        estimates = _with_factor(_moments(_beside_peers(measured, cut).where("distance <= cut")))
     return estimates
 
 
@@ -144,7 +151,8 @@ def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang", s
         F.when(F.count("*") >= least_peers, F.xxhash64(F.lit(1), "_language", F.lit(2), "_source"))
         .otherwise(F.xxhash64(F.lit(0), "_language")).alias("peers")).toDF("_l", "_s", "peers")
     grouped = rows.join(sizes, rows["_language"].eqNullSafe(sizes["_l"]) & rows["_source"].eqNullSafe(sizes["_s"]), "left")
-    peers = cut_lineage(grouped.where("not base_failed").select("row_key", "peers", *FEATURES))
+    peers = cut_lineage(grouped.where("not base_failed").select(
+        "row_key", "peers", F.pmod("row_key", F.lit(DEALS)).cast("int").alias("deal"), *FEATURES))
     judged = _distances(peers, robust_estimates(peers, share, steps)).groupBy("row_key").agg(F.first("distance").alias("distance"))
     return (counted.withColumn("base_failed", failed).join(judged, "row_key", "left")
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff))
