@@ -7,8 +7,19 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
-# Words remembered by one worker, about 200 MB; then it starts anew.
-MEMORY = 1_000_000
+# Words remembered by one worker, about 150 MB; then it starts anew.
+MEMORY = 750_000
+MARKS = b".,;:!?"
+_latest: dict[tuple, "WordEncoder"] = {}
+
+
+def remembered(build: Callable[..., "WordEncoder"], *args) -> "WordEncoder":
+    """The encoder that this worker's last task used, with the words it knows, or else a new one."""
+    key = (build.__module__, build.__qualname__, *args)
+    if key not in _latest:
+        _latest.clear()
+        _latest[key] = build(*args)
+    return _latest[key]
 
 
 class WordEncoder:
@@ -40,10 +51,29 @@ def tokenizer_path(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _core(word: bytes) -> tuple[bytes, bytes]:
+    """A word in lower case and the marks after it, which are tokens of their own after a letter or digit."""
+    core = word.rstrip(MARKS)
+    if not core or b"<|" in word or not core[-4:].decode(errors="ignore")[-1:].isalnum():
+        return word, b""
+    return core.lower(), word[len(core):]
+
+
 def word_piece_encoder(definition: str) -> WordEncoder:
-    """An encoder for a tokenizers-library definition (its JSON text) that drops white space."""
+    """An encoder for a tokenizers-library definition (its JSON text) that drops white space and case."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    return WordEncoder(lambda new: [e.ids for e in tokenizer.encode_batch_fast(
-        [w.decode() for w in new], add_special_tokens=False)])
+    known: dict[bytes, list[int]] = {}
+
+    def encode(words: list[bytes]) -> Iterable[list[int]]:
+        parts = [_core(w) for w in words]
+        new = list({p for pair in parts for p in pair if p not in known})
+        if len(known) + len(new) > MEMORY:
+            known.clear()
+            new = list({p for pair in parts for p in pair})
+        found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        known.update(zip(new, (e.ids for e in found)))
+        return (known[core] + known[marks] for core, marks in parts)
+
+    return WordEncoder(encode)

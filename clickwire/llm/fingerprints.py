@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from clickwire.config import ship_package
 from clickwire.llm.common import utf8
-from clickwire.llm.encoding import WordEncoder
+from clickwire.llm.encoding import WordEncoder, remembered
 
 ENDS = b".,;:!?\"'()[]{}|"
 # A subset holds every fourth, 16th, 64th or 256th term of the lexicon, so that texts of any
 # length have subsets with just a few of their terms. There are as many subsets of each kind.
 SHARES = (1 / 4, 1 / 16, 1 / 64, 1 / 256)
 SUBSETS = 16
-NOTHING = "0000"
 
 
 def _terms() -> WordEncoder:
@@ -38,7 +37,7 @@ def lexicon(docs: DataFrame, text: str = "text", least: float = 0.005, most: flo
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, held, size = _terms(), [], 0
+        encode, held, size = remembered(_terms), [], 0
 
         def summed() -> pa.RecordBatch:
             found, times = np.unique(np.concatenate(held), return_counts=True)
@@ -61,39 +60,41 @@ def lexicon(docs: DataFrame, text: str = "text", least: float = 0.005, most: flo
 
 
 class Fingerprinter:
-    """Fingerprints of texts over one lexicon: four hexadecimal digits for each subset."""
+    """Fingerprints of texts over one lexicon: a 16-bit hash for each subset, 0 where it has no term."""
 
     def __init__(self, terms: np.ndarray):
-        self._encode, self._lexicon = _terms(), terms
+        self._encode, self._lexicon = remembered(_terms), terms
         draws = np.random.default_rng(11).random((len(terms), len(SHARES) * SUBSETS))
-        self._member = draws < np.repeat(SHARES, SUBSETS)
+        self._member = (draws < np.repeat(SHARES, SUBSETS)).astype(np.uint64)
 
-    def __call__(self, text: bytes) -> str:
-        import xxhash
-
-        digest = lambda terms: f"{xxhash.xxh64_intdigest(terms.tobytes()) % 65535 + 1:04x}"
+    def __call__(self, text: bytes) -> np.ndarray:
         terms = np.unique(np.frombuffer(self._encode(text), "<u8"))  # distinct and sorted
         at = np.searchsorted(self._lexicon, terms)
         at = at[self._lexicon[np.minimum(at, len(self._lexicon) - 1)] == terms] if len(self._lexicon) else at[:0]
-        if not len(at):  # nothing in the band: only texts with the very same terms agree
-            return (digest(terms) if len(terms) else NOTHING) + NOTHING * (self._member.shape[1] - 1)
-        known, member = self._lexicon[at], self._member[at]
-        some = member.any(axis=0)
-        return "".join(digest(known[member[:, k]]) if some[k] else NOTHING for k in range(member.shape[1]))
+        if len(at):
+            # hashes of terms are random numbers, so their sum is a hash of the set
+            return _short(self._lexicon[at] @ self._member[at])
+        found = np.zeros(self._member.shape[1], np.uint16)
+        found[0] = _short(terms.sum(dtype=np.uint64))  # no term in the band: only texts with the very same terms agree
+        return found
+
+
+def _short(sums: np.ndarray) -> np.ndarray:
+    mixed = (sums ^ (sums >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+    return np.where(sums == 0, 0, mixed % np.uint64(65535) + np.uint64(1)).astype(np.uint16)
 
 
-def likeness(one: str, other: str) -> float:
+def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """How alike two fingerprints are, from 0 to 1: the share of equal subsets where it is largest.
 
     The share is taken over subsets of one size that hold terms of either text, and over four at
     least, so that a single chance match does not count for much.
     """
-    if one == other:
+    filled, equal = (one | other) != 0, one == other
+    if equal.all():
         return 1.0
-    split = lambda s: np.array([s[i:i + 4] for i in range(0, len(s), 4)]).reshape(len(SHARES), SUBSETS)
-    a, b = split(one), split(other)
-    filled = (a != NOTHING) | (b != NOTHING)
-    return float(np.max(((a == b) & filled).sum(axis=1) / np.maximum(filled.sum(axis=1), 4)))
+    by_size = lambda flags: flags.reshape(len(SHARES), SUBSETS).sum(axis=1)
+    return float(np.max(by_size(equal & filled) / np.maximum(by_size(filled), 4)))
 
 
 def with_next(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -168,5 +169,6 @@ def _compared(doc: tuple, following: tuple, fingerprint: Fingerprinter) -> dict:
     cut = len(text) // 4
     edited = (text[:len(text) - cut] + following[2][:cut]).encode()
     changed = fingerprint(edited)
-    return {"doc_id": key, "n_chars": len(text), "edited_sha256": hashlib.sha256(edited).hexdigest(), "fingerprint": own,
-            "edited_fingerprint": changed, "near_edited": likeness(own, changed), "near_next": likeness(own, following[3])}
+    return {"doc_id": key, "n_chars": len(text), "edited_sha256": hashlib.sha256(edited).hexdigest(),
+            "fingerprint": own.astype(">u2").tobytes().hex(), "edited_fingerprint": changed.astype(">u2").tobytes().hex(),
+            "near_edited": likeness(own, changed), "near_next": likeness(own, following[3])}

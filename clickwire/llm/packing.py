@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickwire.config import run_dir, ship_package
 from clickwire.llm.common import cut_lineage, utf8
-from clickwire.llm.encoding import word_piece_encoder
+from clickwire.llm.encoding import remembered, word_piece_encoder
 
 SEPARATOR = 0
 # Pieces packed together. More pieces leave no room for better fits, only for slower ones.
@@ -29,7 +29,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, doc_id: str =
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, size = word_piece_encoder(definition), 4 * capacity
+        encode, size = remembered(word_piece_encoder, definition), 4 * capacity
         end = np.array([SEPARATOR], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
@@ -185,7 +185,7 @@ def pack_lengths(pieces: DataFrame, capacity: int, population: int = 4, generati
     def unfold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                bins, lengths = np.array(row.best), np.array(row.lengths)
+                bins, lengths = np.array(row.best, np.int64), np.array(row.lengths, np.int64)
                 order = np.argsort(bins, kind="stable")
                 ends = np.cumsum(lengths[order])
                 starts = ends - lengths[order]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickwire.config import ship_package
 from clickwire.llm.common import utf8
-from clickwire.llm.encoding import WordEncoder
+from clickwire.llm.encoding import WordEncoder, remembered
 
 MARKER = "▁"  # stands for a space
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED = 1, 2, 3, 4
@@ -27,6 +28,7 @@ def _parsed(model: bytes):
     return found
 
 
+@lru_cache(maxsize=2)
 def rebuild_tokenizer(model: bytes, prefix: bool = True):
     """A tokenizer for a serialised SentencePiece model: normaliser, space marker, pieces with
     their scores, byte fallback and decoder. Without ``prefix`` no space is put before a text."""
@@ -96,7 +98,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
 
     @F.arrow_udf("struct<n_ids: int, ids: binary, round_trip: boolean>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, tokenizer = piece_encoder(model), rebuild_tokenizer(model)
+        encode, tokenizer = remembered(piece_encoder, model), rebuild_tokenizer(model)
         for texts in batches:
             known = list(utf8(texts))
             ids = [encode(t) for t in known]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickwire.config import ship_package
 from clickwire.llm.common import cut_lineage, utf8
-from clickwire.llm.encoding import word_piece_encoder
+from clickwire.llm.encoding import remembered, word_piece_encoder
 
 BLOCK = 1024
 
@@ -20,7 +20,7 @@ def token_count(text: Column, definition: str) -> Column:
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = word_piece_encoder(definition)
+        encode = remembered(word_piece_encoder, definition)
         for texts in batches:
             yield pa.array([len(encode(t)) // 4 for t in utf8(texts)], pa.int64())
 

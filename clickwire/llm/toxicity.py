@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickwire.config import ship_package
 from clickwire.llm.common import utf8
-from clickwire.llm.encoding import WordEncoder
+from clickwire.llm.encoding import WordEncoder, remembered
 
 SLOTS = 1 << 20
 ENDS = b".,;:!?\"'()[]{}"
@@ -77,7 +77,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropna().join(F.broadcast(picked), "id")
 
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, model = term_encoder(), Ftrl()
+        encode, model = remembered(term_encoder), Ftrl()
         seen = [(np.append(np.unique(features(np.frombuffer(encode(t.encode()), "<u4"))), SLOTS).astype(np.int32), y)
                 for frame in frames for t, y in zip(frame["text"], frame["label"])]
         order = np.random.default_rng(7)
@@ -98,7 +98,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, weights = term_encoder(), np.zeros(SLOTS)
+        encode, weights = remembered(term_encoder), np.zeros(SLOTS)
         weights[model.slots] = model.weights
         for texts in batches:
             totals = []
