@@ -52,7 +52,7 @@ def format_preferences(pairs: DataFrame, chosen: str = "chosen", rejected: str =
                         lambda t: t["a"].eqNullSafe(t["b"]))
     shorter = F.least(F.size(one), F.size(other))
     differs = F.array_position(equal, False)
-    kept = [F.col(f"`{c}`") for c in pairs.columns if c not in (chosen, rejected)]
+    kept = [F.col(f"`{c}`") for c in pairs.columns if c not in (chosen, rejected, "prompt", "chosen", "rejected")]
     return (
         pairs.select(*kept, F.col(chosen).alias("_one"), F.col(rejected).alias("_other"))
         .withColumn("_shared", F.when(differs == 0, shorter).otherwise(F.least(shorter, differs.cast("int") - 1)))

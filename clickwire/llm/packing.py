@@ -100,18 +100,21 @@ def crossover(lengths: np.ndarray, one: np.ndarray, other: np.ndarray, capacity:
               rng: np.random.Generator) -> np.ndarray:
     """``one`` with whole well-filled bins of ``other`` injected.
 
-    Bins of ``one`` that hold a piece twice then are dissolved, and so are its emptiest ones;
-    their other pieces are put back by best fit, longest first.
+    Bins of ``one`` that hold a piece twice then are dissolved, and with them the emptiest one
+    and some others that have room left. Their other pieces are put back by best fit, longer ones
+    mostly first: some disorder finds combinations that the strict order never tries.
     """
     fill = np.bincount(other, lengths)
     donors = (fill >= 0.999 * capacity) & (rng.random(len(fill)) < 0.5)
     injected = donors[other]
     fill = np.bincount(one, lengths)
-    dissolved = fill <= np.quantile(fill, 0.02)
+    dissolved = (fill < capacity) & (rng.random(len(fill)) < rng.choice([0.1, 0.3]))
+    dissolved[np.argmin(fill)] = True
     dissolved[one[injected]] = True
     child = np.where(injected, other + len(fill), one)
     loose = np.flatnonzero(dissolved[one] & ~injected)
-    return best_fit(lengths, child, loose[np.argsort(-lengths[loose], kind="stable")], capacity)
+    disorder = 1 + rng.choice([0.5, 3]) * rng.random(len(loose))
+    return best_fit(lengths, child, loose[np.argsort(-lengths[loose] * disorder, kind="stable")], capacity)
 
 
 def evolve(lengths: np.ndarray, population: list[np.ndarray], capacity: int, generations: int,

@@ -130,10 +130,11 @@ def robust_estimates(rows: DataFrame, share: float, steps: int) -> DataFrame:
     return estimates
 
 
-def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source",
-                  share: float = 0.75, steps: int = 3, cutoff: float = 20.0, least_peers: int = 200) -> DataFrame:
-    """Every document's statistics and whether it is kept: the columns of ``docs`` but ``text``,
-    the counts of ``text_statistics``, ``base_failed``, ``distance``, ``kept`` and ``row_key``.
+def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", language: str = "lang",
+                  source: str = "source", share: float = 0.75, steps: int = 3, cutoff: float = 20.0,
+                  least_peers: int = 200) -> DataFrame:
+    """One row per document: ``doc_id, row_key``, the counts of ``text_statistics``, ``base_failed``,
+    ``distance`` and ``kept``. ``row_key`` tells which row of ``docs`` is meant.
 
     ``base_failed`` marks texts under ten words and those with over a fifth of their words in
     repeated windows of five. The others are kept unless the squared Mahalanobis distance of
@@ -143,8 +144,9 @@ def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang", s
     Missing languages and sources are groups of their own. Missing and empty texts have no words
     and fail. Repeated rows are judged alike and all returned. No rows give no rows.
     """
-    plain = docs.withColumns({"_language": F.col(language), "_source": F.col(source), "row_key": row_key(docs)})
-    counted = cut_lineage(text_statistics(plain, text))
+    plain = docs.select(F.col(doc_id).alias("doc_id"), row_key(docs).alias("row_key"), F.col(text).alias("text"),
+                        F.col(language).alias("_language"), F.col(source).alias("_source"))
+    counted = cut_lineage(text_statistics(plain))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = counted.withColumn("base_failed", failed).select("*", *_features())
     sizes = rows.where("not base_failed").groupBy("_language", "_source").agg(

@@ -110,7 +110,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
                 [pa.array([len(i) // 4 for i in ids], pa.int32()), pa.array(ids, pa.binary()), pa.array(same)],
                 ["n_ids", "ids", "round_trip"])
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "n_ids", "ids", "round_trip")]
     return docs.select(*kept, encoded(F.col(text)).alias("_encoded")).select(*kept, "_encoded.*")
 
 

@@ -36,7 +36,7 @@ def features(terms: np.ndarray) -> np.ndarray:
 class Ftrl:
     """Logistic regression learnt online, with a rate for every slot and weights that L1 keeps at zero."""
 
-    def __init__(self, alpha: float = 2.0, beta: float = 1.0, l1: float = 30.0, l2: float = 0.0, rare: float = 8.0):
+    def __init__(self, alpha: float = 2.0, beta: float = 1.0, l1: float = 20.0, l2: float = 0.0, rare: float = 4.0):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.rare = rare  # how much a toxic document counts; they are about a tenth of all
         self.z, self.n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)  # the last slot is the intercept
