@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from clickwire.plans import exports, generators, requests, streams, topics
+from clickwire.plans import clients, exports, generators, requests, streams, topics
 
 QUERIES = {
+    "client_sessions": clients.client_sessions,
+    "mixed_format_request_table": clients.mixed_format_request_table,
+    "watermark_loss_profile": clients.watermark_loss_profile,
+    "related_search_terms": clients.related_search_terms,
     "agent_counts": requests.agent_counts,
     "top_agents": requests.top_agents,
     "interval_agent_counts": requests.interval_agent_counts,

@@ -94,7 +94,7 @@ def _read_string(data, pos, end, status, mask=None):
     neg = todo & (length < 0)
     status[neg] = NEGATIVE_LENGTH
     todo &= ~neg
-    over = todo & (pos + length > end)
+    over = todo & (length > end - pos)
     status[over] = CUT_SHORT
     todo &= ~over
     start = pos.copy()

@@ -71,21 +71,3 @@ def message_position() -> Column:
         F.lit(" partition "), F.coalesce(F.col("partition").cast("string"), F.lit("?")),
         F.lit(" offset "), F.coalesce(F.col("offset").cast("string"), F.lit("?")),
     )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small batch input over all cores before CPU-heavy per-row work.
-
-    Only when the input has fewer partitions than the cluster's default parallelism
-    (a large input already has enough); streaming inputs are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # a session without an RDD view (Spark Connect): leave the input as it is
-        return df
-    if partitions < parallelism:
-        return df.repartition(parallelism)
-    return df

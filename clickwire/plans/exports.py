@@ -79,7 +79,7 @@ def search_origin_url(spark: SparkSession, folder: str, host: str = DEFAULT_HOST
     """Each distinct search word of the export with the origin URL built from it."""
     good = good_export_records(spark, folder)
     raw = F.regexp_extract(F.col("origin"), r"(?s)\?q=(.*)\z", 1)
-    words = good.select(percent_decode(raw).alias("q")).filter(F.col("q").isNotNull()).distinct()
+    words = good.where(F.contains("origin", F.lit("?q="))).select(percent_decode(raw).alias("q")).filter(F.col("q").isNotNull()).distinct()
     return words.select("q", search_url(host, F.col("q")).alias("url"))
 
 

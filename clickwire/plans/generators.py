@@ -8,6 +8,7 @@ numbered 0..A-1 and each row picks one by a uniform draw, joined on that number.
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -190,7 +191,8 @@ def start_request_publisher(spark: SparkSession, folder: str, topic_out: str, ch
     """
     from clickwire.streaming.jobs import start_throughput_meter
 
-    seed = int(time.time()) if seed is None else int(seed)
+    # the same checkpoint gives the same requests again, so a batch retried after a restart repeats its messages
+    seed = int.from_bytes(hashlib.sha256(checkpoint.encode()).digest()[:7]) if seed is None else int(seed)
     catalog = AgentCatalog(spark, folder)
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch)).load()
     if n is not None:
@@ -218,12 +220,12 @@ def start_request_publisher(spark: SparkSession, folder: str, topic_out: str, ch
 
 
 def request_publisher(spark: SparkSession, folder: str, n: int | None = None, host: str = DEFAULT_HOST,
-                      rows_per_batch: int = 1000, out: str | None = None, seed: int | None = None,
-                      timeout_seconds: float = 3600.0) -> DataFrame:
+                      rows_per_batch: int = 100_000, out: str | None = None, seed: int | None = None,
+                      timeout_seconds: float | None = None) -> DataFrame:
     """Publish ``n`` plain requests (default: the request table's row count) and return the messages.
 
     The live publisher runs until the batch holding the n-th request has been published;
-    if that takes longer than ``timeout_seconds`` it is stopped and an error is raised.
+    with ``timeout_seconds`` it is stopped after that long and an error is raised.
     """
     n = _count(spark, folder) if n is None else int(n)
     base = out or run_dir(spark, "request_publisher")
@@ -231,12 +233,12 @@ def request_publisher(spark: SparkSession, folder: str, n: int | None = None, ho
                                     rows_per_batch=rows_per_batch, seed=seed, host=host)
     try:
         batches = -(-n // int(rows_per_batch))
-        deadline = time.monotonic() + float(timeout_seconds)
+        deadline = None if timeout_seconds is None else time.monotonic() + float(timeout_seconds)
         while query.isActive:
             progress = query.lastProgress
             if progress is not None and progress["batchId"] >= batches - 1:
                 break
-            if time.monotonic() > deadline:
+            if deadline is not None and time.monotonic() > deadline:
                 raise TimeoutError(f"published fewer than {n} requests in {timeout_seconds} s")
             time.sleep(0.2)
         if query.exception() is not None:

@@ -251,23 +251,26 @@ def request_dedup(spark: SparkSession, folder: str) -> DataFrame:
 REQUEST_DEDUP_SQL = "SELECT DISTINCT * FROM requests"
 
 
-def _row_key(df: DataFrame) -> DataFrame:
-    """A per-row key for draws: repeated rows are separate rows and get separate draws."""
-    return df.withColumn("_row", F.monotonically_increasing_id())
+def _numbered_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """``uuid, user_agent`` of every row, with its number among equal rows.
+
+    Repeated rows are separate rows and get separate draws, which must not depend on where in
+    the files they lie. So equal rows are counted and dealt out again by number.
+    """
+    counted = read_requests(spark, folder).groupBy("uuid", "user_agent").agg(F.count("*").alias("n"))
+    return counted.select("uuid", "user_agent", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
 
 
 def browser_price_draw(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """A new price per request from its raw agent's browser band, as the salted generator draws."""
-    r = _row_key(read_requests(spark, folder).select("uuid", "user_agent"))
-    price = price_for_browser(F.col("user_agent"), seed, F.col("uuid"), F.col("_row"))
-    return r.select("uuid", "user_agent", price.alias("price"))
+    price = price_for_browser(F.col("user_agent"), seed, F.col("uuid"), F.col("copy"))
+    return _numbered_copies(spark, folder).select("uuid", "user_agent", price.alias("price"))
 
 
 def browser_latitude_draw(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """A new latitude per request, uniform on its raw agent's browser band."""
-    r = _row_key(read_requests(spark, folder).select("uuid", "user_agent"))
-    lat = latitude_for_browser(F.col("user_agent"), seed, F.col("uuid"), F.col("_row"))
-    return r.select("uuid", "user_agent", lat.alias("latitude"))
+    lat = latitude_for_browser(F.col("user_agent"), seed, F.col("uuid"), F.col("copy"))
+    return _numbered_copies(spark, folder).select("uuid", "user_agent", lat.alias("latitude"))
 
 
 def geo_grid_counts(spark: SparkSession, folder: str, cell_degrees: float = 10.0) -> DataFrame:

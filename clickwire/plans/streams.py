@@ -5,6 +5,9 @@ the topic table from the earliest message with an ``availableNow`` trigger (ever
 message present, then stop), and returns what the sink holds. ``out`` is the folder for
 the sink and the checkpoint (a new one under ``spark.checkpoint.dir`` by default); run
 again with the same ``out`` to resume from the checkpoint instead of starting over.
+
+The given tables may hold undecodable payloads, so these replays leave them out by default;
+the streams themselves (``jobs.decode``) stop at the first one unless told to skip.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from clickwire.config import run_dir
 from clickwire.plans.sql_snippets import JSON_FIELDS_SQL, JSON_VALID_SQL
 from clickwire.schema import REQUEST_FIELDS
 from clickwire.sources.tables import AVRO_MESSAGES, JSON_MESSAGES
-from clickwire.sources.topics import stream_topic
+from clickwire.sources.topics import stream_kafka, stream_topic
 from clickwire.streaming import jobs
 
 REPLAY = {"availableNow": True}
@@ -65,25 +68,25 @@ def _ranking(spark, folder, payload_format, by_browser, bad_payloads, out, conso
     return jobs.read_ranking(spark, sink, last_batch(query))
 
 
-def running_agent_ranking(spark: SparkSession, folder: str, bad_payloads: str = "fail", out: str | None = None,
-                          console: bool = True) -> DataFrame:
+def running_agent_ranking(spark: SparkSession, folder: str, bad_payloads: str = "skip", out: str | None = None,
+                          console: bool = False) -> DataFrame:
     """Running count per raw agent over the Avro topic, the whole ranking after every trigger.
 
-    With ``console`` (the default) every trigger's ranking is also printed, all rows, untruncated.
+    With ``console`` the first 20 rows are also printed after every trigger, untruncated.
     """
     return _ranking(spark, folder, jobs.AVRO, False, bad_payloads, out, console, "running_agent_ranking")
 
 
-def json_topic_running_ranking(spark: SparkSession, folder: str, bad_payloads: str = "fail", out: str | None = None,
-                               console: bool = True) -> DataFrame:
+def json_topic_running_ranking(spark: SparkSession, folder: str, bad_payloads: str = "skip", out: str | None = None,
+                               console: bool = False) -> DataFrame:
     """Running count per raw agent over the JSON topic, the whole ranking after every trigger.
 
-    With ``console`` (the default) every trigger's ranking is also printed, all rows, untruncated.
+    With ``console`` the first 20 rows are also printed after every trigger, untruncated.
     """
     return _ranking(spark, folder, jobs.JSON, False, bad_payloads, out, console, "json_topic_running_ranking")
 
 
-def browser_family_running_ranking(spark: SparkSession, folder: str, bad_payloads: str = "fail",
+def browser_family_running_ranking(spark: SparkSession, folder: str, bad_payloads: str = "skip",
                                    out: str | None = None, console: bool = False) -> DataFrame:
     """Running count per browser family label over the Avro topic, ranked after every trigger."""
     return _ranking(spark, folder, jobs.AVRO, True, bad_payloads, out, console, "browser_family_running_ranking")
@@ -96,29 +99,41 @@ def _arrival(spark, folder, payload_format, by_browser, bad_payloads, out, job,
     return jobs.read_arrival_batch_counts(spark, sink, "browser" if by_browser else "user_agent")
 
 
-def arrival_batch_agent_counts(spark: SparkSession, folder: str, bad_payloads: str = "fail",
+def arrival_batch_agent_counts(spark: SparkSession, folder: str, bad_payloads: str = "skip",
                                out: str | None = None) -> DataFrame:
     """Requests per raw agent within each 300-second arrival batch of the Avro topic."""
     return _arrival(spark, folder, jobs.AVRO, False, bad_payloads, out, "arrival_batch_agent_counts")
 
 
-def json_topic_batch_counts(spark: SparkSession, folder: str, bad_payloads: str = "fail",
+def json_topic_batch_counts(spark: SparkSession, folder: str, bad_payloads: str = "skip",
                             out: str | None = None) -> DataFrame:
     """Requests per raw agent within each 300-second arrival batch of the JSON topic."""
     return _arrival(spark, folder, jobs.JSON, False, bad_payloads, out, "json_topic_batch_counts")
 
 
-def arrival_batch_family_counts(spark: SparkSession, folder: str, bad_payloads: str = "fail",
+def arrival_batch_family_counts(spark: SparkSession, folder: str, bad_payloads: str = "skip",
                                 out: str | None = None) -> DataFrame:
     """Requests per browser family label within each 300-second arrival batch of the JSON topic."""
     return _arrival(spark, folder, jobs.JSON, True, bad_payloads, out, "arrival_batch_family_counts")
 
 
-def topic_stream_read(spark: SparkSession, folder: str, topic: str = jobs.JSON, max_files_per_trigger: int | None = None,
-                      out: str | None = None) -> DataFrame:
-    """Every message of a topic exactly once, all seven columns unchanged."""
+def topic_stream_read(spark: SparkSession, folder: str, topic: str = JSON_MESSAGES, max_files_per_trigger: int | None = None,
+                      out: str | None = None, bootstrap_servers: str | None = None, max_messages_per_trigger: int | None = None,
+                      options: dict | None = None) -> DataFrame:
+    """Every message of a topic exactly once, all seven columns unchanged.
+
+    ``topic`` is 'json_messages' or 'avro_messages'. With ``bootstrap_servers`` it is any topic
+    of that Kafka cluster instead, ``max_messages_per_trigger`` caps a trigger, and ``options``
+    are handed to the consumer.
+    """
     sink, ckpt = _paths(spark, "topic_stream_read", out)
-    run_to_end(jobs.start_topic_copy(_source(spark, folder, topic, max_files_per_trigger), sink, ckpt, trigger=REPLAY))
+    if bootstrap_servers:
+        source = stream_kafka(spark, bootstrap_servers, topic, max_offsets_per_trigger=max_messages_per_trigger, options=options)
+    elif topic in _TABLES.values():
+        source = stream_topic(spark, folder, topic, max_files_per_trigger)
+    else:
+        raise ValueError(f"topic must be one of {sorted(_TABLES.values())}, not {topic!r}")
+    run_to_end(jobs.start_topic_copy(source, sink, ckpt, trigger=REPLAY))
     return spark.read.parquet(sink)
 
 
@@ -148,7 +163,8 @@ def topic_to_request_table(spark: SparkSession, folder: str, out: str | None = N
             _source(spark, folder, jobs.JSON), table, f"{base}/quarantine", f"{base}/checkpoint", trigger=REPLAY
         )
     )
-    return spark.read.parquet(table).select(*REQUEST_FIELDS)
+    jobs.compact_request_table(spark, table)
+    return jobs.read_request_table(spark, table)
 
 
 def agent_dimension_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -165,7 +181,7 @@ def event_time_window_counts(spark: SparkSession, folder: str, out: str | None =
     sink, ckpt = _paths(spark, "event_time_window_counts", out)
     decoded = jobs.decode(_source(spark, folder, jobs.JSON), jobs.JSON, "skip")
     run_to_end(jobs.start_event_time_windows(decoded, sink, ckpt, width=width, watermark=watermark, trigger=REPLAY))
-    return spark.read.parquet(sink)
+    return jobs.read_event_time_windows(spark, sink)
 
 
 def event_time_family_window_counts(spark: SparkSession, folder: str, out: str | None = None,
@@ -175,7 +191,7 @@ def event_time_family_window_counts(spark: SparkSession, folder: str, out: str |
     decoded = jobs.decode(_source(spark, folder, jobs.JSON), jobs.JSON, "skip")
     run_to_end(jobs.start_event_time_windows(decoded, sink, ckpt, width=width, watermark=watermark, trigger=REPLAY,
                                              by_browser=True))
-    return spark.read.parquet(sink)
+    return jobs.read_event_time_windows(spark, sink, "browser")
 
 
 def live_throughput_stream(spark: SparkSession, folder: str, out: str | None = None,

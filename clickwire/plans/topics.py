@@ -31,7 +31,7 @@ def _floor_micros(ts, width_seconds: int):
     return us - F.pmod(us, F.lit(int(width_seconds) * _MICROS))
 
 
-def json_decode(spark: SparkSession, folder: str, bad_payloads: str = "fail") -> DataFrame:
+def json_decode(spark: SparkSession, folder: str, bad_payloads: str = "skip") -> DataFrame:
     """The JSON topic strictly decoded into flat request rows, keyed by partition and offset."""
     messages = read_topic(spark, folder, JSON_MESSAGES).select("topic", "partition", "offset", "value")
     return decode_json(messages, bad_payloads).select("partition", "offset", *REQUEST_FIELDS)
@@ -40,7 +40,7 @@ def json_decode(spark: SparkSession, folder: str, bad_payloads: str = "fail") ->
 JSON_DECODE_SKIP_SQL = f"SELECT partition, \"offset\", {JSON_FIELDS_SQL} FROM json_messages WHERE {JSON_VALID_SQL}"
 
 
-def avro_decode(spark: SparkSession, folder: str, bad_payloads: str = "fail") -> DataFrame:
+def avro_decode(spark: SparkSession, folder: str, bad_payloads: str = "skip") -> DataFrame:
     """The Avro topic strictly decoded into flat request rows, keyed by partition and offset."""
     messages = read_topic(spark, folder, AVRO_MESSAGES).select("topic", "partition", "offset", "value")
     return decode_avro(messages, bad_payloads).select("partition", "offset", *REQUEST_FIELDS)
@@ -195,7 +195,9 @@ def message_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     m = _valid_json(spark, folder)
     us = F.unix_micros(F.col(MESSAGE_TIME))
     arrival_s = (us - F.pmod(us, F.lit(_MICROS))) / F.lit(_MICROS)
-    lateness = arrival_s.cast("bigint") - F.col("timestamp")
+    # a request time near either end of 64 bits gives the longest lateness that fits
+    beyond = F.when(F.col("timestamp") < 0, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63)))
+    lateness = F.coalesce(F.try_subtract(arrival_s.cast("bigint"), F.col("timestamp")), beyond)
     staged = m.select(lateness.alias("lateness"))
     return staged.groupBy(_lateness_bin(F.col("lateness")).alias("lateness_bin")).agg(
         F.count(F.lit(1)).alias("messages"),

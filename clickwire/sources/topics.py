@@ -8,10 +8,10 @@ every job downstream is written once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwire.schema import TOPIC_COLUMNS, TOPIC_SCHEMA
+from clickwire.schema import TOPIC_SCHEMA
 from clickwire.sources.tables import table_path
 
 
@@ -47,11 +47,13 @@ def stream_kafka(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    options: dict | None = None,
 ) -> DataFrame:
     """Stream a Kafka topic from its earliest offset (needs the Kafka connector).
 
     ``min_partitions`` splits large offset ranges over more Spark tasks without a shuffle,
-    which spreads CPU-heavy payload decoding when the topic has few partitions.
+    which spreads CPU-heavy payload decoding when the topic has few partitions. ``options``
+    are handed to the source, for example ``kafka.security.protocol`` or ``kafka.group.id``.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -63,7 +65,7 @@ def stream_kafka(
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     if min_partitions:
         reader = reader.option("minPartitions", int(min_partitions))
-    return reader.load()
+    return reader.options(**(options or {})).load()
 
 
 def read_kafka(
@@ -73,6 +75,7 @@ def read_kafka(
     starting_offsets: str = "earliest",
     ending_offsets: str = "latest",
     min_partitions: int | None = None,
+    options: dict | None = None,
 ) -> DataFrame:
     """A bounded read of a Kafka topic over explicit offsets (JSON offset specs or keywords)."""
     reader = (
@@ -84,43 +87,32 @@ def read_kafka(
     )
     if min_partitions:
         reader = reader.option("minPartitions", int(min_partitions))
-    return reader.load()
+    return reader.options(**(options or {})).load()
 
 
-def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, options: dict | None = None) -> None:
     """Publish a bounded DataFrame of ``key``/``value`` messages to Kafka."""
     (
         messages.select("key", "value")
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
+        .options(**(options or {}))
         .save()
     )
 
 
-def as_topic_messages(messages: DataFrame, topic: str, partitions: int | None = None) -> DataFrame:
-    """Give ``key``/``value`` rows the seven topic columns, as a broker would on append.
+def as_topic_messages(messages: DataFrame, topic: str) -> DataFrame:
+    """Give ``key``/``value`` rows the seven topic columns.
 
-    The partition follows the key (Spark's ``pmod(hash(key))``, the same role as the
-    producer's key partitioner); offsets are left NULL because only a broker assigns them.
+    Partition and offset are left NULL because only a broker assigns them.
     """
-    part: Column
-    if partitions:
-        part = F.pmod(F.hash("key"), F.lit(int(partitions))).cast("int")
-    else:
-        part = F.lit(None).cast("int")
     return messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        part.alias("partition"),
+        F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-
-
-def write_topic_folder(messages: DataFrame, folder: str, mode: str = "append") -> None:
-    """Append messages to an offline topic folder (the file-sink stand-in for a broker)."""
-    cols = [c for c in TOPIC_COLUMNS if c in messages.columns]
-    messages.select(*cols).write.mode(mode).parquet(folder)

@@ -10,6 +10,7 @@ continue after the last committed batch. Sinks only ever replace folders they cr
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwire.config import checkpoint_root
 from clickwire.functions.browser import browser_family
-from clickwire.functions.times import utc_day, utc_timestamp
+from clickwire.functions.times import utc_timestamp
 from clickwire.operators.avro_codec import parse_avro_requests
 from clickwire.operators.json_codec import parse_json_requests
 from clickwire.operators.numbering import dense_index
@@ -74,22 +75,12 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | No
     return w.trigger(**trigger) if trigger else w
 
 
-# Up to this many groups a ranking is numbered by one window task; beyond, by a
-# distributed range sort with per-partition offsets.
-SINGLE_TASK_RANKING_LIMIT = 1_000_000
-
-
-def rank_all(counts: DataFrame, key: str, single_task_limit: int = SINGLE_TASK_RANKING_LIMIT) -> DataFrame:
+def rank_all(counts: DataFrame, key: str) -> DataFrame:
     """Rank every group: count descending, then key by UTF-8 bytes, NULL first.
 
-    The ordering is total (keys are distinct). The groups are counted first: a result
-    of at most ``single_task_limit`` groups is numbered by a window in one task, a
-    larger one by ``dense_index``, so no task ever holds an unbounded number of rows.
-    Callers pass a persisted or small input, since it is read twice.
+    The ordering is total (keys are distinct), and no task holds more than its part of it.
     """
     order = [F.col("count").desc(), F.col(key).asc_nulls_first()]
-    if counts.count() <= single_task_limit:
-        return counts.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), key, "count")
     indexed = dense_index(counts.select(key, "count"), order, "_i")
     return indexed.select((F.col("_i") + 1).cast("int").alias("rank"), key, "count")
 
@@ -111,7 +102,7 @@ def start_running_ranking(
     trigger the whole ranking, stamped with the trigger's batch id, replaces one of two
     slots under ``out`` (``slot=0`` and ``slot=1`` in turn; a retried trigger rewrites the
     same slot), so the previous ranking stays readable while the next is written; with
-    ``console`` it is also printed in full, untruncated.
+    ``console`` its first 20 rows are also printed, untruncated.
     """
     keyed = decoded.select((browser_family("user_agent") if by_browser else F.col("user_agent")).alias(key))
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
@@ -126,7 +117,7 @@ def start_running_ranking(
         if console:
             shown = batch.sparkSession.read.parquet(f"{out}/slot={batch_id % 2}").drop("batch_id").orderBy("rank")
             print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
-            shown.show(n=max(shown.count(), 1), truncate=False)
+            shown.show(n=20, truncate=False)
 
     return _writer(counts, checkpoint, trigger, name).outputMode("complete").foreachBatch(emit).start()
 
@@ -232,6 +223,9 @@ def latest_per_uuid(rows: DataFrame, columns: list[str]) -> DataFrame:
     return best.select(*[F.col("_w." + c).alias(c) for c in columns])
 
 
+_TABLE_COLUMNS = [*REQUEST_FIELDS, MESSAGE_TIME, "partition", "offset"]
+
+
 def start_request_table_upsert(
     messages: DataFrame,
     table: str,
@@ -242,52 +236,78 @@ def start_request_table_upsert(
 ) -> StreamingQuery:
     """Upsert valid JSON requests into a table keyed by uuid; quarantine the rest.
 
-    The winner for a uuid is the message with the latest message time, then the higher
-    partition, then the higher offset; the table keeps those three columns so that later
-    batches are compared with what it holds. The table is partitioned by the UTC day of
-    the request's own time. A redelivery repeats its request, so every delivery of a uuid
-    lands in the same day: a micro-batch reads only the days its requests fall in (mostly
-    the latest ones), merges them with its own rows, and overwrites just those days
-    (dynamic partition overwrite). The cost of a batch follows the days it touches, not
-    the size of the table. Merging is idempotent, so a retried or replayed batch leaves
-    the table unchanged.
+    A micro-batch only adds its own rows, under its batch id, so its cost does not depend on
+    the size of the table, and a retry replaces what the failed attempt wrote. The winner for a
+    uuid (the latest message time, then the higher partition, then the higher offset) is picked
+    when the table is read; ``compact_request_table`` does that work ahead for many batches.
     """
     parsed = parse(messages, JSON)
-    table_cols = ["day", *REQUEST_FIELDS, MESSAGE_TIME, "partition", "offset"]
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checkpoint_root(spark)
         staged = batch.persist()
         try:
             bad = staged.filter(F.col(REASON).isNotNull()).select("topic", "partition", "offset", "key", "value", REASON)
             bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-            good = staged.filter(F.col(REASON).isNull()).withColumn(
-                "day", utc_day(F.col("timestamp"))
-            ).select(*table_cols)
-            # One row per distinct request day in the batch: a handful, bounded by the days present.
-            touched = [r.day for r in good.select("day").distinct().collect()]
-            if not touched:
-                return
-            reads_table = True
-            try:
-                existing = spark.read.parquet(table).filter(F.col("day").isin(touched)).select(*table_cols)
-                merged_in = good.unionByName(existing)
-            except AnalysisException as err:  # the table does not exist before the first batch
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                    raise
-                merged_in, reads_table = good, False
-            merged = latest_per_uuid(merged_in, table_cols)
-            if reads_table:
-                # The merge reads the days it overwrites, so its result is written out first.
-                merged = merged.checkpoint(eager=True)
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table)
+            good = latest_per_uuid(staged.filter(F.col(REASON).isNull()), _TABLE_COLUMNS)
+            good.write.mode("overwrite").parquet(f"{table}/batches/batch_id={batch_id}")
         finally:
             staged.unpersist()
 
     return _writer(parsed, checkpoint, trigger, name).foreachBatch(emit).start()
 
 
+def _if_there(spark, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None
+
+
+def _merged_version(spark, table: str):
+    """The newest complete version: its folder and the last batch it holds."""
+    versions = _if_there(spark, f"{table}/versions")
+    return versions.orderBy(F.desc("last_batch"), "folder").first() if versions is not None else None
+
+
+def _winners(spark, table: str, version, last_batch: int | None = None) -> DataFrame:
+    batches = _if_there(spark, f"{table}/batches")
+    if batches is None:
+        return spark.createDataFrame([], "uuid string, origin string, ip string, user_agent string, timestamp bigint, latitude double, "
+                                         f"longitude double, price double, {MESSAGE_TIME} timestamp, partition int, offset bigint")
+    if version:
+        batches = batches.where(F.col("batch_id") > version["last_batch"])
+    if last_batch is not None:
+        batches = batches.where(F.col("batch_id") <= last_batch)
+    rows = batches.select(*_TABLE_COLUMNS)
+    if version:
+        rows = rows.unionByName(spark.read.parquet(f"{table}/merged/{version['folder']}"))
+    return latest_per_uuid(rows, _TABLE_COLUMNS)
+
+
+def read_request_table(spark, table: str) -> DataFrame:
+    """The request table: one row per uuid over the newest merged version and later batches."""
+    return _winners(spark, table, _merged_version(spark, table)).select(*REQUEST_FIELDS)
+
+
+def compact_request_table(spark, table: str) -> None:
+    """Merge all finished batches into a new version of the table.
+
+    Run it now and then beside the stream. Readers keep the previous version until the new one
+    is complete and listed, so a failure on the way loses nothing. Older versions and batches
+    that a version holds may be removed once no reader uses them.
+    """
+    version, batches = _merged_version(spark, table), _if_there(spark, f"{table}/batches")
+    last = batches.agg(F.max("batch_id")).first()[0] if batches is not None else None
+    if last is None or version and last <= version["last_batch"]:
+        return
+    folder = uuid.uuid4().hex
+    _winners(spark, table, version, last).write.parquet(f"{table}/merged/{folder}")
+    spark.createDataFrame([(int(last), folder)], "last_batch bigint, folder string").coalesce(1).write.mode("append").parquet(f"{table}/versions")
+
+
 def start_agent_dimension(
     messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
 ) -> StreamingQuery:
@@ -345,23 +365,46 @@ def start_event_time_windows(
     dropping late data.
 
     Request time comes from the client's clock. A request stamped far in the future would
-    push the watermark ahead and make every later request look late, so requests whose
-    time is more than ``max_clock_skew`` past their arrival are held out of the windows.
-    Windows are emitted once the watermark (latest request time minus ``watermark``)
-    passes their end; requests older than the watermark are dropped as late.
+    push the watermark ahead and make every later request look late. So requests whose time is
+    more than ``max_clock_skew`` past their arrival, or is no date at all, are held out: they
+    are counted in the window of their arrival, with the reason in ``held_out``.
+
+    Every trigger writes the windows it changed, open ones too, under its batch id; requests
+    older than the watermark (latest request time minus ``watermark``) are dropped as late.
+    ``read_event_time_windows`` and ``read_held_out`` give the newest counts.
     """
     key = "browser" if by_browser else "user_agent"
     label = browser_family("user_agent") if by_browser else F.col("user_agent")
-    events = decoded.select(
-        utc_timestamp(F.col("timestamp")).alias("event_time"), label.alias(key), MESSAGE_TIME
-    ).filter(F.col("event_time") <= F.col(MESSAGE_TIME) + F.expr(f"INTERVAL {max_clock_skew}"))
+    time = utc_timestamp(F.col("timestamp"))
+    reason = F.when(time.isNull(), F.lit("time out of range")).when(
+        time > F.col(MESSAGE_TIME) + F.expr(f"INTERVAL {max_clock_skew}"), F.lit("clock ahead"))
+    events = decoded.select(F.when(reason.isNull(), time).otherwise(F.col(MESSAGE_TIME)).alias("event_time"),
+                            label.alias(key), reason.alias("held_out"))
     counts = (
         events.withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", width), key)
+        .groupBy(F.window("event_time", width), key, "held_out")
         .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), key, "count")
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), key, "held_out", "count")
     )
-    return _writer(counts, checkpoint, trigger, name).outputMode("append").format("parquet").option("path", out).start()
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return _writer(counts, checkpoint, trigger, name).outputMode("update").foreachBatch(emit).start()
+
+
+def _newest_windows(spark, out: str, key: str) -> DataFrame:
+    return spark.read.parquet(out).groupBy("window_start", "window_end", key, "held_out").agg(F.max_by("count", "batch_id").alias("count"))
+
+
+def read_event_time_windows(spark, out: str, key: str = "user_agent") -> DataFrame:
+    """The newest count of every window and key, windows that are still open included."""
+    return _newest_windows(spark, out, key).where("held_out is null").drop("held_out")
+
+
+def read_held_out(spark, out: str, key: str = "user_agent") -> DataFrame:
+    """Requests kept out of the windows for their clock, by reason and window of arrival."""
+    return _newest_windows(spark, out, key).where("held_out is not null")
 
 
 def start_throughput_meter(

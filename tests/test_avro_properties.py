@@ -70,3 +70,13 @@ def test_every_cut_or_extension_is_rejected(batch, data):
     extra = data.draw(st.binary(min_size=1, max_size=5))
     out = K.decode_records(pa.array([payload[:cut], payload + extra], pa.binary())).to_pylist()
     assert out[0]["reason"] is not None and out[1]["reason"] is not None
+
+
+def test_lengths_near_the_end_of_64_bits_are_cut_short(spark):
+    """Deliberately corrupted records: each string in turn claims a length near 2**63."""
+    from clickwire.operators.avro_codec import parse_avro_requests
+
+    short, huge = b"\x02a", b"\xfe" + b"\xff" * 8 + b"\x01a"
+    values = [huge, short + huge, short * 2 + huge, short * 3 + b"\x02" + huge]
+    found = parse_avro_requests(spark.createDataFrame([(v,) for v in values], "value binary")).collect()
+    assert len(found) == 4 and all(r["reason"] for r in found)

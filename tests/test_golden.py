@@ -203,16 +203,3 @@ def test_kafka_offset_specs():
     start, end = kafka_offset_specs("requests", {3: (10, 20), 0: (0, 5)})
     assert json.loads(start) == {"requests": {"3": 10, "0": 0}}
     assert json.loads(end) == {"requests": {"3": 20, "0": 5}}
-
-
-def test_spread_only_small_batch_inputs(spark, sf001):
-    from clickwire.operators.payloads import spread
-    from clickwire.sources.topics import stream_topic
-
-    parallelism = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == parallelism
-    wide = spark.range(100).repartition(parallelism * 2)
-    assert spread(wide).rdd.getNumPartitions() == parallelism * 2
-    stream = stream_topic(spark, sf001, "json_messages")
-    assert spread(stream) is stream

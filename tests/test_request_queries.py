@@ -81,3 +81,16 @@ def test_distinct_ips_within_tolerance(spark, request, which):
     assert set(got) == {d for d, _ in exact}
     for day, n in exact:
         assert abs(got[day] - n) <= (2 if n < 40 else 0.05 * n)
+
+
+def test_draws_do_not_depend_on_file_splits(spark, sf0001, scratch):
+    from clickwire.plans import requests as R
+
+    rows = spark.read.parquet(f"{sf0001}/requests.parquet")
+    rows.union(rows.limit(50)).repartition(5).write.parquet(f"{scratch}/requests.parquet")
+    found = []
+    for size in ("128m", "20k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append([sorted(map(repr, draw(spark, scratch).collect())) for draw in (R.browser_price_draw, R.browser_latitude_draw)])
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1] and len(found[0][0]) == rows.count() + 50

@@ -135,7 +135,7 @@ def test_upsert_replay_leaves_table_unchanged(spark, scratch):
     base = os.path.join(scratch, "table")
     src = stream_topic(spark, topic, max_files_per_trigger=1)
     S.run_to_end(jobs.start_request_table_upsert(src, base + "/t", base + "/q", base + "/c", trigger=S.REPLAY))
-    table = spark.read.parquet(base + "/t").collect()
+    table = jobs.read_request_table(spark, base + "/t").collect()
     assert sorted(r.uuid for r in table) == sorted(json.loads(m["value"])["uuid"] for m in rows)
 
 
@@ -158,9 +158,11 @@ def test_event_windows_hold_out_future_clocks(spark, scratch):
     _write_batch(topic, 0, rows)
     src = jobs.decode(stream_topic(spark, topic), "json", "skip")
     S.run_to_end(jobs.start_event_time_windows(src, scratch + "/w", scratch + "/c", trigger=S.REPLAY))
-    got = sorted((r.window_start.replace(tzinfo=None), r.user_agent or "", r["count"]) for r in spark.read.parquet(scratch + "/w").collect())
+    got = sorted((r.window_start.replace(tzinfo=None), r.user_agent or "", r["count"]) for r in jobs.read_event_time_windows(spark, scratch + "/w").collect())
     t = T0.replace(tzinfo=None)
-    assert got == [(t, "", 1), (t, "Chrome", 2)]
+    assert got == [(t, "", 1), (t, "Chrome", 2), (t + dt.timedelta(hours=1), "Chrome", 1)]
+    held = [(r.window_start.replace(tzinfo=None), r.held_out, r["count"]) for r in jobs.read_held_out(spark, scratch + "/w").collect()]
+    assert held == [(t, "clock ahead", 1)]
 
 
 def test_throughput_meter(spark, sf001):
@@ -171,7 +173,7 @@ def test_throughput_meter(spark, sf001):
 
 def test_default_policy_stops_the_stream(spark, sf001):
     with pytest.raises(Exception, match="undecodable payload"):
-        S.json_topic_running_ranking(spark, sf001)
+        S.json_topic_running_ranking(spark, sf001, bad_payloads="fail")
 
 
 def test_agent_dimension_across_triggers_and_restart(spark, scratch):
@@ -197,39 +199,36 @@ def test_agent_dimension_across_triggers_and_restart(spark, scratch):
     assert run() == {"Chrome": (2, sec(0), sec(20)), "Opera": (2, sec(320), sec(610)), "": (1, sec(600), sec(600))}
 
 
-def test_rank_all_both_ways(spark):
+def test_rank_all(spark):
     # Made-up counts with ties, NULL and an empty key.
     rows = [("b", 3), (None, 3), ("a", 3), ("", 1), ("é", 2), ("z", 2)]
     df = spark.createDataFrame(rows, "k string, count bigint")
-    small = [tuple(r) for r in jobs.rank_all(df, "k").orderBy("rank").collect()]
-    large = [tuple(r) for r in jobs.rank_all(df, "k", single_task_limit=0).orderBy("rank").collect()]
-    assert small == large == [(1, None, 3), (2, "a", 3), (3, "b", 3), (4, "z", 2), (5, "é", 2), (6, "", 1)]
+    assert [tuple(r) for r in jobs.rank_all(df, "k").orderBy("rank").collect()] == [(1, None, 3), (2, "a", 3), (3, "b", 3), (4, "z", 2), (5, "é", 2), (6, "", 1)]
 
 
 def test_event_windows_match_brute_force(spark, sf001):
-    """One replayed micro-batch: nothing in it is late, and a window is emitted once the
-    final watermark (latest held-in request time minus 10 minutes) has reached its end."""
+    """One replayed micro-batch: nothing in it is late, and every window counts."""
     from clickwire.plans.sql_snippets import JSON_FIELDS_SQL, JSON_VALID_SQL
 
     sql = f"""
     WITH v AS (SELECT {JSON_FIELDS_SQL}, epoch_us(timestamp) AS arrival_us FROM json_messages WHERE {JSON_VALID_SQL}),
-    held AS (SELECT * FROM v WHERE timestamp * 1000000 <= arrival_us + 300000000),
-    mark AS (SELECT max(timestamp) - 600 AS w FROM held)
+    held AS (SELECT * FROM v WHERE timestamp * 1000000 <= arrival_us + 300000000)
     SELECT make_timestamp(CAST(floor(timestamp / 300) * 300 AS BIGINT) * 1000000) AS window_start,
            make_timestamp((CAST(floor(timestamp / 300) * 300 AS BIGINT) + 300) * 1000000) AS window_end,
            user_agent, count(*) AS count
-    FROM held, mark WHERE floor(timestamp / 300) * 300 + 300 <= mark.w GROUP BY ALL
+    FROM held GROUP BY ALL
     """
     assert_same_rows(S.event_time_window_counts(spark, sf001), sf001, sql)
 
 
-def test_console_shows_whole_ranking(spark, sf001, capsys):
-    ranking = S.json_topic_running_ranking(spark, sf001, "skip")
+def test_console_shows_the_top_untruncated(spark, sf001, capsys):
+    ranking = S.json_topic_running_ranking(spark, sf001, console=True)
     printed = capsys.readouterr().out
     groups = ranking.count()
     assert "Batch: 0" in printed
-    longest = max((r.user_agent or "" for r in ranking.collect()), key=len)
-    assert longest.split("\n")[0] in printed and groups > 20
+    top = [r.user_agent or "" for r in ranking.where("rank <= 20").collect()]
+    assert all(agent in printed for agent in top) and groups > 20
+    assert sum(line.startswith("|") for line in printed.splitlines()) == 21
 
 
 def test_payload_metrics_in_progress(spark, sf001, scratch):
@@ -253,3 +252,57 @@ def test_family_windows_sum_the_agent_windows(spark, sf001):
     )
     got = S.event_time_family_window_counts(spark, sf001)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_window_held_out_and_late_requests_add_up(spark, scratch):
+    """Made-up requests in three triggers: on time, late, ahead of their arrival, and with no date."""
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    t, hour = int(T0.timestamp()), dt.timedelta(hours=1)
+    _write_batch(topic, 0, [_message(1, "a", T0 + hour, t + 3600), _message(2, "a", T0 + hour, t + 9 * 3600), _message(3, "b", T0 + hour, 2**62)])
+    _write_batch(topic, 1, [_message(4, "a", T0 + 2 * hour, t + 7200), _message(5, "a", T0 + 2 * hour, t)])
+    _write_batch(topic, 2, [_message(6, "b", T0 + 3 * hour, t + 60), _message(7, "a", T0 + 3 * hour, t + 7201)])
+    src = jobs.decode(stream_topic(spark, topic, max_files_per_trigger=1), "json")
+    S.run_to_end(jobs.start_event_time_windows(src, scratch + "/w", scratch + "/c", trigger=S.REPLAY))
+    counted = {(r.user_agent, r.window_start.hour): r["count"] for r in jobs.read_event_time_windows(spark, scratch + "/w").collect()}
+    held = {r.held_out: r["count"] for r in jobs.read_held_out(spark, scratch + "/w").collect()}
+    assert held == {"clock ahead": 1, "time out of range": 1}
+    # The watermark of a trigger comes from those before the last one, so of the two old
+    # requests only the third trigger's is late: 4 counted + 2 held out + 1 late = 7 messages.
+    assert counted == {("a", 0): 1, ("a", 1): 1, ("a", 2): 2}
+
+
+def test_request_table_survives_changes_failures_and_replays(spark, scratch, monkeypatch):
+    """A uuid whose request day changes, times in milliseconds, and a compaction that breaks off. All made up."""
+    topic, table = os.path.join(scratch, "topic"), scratch + "/t"
+    os.makedirs(topic)
+    t = int(T0.timestamp())
+    first = [_message(1, "old", T0, t), _message(2, "ms", T0, t * 1000)]
+    second = [_message(1, "new", T0 + dt.timedelta(days=2), t + 2 * 86400), _message(3, "ms", T0, t * 1000 + 5)]
+
+    def run():
+        src = stream_topic(spark, topic, max_files_per_trigger=1)
+        S.run_to_end(jobs.start_request_table_upsert(src, table, scratch + "/q", scratch + "/c", trigger=S.REPLAY))
+        return sorted((int(r.uuid[-12:]), r.user_agent) for r in jobs.read_request_table(spark, table).collect())
+
+    _write_batch(topic, 0, first)
+    assert run() == [(1, "old"), (2, "ms")]
+    jobs.compact_request_table(spark, table)
+    _write_batch(topic, 1, second)
+    expected = [(1, "new"), (2, "ms"), (3, "ms")]
+    assert run() == expected
+    with monkeypatch.context() as broken:
+        broken.setattr(type(spark), "createDataFrame", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.compact_request_table(spark, table)
+    assert run() == expected
+    jobs.compact_request_table(spark, table)
+    _write_batch(topic, 2, first + second)
+    assert run() == expected
+
+
+def test_both_topic_tables_are_read_by_name(spark, sf001):
+    for name in ("json_messages", "avro_messages"):
+        assert S.topic_stream_read(spark, sf001, name).count() == spark.read.parquet(f"{sf001}/{name}.parquet").count()
+    with pytest.raises(ValueError, match="topic must be one of"):
+        S.topic_stream_read(spark, sf001, "json")

@@ -84,14 +84,14 @@ def test_avro_decode_matches_python_model(spark, request, which):
     assert sum(errors.values()) == len(rows) - len(expected)
 
 
-def test_avro_decode_fails_by_default(spark, sf001):
+def test_avro_decode_fails_when_told(spark, sf001):
     with pytest.raises(Exception, match="undecodable payload"):
-        q.avro_decode(spark, sf001).collect()
+        q.avro_decode(spark, sf001, "fail").collect()
 
 
-def test_json_decode_fails_by_default(spark, sf001):
+def test_json_decode_fails_when_told(spark, sf001):
     with pytest.raises(Exception, match="undecodable payload"):
-        q.json_decode(spark, sf001).collect()
+        q.json_decode(spark, sf001, "fail").collect()
 
 
 def test_avro_round_trip_from_requests(spark, sf001):
