@@ -88,7 +88,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
         found = np.flatnonzero(weights)
         yield pd.DataFrame({"slot": found, "weight": weights[found]})
 
-    found = rows.select("text", "label").coalesce(1).mapInPandas(learn, "slot int, weight double").toPandas()
+    sample = rows.repartition(1).sortWithinPartitions("id", "label", "text")
+    found = sample.select("text", "label").mapInPandas(learn, "slot int, weight double").toPandas()
     inner = found[found["slot"] < SLOTS]
     return ToxicityModel(inner["slot"].to_numpy(), inner["weight"].to_numpy(), float(found["weight"].sum() - inner["weight"].sum()))
 
