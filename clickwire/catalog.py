@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from clickwire.plans import clients, exports, generators, requests, streams, topics
+from clickwire.plans import clients, erasure, exports, generators, requests, streams, topics
 
 QUERIES = {
+    "client_erasure": erasure.client_erasure,
     "client_sessions": clients.client_sessions,
     "mixed_format_request_table": clients.mixed_format_request_table,
     "watermark_loss_profile": clients.watermark_loss_profile,

@@ -46,6 +46,12 @@ def keep_valid(decoded: DataFrame, reason: str = REASON) -> DataFrame:
     return _routed(decoded, F.when(F.col(reason).isNull(), row))
 
 
+def keep_invalid(decoded: DataFrame, reason: str = REASON) -> DataFrame:
+    """Only rows whose ``reason`` is set, with all columns."""
+    row = F.array(F.struct(*[F.col(c) for c in decoded.columns]))
+    return _routed(decoded, F.when(F.col(reason).isNotNull(), row))
+
+
 def apply_policy(decoded: DataFrame, bad_payloads: str, where: Column | None = None) -> DataFrame:
     """Fail on, drop or keep rows whose ``reason`` is set.
 

@@ -17,6 +17,7 @@ from clickwire.operators.lanes import read_lane, write_lanes
 from clickwire.operators.payloads import REASON, keep_valid
 from clickwire.schema import REQUEST_DDL, REQUEST_FIELDS
 from clickwire.sources.tables import export_files
+from clickwire.sources.topics import sent
 
 DEFAULT_HOST = "search.example.test"
 LOADED_COLUMNS = ["path", "record_no", *REQUEST_FIELDS]
@@ -58,8 +59,11 @@ def salted_band_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def salted_export_publish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The export's good records as JSON messages keyed by uuid; bad records quarantined."""
+def salted_export_publish(spark: SparkSession, folder: str, out: str | None = None, kafka: tuple | None = None) -> DataFrame:
+    """The export's good records as JSON messages keyed by uuid; bad records quarantined.
+
+    With ``kafka=(bootstrap_servers, topic)`` the written messages are then sent there.
+    """
     out = out or run_dir(spark, "salted_export_publish")
     recs = export_records(spark, folder)
     rows = recs.select(
@@ -72,7 +76,7 @@ def salted_export_publish(spark: SparkSession, folder: str, out: str | None = No
         REASON,
     )
     published, _quarantine = write_lanes(rows, out)
-    return read_lane(spark, published, ["key", "value"], "key binary, value binary")
+    return sent(read_lane(spark, published, ["key", "value"], "key binary, value binary"), kafka)
 
 
 def search_origin_url(spark: SparkSession, folder: str, host: str = DEFAULT_HOST) -> DataFrame:

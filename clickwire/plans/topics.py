@@ -17,7 +17,7 @@ from clickwire.operators.payloads import MESSAGE_TIME, REASON
 from clickwire.plans.sql_snippets import JSON_FIELDS_SQL, JSON_VALID_SQL
 from clickwire.schema import REQUEST_FIELDS
 from clickwire.sources.tables import AVRO_MESSAGES, JSON_MESSAGES, requests as read_requests
-from clickwire.sources.topics import as_topic_messages, read_topic
+from clickwire.sources.topics import as_topic_messages, read_topic, sent
 
 JSON_TOPIC = "requests-json"
 AVRO_TOPIC = "requests-avro"
@@ -95,17 +95,17 @@ def topic_poll_text(spark: SparkSession, folder: str, ranges: dict | None = None
     return as_text(m)
 
 
-def topic_publish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def topic_publish(spark: SparkSession, folder: str, out: str | None = None, kafka: tuple | None = None) -> DataFrame:
     """Every request row as a JSON message keyed by its uuid, written to an offline topic.
 
     The topic folder ``out/lane=published`` gets the seven topic columns; partition and
-    offset stay NULL, as a broker assigns them when the same rows go to Kafka
-    (``clickwire.sources.topics.publish_kafka``). Returns the written key and value.
+    offset stay NULL, as a broker assigns them. With ``kafka=(bootstrap_servers, topic)`` the
+    written messages are then sent there. Returns the written key and value.
     """
     r = read_requests(spark, folder)
     msgs = as_topic_messages(r.select(F.col("uuid").cast("binary").alias("key"), json_value().alias("value")), JSON_TOPIC)
     published, _ = write_lanes(msgs.withColumn(REASON, F.lit(None).cast("string")), out or run_dir(spark, "topic_publish"))
-    return read_lane(spark, published, ["key", "value"], "key binary, value binary")
+    return sent(read_lane(spark, published, ["key", "value"], "key binary, value binary"), kafka)
 
 
 def json_encode(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +120,7 @@ def avro_encode(spark: SparkSession, folder: str) -> DataFrame:
     return r.select("uuid", avro_value(r).alias("payload"))
 
 
-def _republish(decoded: DataFrame, payload, topic: str, out: str) -> DataFrame:
+def _republish(decoded: DataFrame, payload, topic: str, out: str, kafka: tuple | None) -> DataFrame:
     """Write re-encoded messages and quarantined ones in one pass; return the published ones.
 
     Published rows carry the target topic's columns plus the source partition and offset;
@@ -137,21 +137,28 @@ def _republish(decoded: DataFrame, payload, topic: str, out: str) -> DataFrame:
         REASON,
     )
     published, _quarantine = write_lanes(rows, out)
-    return read_lane(decoded.sparkSession, published, ["source_partition", "source_offset", "key", "value"],
-                     "source_partition int, source_offset bigint, key binary, value binary")
+    written = read_lane(decoded.sparkSession, published, ["source_partition", "source_offset", "key", "value"],
+                        "source_partition int, source_offset bigint, key binary, value binary")
+    return sent(written, kafka)
 
 
-def json_to_avro_republish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The JSON topic re-encoded as bare Avro records; undecodable messages are quarantined."""
+def json_to_avro_republish(spark: SparkSession, folder: str, out: str | None = None, kafka: tuple | None = None) -> DataFrame:
+    """The JSON topic re-encoded as bare Avro records; undecodable messages are quarantined.
+
+    With ``kafka=(bootstrap_servers, topic)`` the re-encoded messages are then sent there.
+    """
     decoded = parse_json_requests(read_topic(spark, folder, JSON_MESSAGES))
     payload = avro_value(decoded)
-    return _republish(decoded, payload, AVRO_TOPIC, out or run_dir(spark, "json_to_avro_republish"))
+    return _republish(decoded, payload, AVRO_TOPIC, out or run_dir(spark, "json_to_avro_republish"), kafka)
 
 
-def avro_to_json_republish(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The Avro topic re-encoded as JSON messages; undecodable messages are quarantined."""
+def avro_to_json_republish(spark: SparkSession, folder: str, out: str | None = None, kafka: tuple | None = None) -> DataFrame:
+    """The Avro topic re-encoded as JSON messages; undecodable messages are quarantined.
+
+    With ``kafka=(bootstrap_servers, topic)`` the re-encoded messages are then sent there.
+    """
     decoded = parse_avro_requests(read_topic(spark, folder, AVRO_MESSAGES))
-    return _republish(decoded, json_value(), JSON_TOPIC, out or run_dir(spark, "avro_to_json_republish"))
+    return _republish(decoded, json_value(), JSON_TOPIC, out or run_dir(spark, "avro_to_json_republish"), kafka)
 
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,6 +102,15 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, optio
     )
 
 
+def sent(messages: DataFrame, kafka: tuple | None) -> DataFrame:
+    """``messages``, after publishing them if ``kafka`` names where: ``(bootstrap_servers, topic)``
+    and, if needed, a dictionary of producer options. They should be stored rows, so that a task
+    that runs again sends the same ones."""
+    if kafka is not None:
+        publish_kafka(messages, *kafka)
+    return messages
+
+
 def as_topic_messages(messages: DataFrame, topic: str) -> DataFrame:
     """Give ``key``/``value`` rows the seven topic columns.
 

@@ -7,6 +7,8 @@ import duckdb
 import pytest
 
 from clickwire.plans import topics as q
+from clickwire.plans.exports import salted_export_publish
+from clickwire.sources import topics
 from tests.compare import assert_same_rows
 
 SQL_CASES = [
@@ -157,3 +159,11 @@ def test_json_encode(spark, odd):
         assert obj["uuid"] == r.uuid and ("userAgent" in obj) == (obj.get("userAgent") is not None)
         got.append(tuple(obj.get(n) for n in names))
     assert sorted(got, key=repr) == sorted((tuple(r) for r in src), key=repr)
+
+
+@pytest.mark.parametrize("publisher", [q.topic_publish, q.json_to_avro_republish, q.avro_to_json_republish, salted_export_publish])
+def test_publishers_send_what_they_wrote(spark, sf0001, scratch, monkeypatch, publisher):
+    calls = []
+    monkeypatch.setattr(topics, "publish_kafka", lambda messages, *where: calls.append((messages.count(), where)))
+    written = publisher(spark, sf0001, scratch + "/out", kafka=("broker:9092", "copy", {"kafka.acks": "all"}))
+    assert calls == [(written.count(), ("broker:9092", "copy", {"kafka.acks": "all"}))]
