@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +76,7 @@ class Fingerprinter:
             # hashes of terms are random numbers, so their sum is a hash of the set
             return _short(self._lexicon[at] @ self._member[at])
         found = np.zeros(self._member.shape[1], np.uint16)
-        found[0] = _short(terms.sum(dtype=np.uint64))  # no term in the band: only texts with the very same terms agree
+        found[:1] = _short(terms.sum(dtype=np.uint64, keepdims=True))  # no term in the band: only texts with the very same terms agree
         return found
 
 
@@ -100,9 +101,10 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
 def with_next(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Documents dealt out so that each partition holds runs of neighbours in order of id.
 
-    ``run, guest, doc_id, text``: within a run, rows follow each other by id, and the run's last
+    ``run, guest, doc_id, packed``: within a run, rows follow each other by id, and the run's last
     row, the ``guest``, is the first document of the next run (after the last run: of the first).
-    Only ids are read to find the runs, and one id per run comes to the driver.
+    Only ids are read to find the runs, and one id per run comes to the driver. Texts travel
+    compressed by zstandard, as they are nearly all that is shuffled.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -127,8 +129,14 @@ def with_next(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         keys = ids.fill_null(np.iinfo(np.int64).min).to_pylist()
         return pa.array([[r, before[k]] if k in before else [r] for r, k in zip(run_of(ids).tolist(), keys)], pa.list_(pa.int32()))
 
-    return rows.select("doc_id", "text", F.posexplode(visited("doc_id")).alias("guest", "run")).repartitionByRange(
-        runs, "run").sortWithinPartitions("run", "guest", "doc_id", F.xxhash64("text"))
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        return pa.array([pack(t) for t in utf8(texts)], pa.binary())
+
+    return rows.select("doc_id", packed("text").alias("packed"), visited("doc_id").alias("runs")).select(
+        "doc_id", "packed", F.posexplode("runs").alias("guest", "run")).repartitionById(runs, "run").sortWithinPartitions(
+        "run", "guest", "doc_id", F.xxhash64("packed"))
 
 
 def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.005,
@@ -147,10 +155,11 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     terms = lexicon(docs, text, least, most)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fingerprint, last = Fingerprinter(terms), None
+        fingerprint, last, unpack = Fingerprinter(terms), None, zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
-            for run, guest, key, t in zip(*(batch.column(c).to_pylist() for c in ("run", "guest", "doc_id")), utf8(batch.column("text"))):
+            for run, guest, key, held in zip(*(batch.column(c).to_pylist() for c in ("run", "guest", "doc_id")), utf8(batch.column("packed"))):
+                t = unpack(held)
                 here = (run, key, t.decode(), fingerprint(t))
                 if last and last[0] == run:
                     out.append(_compared(last, here, fingerprint))
