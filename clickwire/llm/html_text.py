@@ -46,24 +46,30 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
     """``(tag, text, noise)`` in page order: tags as ``p`` or ``/p`` with no text, texts with no tag.
 
     ``noise`` marks what lies in an element that is no part of an article. Such an element ends
-    with its own end tag, or where an article begins.
+    with its own end tag, where the page's first article begins, or with the article around it.
+    Later articles may be comments, and a header is noise unless an article holds it.
     """
-    noise, depth = "", 0
+    noise, depth, inner, around, begun = "", 0, 0, 0, set()
     for found in TOKEN.finditer(page):
         if found["text"]:
             yield "", found["text"], bool(noise)
         elif found["tag"]:
             tag, end = found["tag"].lower(), found["end"]
+            first = not end and tag in ("article", "main") and tag not in begun
             if tag in ("article", "main"):
-                noise = ""
-            elif noise:
+                begun.add(tag)
+                step = -1 if end else 1
+                inner, around = inner + step, max(0, around + step)
+                if first or inner < 0:
+                    noise = ""
+            if noise:
                 depth += (tag == noise) * (-1 if end else 1)
                 if not depth:
                     noise = ""
                 yield end + tag, "", True
                 continue
-            elif not end and tag not in VOID and _is_noise(tag, found["rest"]):
-                noise, depth = tag, 1
+            if not (end or first or tag in VOID) and (_is_noise(tag, found["rest"]) or tag == "header" and not around):
+                noise, depth, inner = tag, 1, 0
             yield end + tag, "", bool(noise)
 
 

@@ -18,6 +18,14 @@ def test_main_text_of_pages(spark):
     assert html_text.fit_tag_weights(pages.limit(0)) == {}
 
 
+def test_page_headers_and_comment_articles_are_left_out():
+    # Made-up page: a header of the site and one of the article, and comments that are articles too.
+    body = "word " * 40
+    page = (f"<body><header><h1>Site name</h1></header><nav>menu<article><header>By me</header><p>{body}</p></article><section class='comments'>"
+            f"<article class='comment'><p>{body * 3}</p></article><article><p>{body * 3}</p></article></section>")
+    assert html_text.main_text(page, {}) == "By me\n" + body.strip()
+
+
 def test_long_broken_markup_takes_linear_time():
     assert html_text.main_text("<a title=\"" + "<p x='" * 50000, {}) is not None
     assert html_text.main_text("<p>" + "word " * 200000, {}).count("word") == 200000
