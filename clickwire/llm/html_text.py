@@ -33,8 +33,8 @@ NOISE_NAMES = frozenset(
     "menu navbar navigation newsletter notice notices popup promo promotion promoted related share sharing sidebar social "
     "sponsor sponsored subscribe widget".split())
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-# A tag that labelled pages have outside articles only outweighs this many words or more.
-SCALE = 20.0
+# No tag outweighs more words than this: articles may hold lists, tables and divisions too.
+MOST_WORDS = 3.0
 
 
 def _is_noise(tag: str, rest: str) -> bool:
@@ -77,7 +77,8 @@ def fit_tag_weights(pages: DataFrame, page: str = "html", max_pages: int = 2000)
     """What each tag takes from a region's score, learnt from at most ``max_pages`` labelled pages.
 
     A page that marks one ``article`` labels itself: tags are counted inside and outside of it.
-    A tag's weight is the logarithm of how much likelier it is inside, never above a small loss.
+    A tag's weight is the logarithm of how much likelier it is inside, between a small loss and
+    that of a few words.
     """
     ship_package(pages.sparkSession)
     labelled = pages.select(F.col(page).alias("page")).where(F.regexp_count("page", F.lit("(?i)<article\\b")) == 1)
@@ -97,25 +98,74 @@ def fit_tag_weights(pages: DataFrame, page: str = "html", max_pages: int = 2000)
     picked = labelled.orderBy(F.xxhash64("page")).limit(max_pages)
     found = picked.mapInPandas(count, "tag string, inside long, outside long").groupBy("tag").agg(
         F.sum("inside").alias("i"), F.sum("outside").alias("o")).where("i + o >= 5").collect()
-    return {r["tag"]: min(-0.1, SCALE * math.log((r["i"] + 0.5) / (r["o"] + 0.5))) for r in found}
+    return {r["tag"]: max(-MOST_WORDS, min(-0.1, math.log((r["i"] + 0.5) / (r["o"] + 0.5)))) for r in found}
+
+
+def _scores(found: list[tuple[str, str, bool]], weights: dict[str, float]) -> Iterator[float]:
+    """What each token adds to a region. Noise, inline tags and the words of links add nothing."""
+    link = False
+    for tag, text, noise in found:
+        name = tag.lstrip("/")
+        if name == "a" or name in BLOCKS:
+            link = tag == "a"
+        yield 0.0 if noise or link else weights.get(tag, -1.0) if name in BLOCKS else float(len(text.split()))
+
+
+def _articles(found: list[tuple[str, str, bool]]) -> list[tuple[int, int]]:
+    """Where the outermost articles that are no noise begin and end; those without an end tag are left out."""
+    spans, depth, start = [], 0, 0
+    for i, (tag, _, noise) in enumerate(found):
+        if tag == "article" and not noise:
+            depth, start = depth + 1, start if depth else i
+        elif tag == "/article" and not noise and depth:
+            depth -= 1
+            if not depth:
+                spans.append((start, i + 1))
+    return spans
+
+
+def _whole(found: list[tuple[str, str, bool]], span: tuple[int, int], scores: list[float]) -> tuple[int, int]:
+    """The region with all of the blocks and articles that it reaches into.
+
+    Where the page has one article and that holds most of the region, it is the article alone.
+    A page without a region may still have an article of links.
+    """
+    start, end = span
+    articles = _articles(found)
+    if start == end:
+        return articles[0] if articles else span
+    edge = lambda i: found[i][0].lstrip("/") in BLOCKS and not found[i][2]
+    while start and not edge(start - 1):
+        start -= 1
+    while end < len(found) and not edge(end):
+        end += 1
+    met = [(a, b) for a, b in articles if a < end and b > start]
+    if len(articles) == 1 and met:
+        words = lambda a, b: sum(s for s in scores[a:b] if s > 0)
+        a, b = met[0]
+        if 2 * words(max(a, start), min(b, end)) > words(start, end):
+            return a, b
+    return min([start, *(a for a, _ in met)]), max([end, *(b for _, b in met)])
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The text of the best region: its blocks in order, one a line, with single spaces inside.
 
-    Words score one, tags what ``weights`` says, and one pass finds the contiguous run of tokens
-    with the highest sum. Noise inside the run scores nothing and is left out.
+    Words score one, tags of blocks what ``weights`` says, and one pass finds the contiguous run
+    of tokens with the highest sum. Blocks and articles that it cuts are taken whole. Noise inside
+    the run scores nothing and is left out.
     """
     found = list(tokens(page))
+    scores = list(_scores(found, weights))
     best, span, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (tag, text, noise) in enumerate(found):
-        total += weights.get(tag, -1.0) if tag else 0.0 if noise else float(len(text.split()))
+    for i, score in enumerate(scores):
+        total += score
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, span = total, (start, i + 1)
     blocks = [[]]
-    for tag, text, noise in found[slice(*span)]:
+    for tag, text, noise in found[slice(*_whole(found, span, scores))]:
         if tag.lstrip("/") in BLOCKS:
             blocks.append([])
         elif tag.lstrip("/") == "br":

@@ -27,6 +27,22 @@ def test_page_headers_and_comment_articles_are_left_out():
     assert html_text.main_text(page, weights) == "By me\n" + body.strip()
 
 
+def test_articles_stay_whole_around_links_lists_and_adverts(spark):
+    # Made-up pages: the learnt ones have links, lists and divisions in menus only.
+    weights = html_text.fit_tag_weights(spark.createDataFrame([(PAGE.format(body=f"body {i}"),) for i in range(20)], "html string"))
+    menu = "<div><ul>" + "<li><a href='/'>Some menu entry</a></li>" * 6 + "</ul></div>"
+    first, second = "first " * 30 + "end.", "second " * 40 + "end."
+    inner = (f"<p>{first}</p><div class='advert'><div><a href='/'>Buy</a></div></div><p>See <a href='/x'>this</a> too.</p><form><p>Your name</p></form>"
+             f"<ul><li><a href='/y'>one</a></li><li>two</li></ul><div>{second} <a href='/z'>Source</a></div>")
+    text = f"{first}\nSee this too.\none\ntwo\n{second} Source"
+    for page in (f"<article>{inner}</article>", f"<div><div>{inner}</div></div>"):
+        assert html_text.main_text(f"<body>{menu}{page}{menu}<div>All rights reserved</div></body>", weights) == text
+    assert html_text.main_text(f"<body>{menu}<article><ul><li><a href='/'>only links</a></li></ul></article></body>", weights) == "only links"
+    # What follows a page's only article is no part of it, and several articles are taken whole.
+    assert html_text.main_text(f"<article>{inner}</article><div>{first}</div>", weights) == text
+    assert html_text.main_text(f"<article>{inner}</article><article><p>{first}</p><ul><li>last</li></ul></article>", weights) == f"{text}\n{first}\nlast"
+
+
 def test_long_broken_markup_takes_linear_time():
     assert html_text.main_text("<a title=\"" + "<p x='" * 50000, {}) is not None
     assert html_text.main_text("<p>" + "word " * 200000, {}).count("word") == 200000
