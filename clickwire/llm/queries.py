@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwire.llm import fingerprints, html_text, packing, quality, sentencepieces, simhash, token_counts, toxicity
+from clickwire.llm import fingerprints, html_text, licenses, packing, quality, sentencepieces, simhash, token_counts, toxicity
 from clickwire.llm.encoding import tokenizer_path
 from clickwire.sources.tables import read_table
 
@@ -61,6 +61,11 @@ def fingerprints_under_edits(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints.compare_with_edits(read_table(spark, folder, "documents"))
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which known licence each document is, if any."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text"), licenses.known_licenses(spark))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, folder, "pages")
