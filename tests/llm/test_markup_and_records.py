@@ -1,3 +1,6 @@
+import re
+import textwrap
+
 from pyspark.sql import functions as F
 
 from clickwire.llm import chat, html_text, licenses
@@ -58,6 +61,22 @@ def test_licences_in_another_dress(spark):
     assert licenses.scan_licenses(docs, known.limit(0)).where("license_id is null").count() == len(texts)
 
 
+def test_common_licences_are_known_however_their_lines_break(spark):
+    known = licenses.known_licenses(spark)
+    texts = {r["license_id"]: r["license_text"] for r in known.collect()}
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"]
+    assert set(names) <= set(texts)
+    # Running text is broken anew; titles and paragraphs with a copyright line keep their lines.
+    kept = re.compile(r"[^\n]*license\s*(\n|\Z)|(.*\n)*\W*copyright (\(c\)|[\[<\d])", re.I)
+    wrapped = lambda text, width: "\n\n".join(
+        part if kept.match(part) else textwrap.fill(part, width) for part in re.split(r"\n\s*\n", text.strip()))
+    rows = [(name, wrapped(texts[name], width)) for name in names for width in (50, 65, 78, 10 ** 6)]
+    mit = texts["MIT"].split("\n", 1)[1]
+    rows += [("MIT", title + mit) for title in ("", "The MIT License (MIT)\n", "(The MIT License)\n")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "name string, text string"), known)
+    assert found.where("not license_id <=> name").select("name", "license_id").collect() == []
+
+
 def rendered(turns):
     return "".join(f"<|im_start|>{role or ''}\n{text or ''}<|im_end|>\n" for role, text in turns or [])
 
