@@ -12,7 +12,8 @@ DEALS = 16
 FEATURES = ("word_length", "symbols", "capitals", "marks", "repeats", "repeated_lines")
 # Spread that a feature has at least. Most texts have no repeated line and hardly a symbol, so
 # their covariance is singular without it; it also says how small a difference never matters.
-LEAST_SPREAD = (0.16, 0.06, 0.10, 0.10, 0.20, 0.30)
+# Half of the lines repeated is enough to reject a text where others repeat none.
+LEAST_SPREAD = (0.16, 0.06, 0.10, 0.10, 0.20, 0.155)
 
 
 def _repeated_words(tokens: Column) -> Column:

@@ -37,3 +37,14 @@ def test_outliers_go_and_ordinary_texts_stay(make_docs):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {i for i, _ in plain}
     assert quality.drop_poor_quality(docs.limit(0)).count() == 0
+
+
+def test_short_lines_repeated_in_mixed_order_go(make_docs):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9)))
+    plain = [(2 * i, "\n".join(" ".join(word() for _ in range(12)) for _ in range(rng.randrange(3, 15)))) for i in range(400)]
+    labels = [word() for _ in range(30)]
+    menus = [(2 * i, "\n".join(rng.choice(labels) for _ in range(90))) for i in range(400, 410)]  # made-up menus
+    found = quality.judge_quality(make_docs(plain + menus)).collect()
+    assert not any(r["base_failed"] for r in found)
+    assert {r["doc_id"] for r in found if r["kept"]} == {i for i, _ in plain}
