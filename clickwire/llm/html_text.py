@@ -26,33 +26,70 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 "
     "h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Elements that are never part of an article, by tag and by words in their class, id or role.
+# Elements that are never part of an article, by tag and by class, id or role.
 NOISE_TAGS = frozenset("nav footer aside form menu head title button dialog".split())
 NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead "
     "menu navbar navigation newsletter notice notices popup promo promotion promoted related share sharing sidebar social "
     "sponsor sponsored subscribe widget".split())
+# Words that only say where or how such an element lies, so "site-footer" is noise and "with-sidebar" is not.
+LAYOUT_NAMES = frozenset(
+    "area bar block body bottom box button buttons container content form group header inner item left links list main nav outer page "
+    "panel right section site slot text thread top unit wrap wrapper".split())
+# Wrappers of a whole page that lie in each other and have names of noise, as far as they are looked through.
+WRAPPERS = 8
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 # No tag outweighs more words than this: articles may hold lists, tables and divisions too.
 MOST_WORDS = 3.0
 
 
+def _names_noise(name: str) -> bool:
+    parts = set(re.split(r"[^a-z]+", name)) - {""}
+    return not NOISE_NAMES.isdisjoint(parts) and parts <= NOISE_NAMES | LAYOUT_NAMES
+
+
 def _is_noise(tag: str, rest: str) -> bool:
-    return tag in NOISE_TAGS or "=" in rest and any(
-        not NOISE_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in ATTRIBUTE.findall(rest))
+    return tag in NOISE_TAGS or "=" in rest and tag not in ("html", "body", "main", "article") and any(
+        _names_noise(name) for value in ATTRIBUTE.findall(rest) for name in value.strip("\"'").lower().split())
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
+def tokens(page: str) -> list[tuple[str, str, int]]:
     """``(tag, text, noise)`` in page order: tags as ``p`` or ``/p`` with no text, texts with no tag.
 
-    ``noise`` marks what lies in an element that is no part of an article. Such an element ends
-    with its own end tag, where the page's first article begins, or with the article around it.
-    Later articles may be comments, and a header is noise unless an article holds it.
+    ``noise`` is not 0 for what lies in an element that is no part of an article. A wrapper around
+    the page itself is none, whatever its name: that is an element with over half of the page's
+    words and its main heading, or with nine tenths of its words.
+    """
+    spared = set()
+    for _ in range(WRAPPERS):
+        found = list(_marked(page, spared))
+        held, headed, total = Counter(), set(), 0
+        for tag, text, noise in found:
+            if text:
+                words = len(text.split())
+                total += words
+                if noise:
+                    held[noise] += words
+            elif tag == "h1":
+                headed.add(noise)
+        element, words = max(held.items(), key=lambda e: e[1], default=(0, 0))
+        if element < 0 or 10 * words <= (5 if element in headed else 9) * total:
+            break
+        spared.add(element)
+    return found
+
+
+def _marked(page: str, spared: set[int]) -> Iterator[tuple[str, str, int]]:
+    """The tokens of a page, each with the number of the noise element that it lies in.
+
+    The number is where the element begins, below 0 if its tag alone makes it noise for certain.
+    It ends with its own end tag, where the page's first article begins, or with the article around
+    it. Later articles may be comments, and a header is noise unless an article holds it.
     """
-    noise, depth, inner, around, begun = "", 0, 0, 0, set()
+    noise, number, depth, inner, around, begun = "", 0, 0, 0, 0, set()
     for found in TOKEN.finditer(page):
         if found["text"]:
-            yield "", found["text"], bool(noise)
+            yield "", found["text"], number if noise else 0
         elif found["tag"]:
             tag, end = found["tag"].lower(), found["end"]
             first = not end and tag in ("article", "main") and tag not in begun
@@ -66,22 +103,25 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
                 depth += (tag == noise) * (-1 if end else 1)
                 if not depth:
                     noise = ""
-                yield end + tag, "", True
+                yield end + tag, "", number
                 continue
-            if not (end or first or tag in VOID) and (_is_noise(tag, found["rest"]) or tag == "header" and not around):
+            at = found.start() + 1
+            if not (end or first or tag in VOID or at in spared) and (_is_noise(tag, found["rest"]) or tag == "header" and not around):
                 noise, depth, inner = tag, 1, 0
-            yield end + tag, "", bool(noise)
+                number = -at if tag in NOISE_TAGS and tag != "form" or tag == "header" else at
+            yield end + tag, "", number if noise else 0
 
 
 def fit_tag_weights(pages: DataFrame, page: str = "html", max_pages: int = 2000) -> dict[str, float]:
-    """What each tag takes from a region's score, learnt from at most ``max_pages`` labelled pages.
+    """What each tag takes from a region's score, learnt from at most ``max_pages`` distinct labelled pages.
 
     A page that marks one ``article`` labels itself: tags are counted inside and outside of it.
     A tag's weight is the logarithm of how much likelier it is inside, between a small loss and
     that of a few words.
     """
     ship_package(pages.sparkSession)
-    labelled = pages.select(F.col(page).alias("page")).where(F.regexp_count("page", F.lit("(?i)<article\\b")) == 1)
+    labelled = pages.select(F.col(page).alias("page"), F.xxhash64(page).alias("hash")).where(
+        F.regexp_count("page", F.lit("(?i)<article\\b")) == 1)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         inside, outside = Counter(), Counter()
@@ -95,13 +135,14 @@ def fit_tag_weights(pages: DataFrame, page: str = "html", max_pages: int = 2000)
                     within = within or tag == "article"
         yield pd.DataFrame([(t, inside[t], outside[t]) for t in inside | outside], columns=["tag", "inside", "outside"])
 
-    picked = labelled.orderBy(F.xxhash64("page")).limit(max_pages)
-    found = picked.mapInPandas(count, "tag string, inside long, outside long").groupBy("tag").agg(
+    hashes = labelled.select("hash").distinct().orderBy("hash").limit(max_pages)
+    picked = labelled.join(F.broadcast(hashes), "hash").dropDuplicates(["hash"])
+    found = picked.select("page").mapInPandas(count, "tag string, inside long, outside long").groupBy("tag").agg(
         F.sum("inside").alias("i"), F.sum("outside").alias("o")).where("i + o >= 5").collect()
     return {r["tag"]: max(-MOST_WORDS, min(-0.1, math.log((r["i"] + 0.5) / (r["o"] + 0.5)))) for r in found}
 
 
-def _scores(found: list[tuple[str, str, bool]], weights: dict[str, float]) -> Iterator[float]:
+def _scores(found: list[tuple[str, str, int]], weights: dict[str, float]) -> Iterator[float]:
     """What each token adds to a region. Noise, inline tags and the words of links add nothing."""
     link = False
     for tag, text, noise in found:
@@ -111,7 +152,7 @@ def _scores(found: list[tuple[str, str, bool]], weights: dict[str, float]) -> It
         yield 0.0 if noise or link else weights.get(tag, -1.0) if name in BLOCKS else float(len(text.split()))
 
 
-def _articles(found: list[tuple[str, str, bool]]) -> list[tuple[int, int]]:
+def _articles(found: list[tuple[str, str, int]]) -> list[tuple[int, int]]:
     """Where the outermost articles that are no noise begin and end; those without an end tag are left out."""
     spans, depth, start = [], 0, 0
     for i, (tag, _, noise) in enumerate(found):
@@ -124,7 +165,7 @@ def _articles(found: list[tuple[str, str, bool]]) -> list[tuple[int, int]]:
     return spans
 
 
-def _whole(found: list[tuple[str, str, bool]], span: tuple[int, int], scores: list[float]) -> tuple[int, int]:
+def _whole(found: list[tuple[str, str, int]], span: tuple[int, int], scores: list[float]) -> tuple[int, int]:
     """The region with all of the blocks and articles that it reaches into.
 
     Where the page has one article and that holds most of the region, it is the article alone.
@@ -155,7 +196,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     of tokens with the highest sum. Blocks and articles that it cuts are taken whole. Noise inside
     the run scores nothing and is left out.
     """
-    found = list(tokens(page))
+    found = tokens(page)
     scores = list(_scores(found, weights))
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, score in enumerate(scores):

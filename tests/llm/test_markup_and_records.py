@@ -46,6 +46,19 @@ def test_articles_stay_whole_around_links_lists_and_adverts(spark):
     assert html_text.main_text(f"<article>{inner}</article><article><p>{first}</p><ul><li>last</li></ul></article>", weights) == f"{text}\n{first}\nlast"
 
 
+def test_names_of_noise_do_not_hide_the_page():
+    # Made-up pages without an article element.
+    inner = "<h1>Heading</h1>" + "<p>Some words of the text.</p>" * 9
+    weights = dict.fromkeys(("h1", "/h1", "p", "/p"), -0.1)
+    text = "Heading\n" + "\n".join(["Some words of the text."] * 9)
+    for page in (f"<body class='with-sidebar'>{inner}</body>", f"<div class='page has-sidebar'>{inner}</div>", f"<div class='widget'>{inner}</div>",
+                 f"<div id=menu><div class='social box'>{inner}</div></div>", f"<form id=page>{inner}</form>", f"<div class='content'>{inner}</div>"):
+        noise = "<div class='site-footer'>All rights</div><div class='comment-list'>" + "<p>A reader says this.</p>" * 3 + "</div>"
+        assert html_text.main_text(page + noise, weights) == text, page
+    kept = "<article><p>First words of it.</p><p class='social-history'>More about that.</p></article>"
+    assert html_text.main_text(kept, weights) == "First words of it.\nMore about that."
+
+
 def test_long_broken_markup_takes_linear_time():
     assert html_text.main_text("<a title=\"" + "<p x='" * 50000, {}) is not None
     assert html_text.main_text("<p>" + "word " * 200000, {}).count("word") == 200000
