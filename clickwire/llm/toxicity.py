@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from clickwire.llm.common import utf8
 from clickwire.llm.encoding import WordEncoder, remembered
 
 SLOTS = 1 << 20
+USUAL_SHARE = 0.1
 ENDS = b".,;:!?\"'()[]{}"
 
 
@@ -34,12 +36,15 @@ def features(terms: np.ndarray) -> np.ndarray:
 
 
 class Ftrl:
-    """Logistic regression learnt online, with a rate for every slot and weights that L1 keeps at zero."""
+    """Logistic regression learnt online, with a rate for every slot and weights that L1 keeps at zero.
 
-    def __init__(self, alpha: float = 2.0, beta: float = 1.0, l1: float = 20.0, l2: float = 0.0, rare: float = 4.0):
-        self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
+    The intercept is given and stays: a text without any weighted slot scores just that.
+    """
+
+    def __init__(self, intercept: float, alpha: float = 2.0, beta: float = 1.0, l1: float = 20.0, l2: float = 0.0, rare: float = 4.0):
+        self.intercept, self.alpha, self.beta, self.l1, self.l2 = intercept, alpha, beta, l1, l2
         self.rare = rare  # how much a toxic document counts; they are about a tenth of all
-        self.z, self.n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)  # the last slot is the intercept
+        self.z, self.n = np.zeros(SLOTS), np.zeros(SLOTS)
 
     def weights(self, slots: np.ndarray | slice = slice(None)) -> np.ndarray:
         z = self.z[slots]
@@ -48,12 +53,17 @@ class Ftrl:
 
     def learn(self, slots: np.ndarray, label: int) -> None:
         weights = self.weights(slots)
-        slope = (1 / (1 + np.exp(-np.clip(weights.sum(), -35, 35))) - label) * (self.rare if label else 1)
+        slope = (1 / (1 + np.exp(-np.clip(self.intercept + weights.sum(), -35, 35))) - label) * (self.rare if label else 1)
         rate = (np.sqrt(self.n[slots] + slope * slope) - np.sqrt(self.n[slots])) / self.alpha
         self.z[slots] += slope - rate * weights
         self.n[slots] += slope * slope
 
 
+def base_rate(toxic: int, labelled: int) -> float:
+    """The share of toxic texts among the labelled ones, drawn towards ``USUAL_SHARE`` when they are few."""
+    return (toxic + USUAL_SHARE) / (labelled + 1)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The slots with a weight, and the intercept."""
@@ -68,7 +78,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     """Learn from at most ``max_rows`` labelled documents, picked by a hash of their id.
 
     Rows without id, text or label are left out. The sample bounds what one task reads; whole
-    texts are used. Only the weights that are not zero come back.
+    texts are used. Only the weights that are not zero come back. The intercept is the log-odds of
+    the labelled texts' share of toxic ones, so without labels every text scores ``USUAL_SHARE``.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -77,21 +88,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropna().join(F.broadcast(picked), "id")
 
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, model = remembered(term_encoder), Ftrl()
-        seen = [(np.append(np.unique(features(np.frombuffer(encode(t.encode()), "<u4"))), SLOTS).astype(np.int32), y)
+        encode = remembered(term_encoder)
+        seen = [(np.unique(features(np.frombuffer(encode(t.encode()), "<u4"))).astype(np.int32), y)
                 for frame in frames for t, y in zip(frame["text"], frame["label"])]
-        order = np.random.default_rng(7)
+        share = base_rate(sum(y for _, y in seen), len(seen))
+        model, order = Ftrl(math.log(share / (1 - share))), np.random.default_rng(7)
         for _ in range(passes):
             for i in order.permutation(len(seen)):
                 model.learn(*seen[i])
         weights = model.weights()
         found = np.flatnonzero(weights)
-        yield pd.DataFrame({"slot": found, "weight": weights[found]})
+        yield pd.DataFrame({"slot": np.append(found, SLOTS), "weight": np.append(weights[found], model.intercept)})
 
     sample = rows.repartition(1).sortWithinPartitions("id", "label", "text")
     found = sample.select("text", "label").mapInPandas(learn, "slot int, weight double").toPandas()
-    inner = found[found["slot"] < SLOTS]
-    return ToxicityModel(inner["slot"].to_numpy(), inner["weight"].to_numpy(), float(found["weight"].sum() - inner["weight"].sum()))
+    inner, intercept = found[found["slot"] < SLOTS], found.loc[found["slot"] == SLOTS, "weight"]
+    usual = math.log(USUAL_SHARE / (1 - USUAL_SHARE))
+    return ToxicityModel(inner["slot"].to_numpy(), inner["weight"].to_numpy(), float(intercept.iloc[0]) if len(intercept) else usual)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

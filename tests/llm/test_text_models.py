@@ -35,7 +35,8 @@ def test_toxicity_is_learnt_on_other_rows(spark, make_docs, odd_texts):
     scores = {r["doc_id"]: r["s"] for r in docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("s")).collect()}
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(900, 1200))
     assert 0 < scores[5000] == scores[5001] < 0.5
-    assert toxicity.drop_toxic(make_docs(odd_texts), labels.limit(0)).count() in (0, len(odd_texts))
+    assert scores[5000] == pytest.approx((225 + 0.1) / 901)  # the share of toxic ones among the labelled
+    assert toxicity.drop_toxic(make_docs(odd_texts), labels.limit(0)).count() == len(odd_texts)
 
 
 def test_fingerprints_withstand_edits(make_docs, odd_texts):
