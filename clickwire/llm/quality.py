@@ -9,6 +9,7 @@ from clickwire.llm.common import WHITE_SPACE, cut_lineage, row_key, words
 
 WINDOW = 5
 DEALS = 16
+LANGUAGE_ROWS = 100
 FEATURES = ("word_length", "symbols", "capitals", "marks", "repeats", "repeated_lines")
 # Spread that a feature has at least. Most texts have no repeated line and hardly a symbol, so
 # their covariance is singular without it; it also says how small a difference never matters.
@@ -106,12 +107,13 @@ def _moments(rows: DataFrame) -> DataFrame:
     cells = [(i, j) for i, _ in enumerate(FEATURES) for j in range(i + 1)]
     floor = lambda i, j: F.lit(LEAST_SPREAD[i] ** 2 if i == j else 0.0)
     return rows.groupBy("peers").agg(
-        *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(FEATURES)],
+        F.count("*").alias("n"), *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(FEATURES)],
         *[(F.covar_pop(FEATURES[i], FEATURES[j]) + floor(i, j)).alias(f"c_{i}_{j}") for i, j in cells])
 
 
-def robust_estimates(rows: DataFrame, share: float, steps: int) -> DataFrame:
-    """Regularised minimum-covariance-determinant estimates for each group ``peers``.
+def robust_moments(rows: DataFrame, share: float, steps: int) -> DataFrame:
+    """Regularised minimum-covariance-determinant estimates for each group ``peers``: the number ``n``
+    of rows they rest on, the centre ``m_i`` and the covariance ``c_i_j``.
 
     The start is the median and a robust spread of every feature. Each concentration step keeps
     the ``share`` of a group's rows that lie nearest to its centre and estimates centre and
@@ -124,23 +126,37 @@ def robust_estimates(rows: DataFrame, share: float, steps: int) -> DataFrame:
     estimates = _with_factor(quantiles.select(
         "peers", *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i, _ in enumerate(FEATURES)],
         *[(spread(i) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, _ in enumerate(FEATURES) for j in range(i + 1)]))
-    for _ in range(steps):
+    for step in range(steps):
         measured = _distances(rows, estimates)
         cut = measured.groupBy("peers").agg(F.percentile_approx("distance", share, 1000).alias("cut"))
-        estimates = _with_factor(_moments(_beside_peers(measured, cut).where("distance <= cut")))
-    return estimates
+        moments = _moments(_beside_peers(measured, cut).where("distance <= cut"))
+        if step < steps - 1:
+            estimates = _with_factor(moments)
+    return cut_lineage(moments)
+
+
+def _blended(moments: DataFrame, groups: DataFrame) -> DataFrame:
+    """Moments of each source's documents, drawn towards those of its language.
+
+    The language counts like ``LANGUAGE_ROWS`` documents of the source, so a source's own estimate
+    gains weight smoothly as it grows.
+    """
+    names = [c for c in moments.columns if c not in ("peers", "n")]
+    wider = moments.select(F.col("peers").alias("wider"), *[F.col(c).alias(f"w_{c}") for c in names])
+    own = F.col("n") / (F.col("n") + LANGUAGE_ROWS)
+    return moments.join(groups, "peers").join(wider, "wider").select(
+        "peers", *[(own * F.col(c) + (1 - own) * F.col(f"w_{c}")).alias(c) for c in names])
 
 
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", language: str = "lang",
-                  source: str = "source", share: float = 0.75, steps: int = 3, cutoff: float = 20.0,
-                  least_peers: int = 200) -> DataFrame:
+                  source: str = "source", share: float = 0.75, steps: int = 3, cutoff: float = 20.0) -> DataFrame:
     """One row per document: ``doc_id, row_key``, the counts of ``text_statistics``, ``base_failed``,
     ``distance`` and ``kept``. ``row_key`` tells which row of ``docs`` is meant.
 
     ``base_failed`` marks texts under ten words and those with over a fifth of their words in
     repeated windows of five. The others are kept unless the squared Mahalanobis distance of
     their transformed statistics from the robust centre of their language and source is over
-    ``cutoff``. Sources with under ``least_peers`` documents of a language are pooled by language.
+    ``cutoff``. The fewer documents a source has, the more its estimate follows its language's.
 
     Missing languages and sources are groups of their own. Missing and empty texts have no words
     and fail. Repeated rows are judged alike and all returned. No rows give no rows.
@@ -150,13 +166,12 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     counted = cut_lineage(text_statistics(plain))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = counted.withColumn("base_failed", failed).select("*", *_features())
-    sizes = rows.where("not base_failed").groupBy("_language", "_source").agg(
-        F.when(F.count("*") >= least_peers, F.xxhash64(F.lit(1), "_language", F.lit(2), "_source"))
-        .otherwise(F.xxhash64(F.lit(0), "_language")).alias("peers")).toDF("_l", "_s", "peers")
-    grouped = rows.join(sizes, rows["_language"].eqNullSafe(sizes["_l"]) & rows["_source"].eqNullSafe(sizes["_s"]), "left")
-    peers = cut_lineage(grouped.where("not base_failed").select(
-        "row_key", "peers", F.pmod("row_key", F.lit(DEALS)).cast("int").alias("deal"), *FEATURES))
-    judged = _distances(peers, robust_estimates(peers, share, steps)).groupBy("row_key").agg(F.first("distance").alias("distance"))
+    peers = cut_lineage(rows.where("not base_failed").select(
+        "row_key", F.xxhash64(F.lit(1), "_language", F.lit(2), "_source").alias("peers"), F.xxhash64(F.lit(0), "_language").alias("wider"),
+        F.pmod("row_key", F.lit(DEALS)).cast("int").alias("deal"), *FEATURES))
+    both = peers.select(F.explode(F.array("peers", "wider")).alias("peers"), "deal", *FEATURES)
+    blended = _blended(robust_moments(both, share, steps), peers.select("peers", "wider").distinct())
+    judged = _distances(peers, _with_factor(blended)).groupBy("row_key").agg(F.first("distance").alias("distance"))
     return (counted.withColumn("base_failed", failed).join(judged, "row_key", "left")
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff))
             .drop("_language", "_source"))

@@ -39,6 +39,18 @@ def test_outliers_go_and_ordinary_texts_stay(make_docs):
     assert quality.drop_poor_quality(docs.limit(0)).count() == 0
 
 
+def test_distances_grow_smoothly_with_a_source(spark):
+    """One more document in a small source hardly moves the others' distances, at any size of it."""
+    rng = random.Random(4)
+    word = lambda longest: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, longest)))
+    rows = [(i, " ".join(word(9 if i < 400 else 14) for _ in range(60)), "en", "large" if i < 400 else "small") for i in range(601)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").cache()
+    found = [{r["doc_id"]: r["distance"] for r in quality.judge_quality(docs.where(f"doc_id < {n}")).where("doc_id >= 400").collect()}
+             for n in (599, 600, 601)]
+    for fewer, more in zip(found, found[1:]):
+        assert all(abs(more[i] - d) < 0.05 * (1 + d) for i, d in fewer.items())
+
+
 def test_short_lines_repeated_in_mixed_order_go(make_docs):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9)))
