@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,8 +17,9 @@ from clickwire.llm.common import utf8
 from clickwire.llm.encoding import WordEncoder, remembered
 
 MARKER = "▁"  # stands for a space
-NORMAL, UNKNOWN, CONTROL, USER_DEFINED = 1, 2, 3, 4
+NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 UNIGRAM, BPE = 1, 2
+JOINED = 256  # words encoded as one text
 
 
 def _parsed(model: bytes):
@@ -61,31 +63,61 @@ def rebuild_tokenizer(model: bytes, prefix: bool = True):
 
 
 def piece_encoder(model: bytes):
-    """A function from UTF-8 texts to ids as little-endian 32-bit numbers.
+    """A function from UTF-8 texts to ids as little-endian 32-bit numbers, the same as SentencePiece's.
 
     If no piece has a space after another character, and the normaliser leaves spaces alone, a
     text's ids are those of its words with the spaces before them, and each distinct one is
-    encoded once. Each is then also given to the SentencePiece library; where the two differ,
-    its ids hold, so the results always are SentencePiece's own. Other models encode whole texts.
+    encoded once, many joined to one text. Other models encode whole texts. Whatever is encoded
+    is also given to the SentencePiece library; where the two differ, its ids hold.
     """
     import sentencepiece
 
     spec = _parsed(model)
     normal = spec.normalizer_spec
+    official = sentencepiece.SentencePieceProcessor(model_proto=model)
     inner = any(MARKER in p.piece.lstrip(MARKER) for p in spec.pieces)
     if inner or normal.precompiled_charsmap or normal.remove_extra_whitespaces or not normal.add_dummy_prefix:
         whole = rebuild_tokenizer(model)
-        return lambda text: np.array(whole.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-    tokenizer, official = rebuild_tokenizer(model, prefix=False), sentencepiece.SentencePieceProcessor(model_proto=model)
-
-    def encode(new: list[bytes]) -> list[list[int]]:
-        ours = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-        # it puts a space before each text itself, but none before an empty one
-        theirs = official.encode([w[1:].decode() for w in new], num_threads=1)
-        return [a if a == b or word == b" " else b for word, a, b in zip(new, ours, theirs)]
 
+        def encode_whole(text: bytes) -> bytes:
+            ours, theirs = whole.encode(text.decode(), add_special_tokens=False).ids, official.encode(text.decode())
+            return np.array(ours if ours == theirs else theirs, "<u4").tobytes()
+
+        return encode_whole
+    tokenizer = rebuild_tokenizer(model, prefix=False)
+    begins = np.array([p.piece.startswith(MARKER) for p in spec.pieces])
+
+    def encode(new: list[bytes]) -> Iterator[bytes]:
+        """A word with one space before it begins where a piece with the marker does."""
+        single = [w for w in new if len(w) > 1 and w[1:2] != b" "]
+        known = {}
+        joined = [single[at:at + JOINED] for at in range(0, len(single), JOINED)]
+        texts = [b"".join(words).decode() for words in joined]
+        for words, text, found in zip(joined, texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            starts = np.flatnonzero(begins[ids])
+            if len(starts) == len(words) and found.ids == official.encode(text[1:]):
+                stored, edges = ids.tobytes(), (4 * starts).tolist() + [4 * len(ids)]
+                known.update(zip(words, (stored[a:b] for a, b in zip(edges, edges[1:]))))
+        for word in new:  # SentencePiece puts a space before each text itself, but none before an empty one
+            yield known.get(word) or np.array(official.encode(word[1:].decode()) if word != b" " else lone_space, "<u4").tobytes()
+
+    lone_space = tokenizer.encode(" ", add_special_tokens=False).ids
     words = re.compile(rb" +[^ ]*").findall
-    return WordEncoder(encode, split=lambda text: words(b" " + text) if text else [])
+    return WordEncoder(encode, split=lambda text: words(b" " + text.replace(MARKER.encode(), b" ")) if text else [])
+
+
+def piece_decoder(model: bytes):
+    """A function from ids (little-endian 32-bit numbers) to the UTF-8 text they stand for."""
+    spec = _parsed(model)
+    prefix = spec.normalizer_spec.add_dummy_prefix
+    table = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(MARKER, " ").encode() for p in spec.pieces]
+
+    def decode(ids: bytes) -> bytes:
+        text = b"".join(map(table.__getitem__, array("I", ids)))
+        return text[1:] if prefix and text.startswith(b" ") else text
+
+    return decode
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
@@ -98,14 +130,11 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
 
     @F.arrow_udf("struct<n_ids: int, ids: binary, round_trip: boolean>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, tokenizer = remembered(piece_encoder, model), rebuild_tokenizer(model)
+        encode, decode = remembered(piece_encoder, model), piece_decoder(model)
         for texts in batches:
             known = list(utf8(texts))
             ids = [encode(t) for t in known]
-            same = []
-            for at in range(0, len(ids), 64):
-                back = tokenizer.decode_batch([np.frombuffer(i, "<u4").tolist() for i in ids[at:at + 64]], skip_special_tokens=False)
-                same += [b.encode() == t for b, t in zip(back, known[at:at + 64])]
+            same = [decode(i) == t for i, t in zip(ids, known)]
             yield pa.StructArray.from_arrays(
                 [pa.array([len(i) // 4 for i in ids], pa.int32()), pa.array(ids, pa.binary()), pa.array(same)],
                 ["n_ids", "ids", "round_trip"])
