@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+import re
+import unicodedata
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
-# Words remembered by one worker, about 150 MB; then it starts anew.
-MEMORY = 750_000
-MARKS = b".,;:!?"
+# Words remembered by one worker in each of two generations, about 100 MB each.
+MEMORY = 600_000
+# Runs that a split at white space, letters, digits and marks never joins, and clitics.
+PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d+|(?:[^\w\s]+|_+)+")
 _latest: dict[tuple, "WordEncoder"] = {}
 
 
@@ -26,54 +31,83 @@ class WordEncoder:
     """Encodes texts word by word through a memory of the words seen.
 
     Fits tokenizers that never join characters across white space. ``encode`` takes a list of
-    distinct words and returns their ids. Words repeat so often that texts are encoded several
-    times faster than as a whole, and the batch of new words can use many threads.
+    distinct words and returns the ids of each, as numbers or as their bytes. Words repeat so
+    often that texts are encoded several times faster than as a whole.
+
+    The memory has two generations. When the younger one is full it becomes the older one, and
+    words met again move up, so frequent words are never forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]], split=bytes.split, dtype="<u4"):
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int] | bytes]], split=bytes.split, dtype="<u4"):
         self._encode, self._split, self._dtype = encode, split, dtype
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def __call__(self, text: bytes) -> bytes:
         """The text's ids, each as a little-endian number."""
         words = self._split(text)
-        new = [w for w in set(words) if w not in self._known]
-        if new:
-            if len(self._known) + len(new) > MEMORY:
-                self._known.clear()
-                new = list(set(words))
-            for word, ids in zip(new, self._encode(new)):
-                self._known[word] = np.array(ids, self._dtype).tobytes()
+        missing = set(words).difference(self._known)
+        if missing:
+            self._learn(missing, words)
         return b"".join(map(self._known.__getitem__, words))
 
+    def _learn(self, missing: set[bytes], words: list[bytes]) -> None:
+        if len(self._known) + len(missing) > MEMORY and self._known:
+            self._older, self._known = self._known, {}
+            missing = set(words)
+        new = []
+        for word in missing:
+            ids = self._older.get(word)
+            if ids is None:
+                new.append(word)
+            else:
+                self._known[word] = ids
+        for word, ids in zip(new, self._encode(new) if new else ()):
+            self._known[word] = ids if isinstance(ids, bytes) else np.array(ids, self._dtype).tobytes()
+
 
 def tokenizer_path(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _core(word: bytes) -> tuple[bytes, bytes]:
-    """A word in lower case and the marks after it, which are tokens of their own after a letter or digit."""
-    core = word.rstrip(MARKS)
-    if not core or b"<|" in word or not core[-4:].decode(errors="ignore")[-1:].isalnum():
-        return word, b""
-    return core.lower(), word[len(core):]
-
-
 def word_piece_encoder(definition: str) -> WordEncoder:
-    """An encoder for a tokenizers-library definition (its JSON text) that drops white space and case."""
-    from tokenizers import Tokenizer
+    """An encoder for a tokenizers-library definition (its JSON text) that drops white space and
+    case, splits letters, digits and marks from each other, and works on bytes.
+
+    Runs of plain letters go straight to the library's BPE model, in its alphabet of bytes.
+    Anything else takes the whole way through its normaliser and splitter.
+    """
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_str(definition)
-    known: dict[bytes, list[int]] = {}
-
-    def encode(words: list[bytes]) -> Iterable[list[int]]:
-        parts = [_core(w) for w in words]
-        new = list({p for pair in parts for p in pair if p not in known})
-        if len(known) + len(new) > MEMORY:
-            known.clear()
-            new = list({p for pair in parts for p in pair})
-        found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update(zip(new, (e.ids for e in found)))
-        return (known[core] + known[marks] for core, marks in parts)
-
-    return WordEncoder(encode)
+    model, plain = tokenizer.model, re.compile("[a-zß-öø-ÿ]+").fullmatch
+    byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    in_bytes = str.maketrans({chr(c): byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)})
+    odd = re.compile(r"<\||[İΣ]").search  # special tokens, and capitals whose small form is two characters or depends on its place
+
+    def whole(text: str) -> bytes:
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def letters(text: str) -> bytes:
+        found = model.tokenize(text if text.isascii() else text.translate(in_bytes))
+        return array("I", [t.id for t in found]).tobytes()
+
+    @lru_cache(maxsize=10_000)
+    def marks(text: str) -> bytes:
+        return whole(text)
+
+    def encode(words: list[bytes]) -> Iterator[bytes]:
+        for word in words:
+            as_is = word.decode()
+            text = as_is.lower()
+            if plain(text):
+                yield letters(text)
+            elif plain(text[:-1]) and text[-1] in ".,;:!?":
+                yield letters(text[:-1]) + marks(text[-1])
+            elif odd(as_is) or not text.isprintable() or not unicodedata.is_normalized("NFC", as_is):
+                yield whole(as_is)
+            else:
+                yield b"".join([letters(p) if plain(p) else marks(p) for p in PARTS.findall(text)])
+
+    # capitals are the same words, but not in a special token
+    return WordEncoder(encode, split=lambda text: (text if b"<|" in text else text.lower()).split())
