@@ -30,6 +30,16 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\x00null")) for c in sorted(docs.columns)])
 
 
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def if_small(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``rows`` (stored, narrow ones) marked for a broadcast join if there are at most ``most``, else as they are."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order; a missing text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwire.llm.common import WHITE_SPACE, cut_lineage, row_key, words
+from clickwire.llm.common import WHITE_SPACE, cut_lineage, let, row_key, words
 
 WINDOW = 5
 DEALS = 16
@@ -24,13 +24,13 @@ def _repeated_words(tokens: Column) -> Column:
 
     def covered(hashes: Column) -> Column:
         ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        again = _let(ordered, lambda rows: F.filter(rows, lambda entry, j: _beside(rows, entry, j)))
+        again = let(ordered, lambda rows: F.filter(rows, lambda entry, j: _beside(rows, entry, j)))
         places = F.array_sort(F.transform(again, lambda e: e["i"]))
-        return _let(places, lambda p: F.aggregate(
+        return let(places, lambda p: F.aggregate(
             F.transform(p, lambda at, j: F.least(F.lit(WINDOW), F.coalesce(F.get(p, j + 1) - at, F.lit(WINDOW)))),
             F.lit(0), lambda total, step: total + step))
 
-    return F.when(F.size(tokens) <= WINDOW, F.lit(0)).otherwise(_let(windows, lambda hashes: F.when(
+    return F.when(F.size(tokens) <= WINDOW, F.lit(0)).otherwise(let(windows, lambda hashes: F.when(
         F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(covered(hashes))))
 
 
@@ -40,11 +40,6 @@ def _beside(rows: Column, entry: Column, at: Column) -> Column:
     return same(at - 1) | same(at + 1)
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once per row."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without ``text``, with counts of its words, symbols, repeated lines and repeated words."""
     count = lambda pattern: F.regexp_count(F.col("_text"), F.lit(pattern)).cast("long")
@@ -55,7 +50,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("_text", WHITE_SPACE, "")).cast("long").alias("word_chars"),
         count("[#*$%&|<>]").alias("n_symbols"),
-        _let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"),
+        let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"),
         F.size(lines).cast("long").alias("n_lines"),
         _repeated_words(F.col("_words")).cast("long").alias("n_repeat_words"),
         count(r"\p{Lu}").alias("n_capitals"),

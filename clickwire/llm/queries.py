@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwire.llm import fingerprints, html_text, licenses, packing, quality, sentencepieces, simhash, token_counts, toxicity
+from clickwire.llm import decontamination, fingerprints, html_text, licenses, packing, quality, sentencepieces, simhash, token_counts, toxicity
 from clickwire.llm.encoding import tokenizer_path
 from clickwire.sources.tables import read_table
 
@@ -78,3 +78,10 @@ def sentence_piece_ids(spark: SparkSession, folder: str, tokenizers: str | None
     """Each document as SentencePiece ids, and whether decoding them gives the text back."""
     model = Path(tokenizer_path(tokenizers, SENTENCE_PIECES)).read_bytes()
     return sentencepieces.encode_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document comes from benchmark items, and from which of them."""
+    found = decontamination.shared_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
