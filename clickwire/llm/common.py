@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from clickwire.config import checkpoint_root
 
 # Words are runs of anything but the six ASCII white-space characters, in SQL (Java) syntax.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# Characters that lower() changes although they are not among A-Z.
+OTHER_CAPITALS = r"[[\p{Lu}\p{Lt}\p{Nl}\p{So}]&&[^\x00-\x7F]]"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -40,6 +43,11 @@ def if_small(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
+def lower_ascii(text: Column) -> Column:
+    """A text with A-Z in lower case and everything else as it is."""
+    return F.when(text.rlike(OTHER_CAPITALS), F.translate(text, string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.lower(text))
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order; a missing text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")

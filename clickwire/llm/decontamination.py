@@ -5,19 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwire.llm.common import cut_lineage, if_small, let, row_key
+from clickwire.llm.common import cut_lineage, if_small, let, lower_ascii, row_key
 
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Characters that lower() changes although they are not among A-Z.
-OTHER_CAPITALS = r"[[\p{Lu}\p{Lt}\p{Nl}\p{So}]&&[^\x00-\x7F]]"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def plain_words(text: Column) -> Column:
     """The words of a text: runs of digits, letters and anything beyond ASCII, with A-Z in lower case."""
-    known = F.coalesce(text, F.lit(""))
-    lowered = F.when(known.rlike(OTHER_CAPITALS), F.translate(known, UPPER, LOWER)).otherwise(F.lower(known))
-    return F.array_remove(F.split(lowered, BETWEEN), "")
+    return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), BETWEEN), "")
 
 
 def _runs(tokens: Column, length: int, make) -> Column:
