@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickwire.plans import clients, erasure, exports, generators, requests, streams, topics
+from clickwire.plans import client_streams, clients, erasure, exports, generators, requests, streams, topics, traffic
 
 QUERIES = {
     "client_erasure": erasure.client_erasure,
@@ -10,6 +10,11 @@ QUERIES = {
     "mixed_format_request_table": clients.mixed_format_request_table,
     "watermark_loss_profile": clients.watermark_loss_profile,
     "related_search_terms": clients.related_search_terms,
+    "silent_client_alerts": client_streams.silent_client_alerts,
+    "clients_on_both_topics": client_streams.clients_on_both_topics,
+    "previous_request_lookup": traffic.previous_request_lookup,
+    "client_reach_over_ranges": traffic.client_reach_over_ranges,
+    "unusual_agent_traffic": traffic.unusual_agent_traffic,
     "agent_counts": requests.agent_counts,
     "top_agents": requests.top_agents,
     "interval_agent_counts": requests.interval_agent_counts,

@@ -3,7 +3,7 @@
 A payload is valid when it is valid UTF-8 holding exactly one JSON object with string
 ``uuid``, ``origin`` and ``ip``, an integer ``timestamp`` that fits 64 bits, numeric
 ``latitude``, ``longitude`` and ``price``, and ``userAgent`` absent, null or a string.
-Other members are ignored. Spark's lenient readers turn a missing member into NULL and a
+Other members are ignored, repeated ones too. Spark's lenient readers turn a missing member into NULL and a
 number into a string, which would silently grow the NULL-agent group; here every member's
 JSON type is checked from the parsed variant instead.
 """
@@ -52,6 +52,20 @@ def _is_number(kind: Column) -> Column:
     return (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
 
 
+def _without_ignored(text: Column) -> Column:
+    """The object again with its request members only, if it is valid JSON and has none of them twice.
+
+    The variant parser rejects any repeated name, also where it does not matter. What it rejects
+    is checked here by readers that skip values, inside both wrappers as above.
+    """
+    names = F.json_object_keys(text)
+    known = F.filter(names, lambda n: n.isin(*_MEMBERS))
+    valid = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))).eqNullSafe(F.array(F.lit("v")))
+    repeated = F.size(known) != F.size(F.array_distinct(known))
+    return F.when(valid & ~repeated, F.to_json(F.from_json(text, _AS_VARIANTS)))
+
+
 def parse_json_requests(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add the eight request fields and ``reason`` (NULL when the payload is valid).
 
@@ -71,14 +85,17 @@ def parse_json_requests(messages: DataFrame, value: str = "value") -> DataFrame:
     text = F.col(value).cast("string")
     keep = [c for c in messages.columns if c not in REQUEST_FIELDS]
     v = F.col("_json")
-    parsed = messages.select(*keep, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_json"))
+    bracketed = lambda t: F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    once = messages.select(*keep, bracketed(text).alias("_once"))
+    freed = once.select(*keep, "_once", F.when(F.col("_once").isNull(), _without_ignored(text)).alias("_freed"))
+    parsed = freed.select(*keep, "_freed", F.coalesce(F.col("_once"), bracketed(F.col("_freed"))).alias("_json"))
     members = parsed.select(
         *keep,
         "_json",
-        (
+        (F.col("_freed").isNull() & (
             F.variant_get(v, "$[1]", "variant").isNotNull()
             | (F.instr(text, "]") > 0) & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
-        ).alias("_more"),
+        )).alias("_more"),
         F.try_variant_get(v, "$[0]", _AS_VARIANTS).alias("_m"),
     )
     k = {m: F.schema_of_variant(F.col("_m." + m)) for m in _MEMBERS}

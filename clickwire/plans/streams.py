@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwire.config import run_dir
 from clickwire.plans.sql_snippets import JSON_FIELDS_SQL, JSON_VALID_SQL
-from clickwire.schema import REQUEST_FIELDS
+from clickwire.schema import REQUEST_FIELDS, TOPIC_SCHEMA
 from clickwire.sources.tables import AVRO_MESSAGES, JSON_MESSAGES
-from clickwire.sources.topics import stream_kafka, stream_topic
+from clickwire.sources.topics import read_topic, stream_kafka, stream_topic
 from clickwire.streaming import jobs
 
 REPLAY = {"availableNow": True}
@@ -65,23 +65,23 @@ def _ranking(spark, folder, payload_format, by_browser, bad_payloads, out, conso
     key = "browser" if by_browser else "user_agent"
     query = jobs.start_running_ranking(decoded, sink, ckpt, key=key, by_browser=by_browser, console=console, trigger=REPLAY)
     run_to_end(query)
-    return jobs.read_ranking(spark, sink, last_batch(query))
+    return jobs.read_ranking(spark, sink, last_batch(query), key)
 
 
 def running_agent_ranking(spark: SparkSession, folder: str, bad_payloads: str = "skip", out: str | None = None,
-                          console: bool = False) -> DataFrame:
+                          console: bool = True) -> DataFrame:
     """Running count per raw agent over the Avro topic, the whole ranking after every trigger.
 
-    With ``console`` the first 20 rows are also printed after every trigger, untruncated.
+    The first 20 rows are also printed after every trigger, untruncated, unless ``console`` is off.
     """
     return _ranking(spark, folder, jobs.AVRO, False, bad_payloads, out, console, "running_agent_ranking")
 
 
 def json_topic_running_ranking(spark: SparkSession, folder: str, bad_payloads: str = "skip", out: str | None = None,
-                               console: bool = False) -> DataFrame:
+                               console: bool = True) -> DataFrame:
     """Running count per raw agent over the JSON topic, the whole ranking after every trigger.
 
-    With ``console`` the first 20 rows are also printed after every trigger, untruncated.
+    The first 20 rows are also printed after every trigger, untruncated, unless ``console`` is off.
     """
     return _ranking(spark, folder, jobs.JSON, False, bad_payloads, out, console, "json_topic_running_ranking")
 
@@ -123,18 +123,24 @@ def topic_stream_read(spark: SparkSession, folder: str, topic: str = JSON_MESSAG
     """Every message of a topic exactly once, all seven columns unchanged.
 
     ``topic`` is 'json_messages' or 'avro_messages'. With ``bootstrap_servers`` it is any topic
-    of that Kafka cluster instead, ``max_messages_per_trigger`` caps a trigger, and ``options``
-    are handed to the consumer.
+    of that Kafka cluster instead, and ``options`` are handed to the consumer.
+    ``max_messages_per_trigger`` caps a trigger. Offline, where a trigger takes whole files, the
+    messages are first dealt into files of that size.
     """
     sink, ckpt = _paths(spark, "topic_stream_read", out)
     if bootstrap_servers:
         source = stream_kafka(spark, bootstrap_servers, topic, max_offsets_per_trigger=max_messages_per_trigger, options=options)
     elif topic in _TABLES.values():
-        source = stream_topic(spark, folder, topic, max_files_per_trigger)
+        if max_messages_per_trigger:
+            staged = f"{ckpt}-messages-{int(max_messages_per_trigger)}"
+            read_topic(spark, folder, topic).write.mode("ignore").option("maxRecordsPerFile", int(max_messages_per_trigger)).parquet(staged)
+            source = stream_topic(spark, staged, max_files_per_trigger=1)
+        else:
+            source = stream_topic(spark, folder, topic, max_files_per_trigger)
     else:
         raise ValueError(f"topic must be one of {sorted(_TABLES.values())}, not {topic!r}")
     run_to_end(jobs.start_topic_copy(source, sink, ckpt, trigger=REPLAY))
-    return spark.read.parquet(sink)
+    return jobs.stored(spark, sink, TOPIC_SCHEMA)
 
 
 def topic_decode_quarantine(spark: SparkSession, folder: str, format: str = jobs.JSON,

@@ -68,6 +68,16 @@ def decode(messages: DataFrame, payload_format: str, bad_payloads: str = "fail")
     return apply_policy(parse(messages, payload_format), bad_payloads, where)
 
 
+def stored(spark, path: str, schema: str) -> DataFrame:
+    """The Parquet rows at ``path``: none while no trigger has written there, as on a topic without messages."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str | None):
     w = df.writeStream.option("checkpointLocation", checkpoint)
     if name:
@@ -122,15 +132,15 @@ def start_running_ranking(
     return _writer(counts, checkpoint, trigger, name).outputMode("complete").foreachBatch(emit).start()
 
 
-def read_ranking(spark, out: str, last_batch_id: int | None = None) -> DataFrame:
+def read_ranking(spark, out: str, last_batch_id: int | None = None, key: str = "user_agent") -> DataFrame:
     """The ranking written by the most recent trigger (``last_batch_id``, when known)."""
-    return _newest_slot(spark, out, last_batch_id)
+    return _newest_slot(spark, out, f"rank int, {key} string, count bigint", last_batch_id)
 
 
-def _newest_slot(spark, out: str, last_batch_id: int | None = None) -> DataFrame:
+def _newest_slot(spark, out: str, columns: str, last_batch_id: int | None = None) -> DataFrame:
     if last_batch_id is not None:
-        return spark.read.parquet(f"{out}/slot={last_batch_id % 2}").drop("batch_id")
-    both = spark.read.parquet(out)
+        return stored(spark, f"{out}/slot={last_batch_id % 2}", columns)
+    both = stored(spark, out, f"{columns}, batch_id int, slot int")
     last = both.select(F.max("batch_id")).scalar()
     return both.filter(F.col("batch_id") == last).drop("batch_id", "slot")
 
@@ -168,7 +178,7 @@ def start_arrival_batch_counts(
 
 
 def read_arrival_batch_counts(spark, out: str, key: str = "user_agent") -> DataFrame:
-    per_trigger = spark.read.parquet(out)
+    per_trigger = stored(spark, out, f"batch_start timestamp, {key} string, count bigint")
     return per_trigger.groupBy("batch_start", key).agg(F.sum("count").alias("count"))
 
 
@@ -206,8 +216,12 @@ def start_decode_quarantine(
     return _writer(parsed, checkpoint, trigger, name).foreachBatch(emit).start()
 
 
+_DECODED = ("topic string, partition int, offset bigint, key binary, value binary, " + f"{MESSAGE_TIME} timestamp, {REASON} string, "
+            "uuid string, origin string, ip string, user_agent string, timestamp bigint, latitude double, longitude double, price double")
+
+
 def read_lane(spark, out: str, lane: str, columns: list[str]) -> DataFrame:
-    every = spark.read.parquet(out)
+    every = stored(spark, out, f"{_DECODED}, lane string")
     return every.filter(F.col("lane") == lane).select(*columns)
 
 
@@ -347,7 +361,7 @@ def start_agent_dimension(
 
 def read_agent_dimension(spark, out: str, last_batch_id: int | None = None) -> DataFrame:
     """The current version of the agent dimension (written by ``last_batch_id``, when known)."""
-    return _newest_slot(spark, out, last_batch_id)
+    return _newest_slot(spark, out, "user_agent string, messages bigint, first_arrival timestamp, last_arrival timestamp", last_batch_id)
 
 
 def start_event_time_windows(
@@ -394,7 +408,8 @@ def start_event_time_windows(
 
 
 def _newest_windows(spark, out: str, key: str) -> DataFrame:
-    return spark.read.parquet(out).groupBy("window_start", "window_end", key, "held_out").agg(F.max_by("count", "batch_id").alias("count"))
+    rows = stored(spark, out, f"window_start timestamp, window_end timestamp, {key} string, held_out string, count bigint, batch_id int")
+    return rows.groupBy("window_start", "window_end", key, "held_out").agg(F.max_by("count", "batch_id").alias("count"))
 
 
 def read_event_time_windows(spark, out: str, key: str = "user_agent") -> DataFrame:
@@ -415,19 +430,20 @@ def start_throughput_meter(
     trigger: dict | None = None,
     name: str | None = None,
     log: Callable[[str], None] | None = None,
+    every: int = 1000,
 ) -> StreamingQuery:
     """Report cumulative messages per second while a stream runs.
 
     Each micro-batch (optionally after handing its rows to ``sink``, e.g. a publisher)
     records one row: batch id, messages, wall-clock end time. Cumulative count and rate
-    since the query started are computed from those rows, one per trigger, and logged.
-    With a per-trigger cap of 1,000 messages this reports every 1,000 sends.
+    since the query started are computed from those rows. The log has a line for every ``every``
+    messages; those sent by the same trigger share its time evenly.
     """
     import time
 
     log = log or _LOG.info
     started = time.time()
-    state = {"total": 0}
+    state = {"total": 0, "since": started}
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         if sink is not None:
@@ -441,16 +457,17 @@ def start_throughput_meter(
         row = spark.createDataFrame([(int(batch_id), int(n), float(now), float(started))],
                                     "batch_id bigint, messages bigint, ended double, started double")
         row.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        state["total"] += n
-        if log is not None:
-            elapsed = max(now - started, 1e-9)
-            log(f"{state['total']} messages, {state['total'] / elapsed:.1f} messages/s")
+        before, since = state["total"], state["since"]
+        state.update(total=before + n, since=now)
+        for total in range(every * (before // every + 1), before + n + 1, every):
+            elapsed = max(since + (now - since) * (total - before) / n - started, 1e-9)
+            log(f"{total} messages, {total / elapsed:.1f} messages/s")
 
     return _writer(messages, checkpoint, trigger, name).foreachBatch(emit).start()
 
 
 def read_throughput(spark, out: str) -> DataFrame:
-    rows = spark.read.parquet(out).select("batch_id", "messages", "ended", "started")
+    rows = stored(spark, out, "batch_id bigint, messages bigint, ended double, started double")
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = F.min("started").over(Window.partitionBy())
     cumulative = F.sum("messages").over(w)

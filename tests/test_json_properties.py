@@ -27,13 +27,13 @@ def _good_member(name, value):
 
 def _no_duplicates(pairs):
     keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
+    if any(k in NAMES and keys.count(k) > 1 for k in keys):
         raise ValueError("duplicate member")
     return dict(pairs)
 
 
 def model(text):
-    """Valid request fields, or None: one object, unique members, the eight typed fields."""
+    """Valid request fields, or None: one object, no request member twice, the eight typed fields."""
     try:
         obj = json.loads(text, object_pairs_hook=_no_duplicates, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except ValueError:
@@ -70,8 +70,8 @@ def payloads(draw):
     order = draw(st.permutations(names))
     text = "{" + ",".join(json.dumps(k) + ":" + json.dumps(members[k], ensure_ascii=draw(st.booleans())) for k in order) + "}"
     tail = draw(st.sampled_from(["", " ", "\n", " x", "{}", ",1", "]"]))
-    if draw(st.integers(min_value=0, max_value=9)) == 0 and names:
-        dup = names[0]
+    if draw(st.integers(min_value=0, max_value=9)) < 3 and names:
+        dup = draw(st.sampled_from([names[0], names[-1], *(n for n in names if n not in NAMES)]))
         text = text[:-1] + ("," if names else "") + json.dumps(dup) + ":" + json.dumps(members[dup]) + "}"
     return text + tail
 

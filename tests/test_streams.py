@@ -31,7 +31,9 @@ def _message(i, agent, arrival, created, partition=0):
 def _write_batch(folder, n, rows):
     schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
                         ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
-    pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(folder, f"batch-{n}.parquet"))
+    path = os.path.join(folder, f"batch-{n}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+    os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))  # files are read in the order of their times
 
 
 # The three batches of the worked example: agents arriving per batch, 300 s apart.
@@ -306,3 +308,33 @@ def test_both_topic_tables_are_read_by_name(spark, sf001):
         assert S.topic_stream_read(spark, sf001, name).count() == spark.read.parquet(f"{sf001}/{name}.parquet").count()
     with pytest.raises(ValueError, match="topic must be one of"):
         S.topic_stream_read(spark, sf001, "json")
+
+
+@pytest.mark.parametrize("with_file", [False, True])
+def test_empty_topics_give_no_rows(spark, scratch, with_file):
+    """Every consumer may start before the first message, or on a file without any."""
+    if with_file:
+        for name in ("json_messages", "avro_messages"):
+            _write_batch(scratch, 0, [])
+            os.rename(scratch + "/batch-0.parquet", f"{scratch}/{name}.parquet")
+    for query in (S.running_agent_ranking, S.json_topic_running_ranking, S.browser_family_running_ranking, S.arrival_batch_agent_counts,
+                  S.json_topic_batch_counts, S.arrival_batch_family_counts, S.topic_stream_read, S.topic_decode_quarantine,
+                  S.topic_to_request_table, S.agent_dimension_upsert, S.event_time_window_counts, S.event_time_family_window_counts):
+        assert query(spark, scratch).count() == 0, query.__name__
+    assert S.live_throughput_stream(spark, scratch).where("messages > 0").count() == 0
+
+
+def test_message_cap_holds_offline(spark, sf0001, scratch):
+    whole = spark.read.parquet(sf0001 + "/json_messages.parquet")
+    got = S.topic_stream_read(spark, sf0001, max_messages_per_trigger=100, out=scratch)
+    assert got.exceptAll(whole).count() == whole.exceptAll(got).count() == 0
+    batches = [json.loads(line) for name in sorted(os.listdir(scratch + "/sink/_spark_metadata")) if name.isdigit()
+               for line in open(f"{scratch}/sink/_spark_metadata/{name}").read().splitlines()[1:]]
+    assert max(pq.read_metadata(b["path"].removeprefix("file://")).num_rows for b in batches) <= 100 and len(batches) >= whole.count() / 100
+
+
+def test_throughput_is_reported_every_thousand_messages(spark, sf001, scratch):
+    lines = []
+    S.run_to_end(jobs.start_throughput_meter(stream_topic(spark, sf001, "json_messages"), scratch + "/m", scratch + "/c", trigger=S.REPLAY, log=lines.append))
+    total = spark.read.parquet(sf001 + "/json_messages.parquet").count()
+    assert [int(line.split()[0]) for line in lines] == list(range(1000, total + 1, 1000))
