@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickwire.plans import client_streams, clients, erasure, exports, generators, requests, streams, topics, traffic
+from clickwire.plans import client_streams, clients, erasure, exports, generators, places, requests, streams, topics, traffic
 
 QUERIES = {
     "client_erasure": erasure.client_erasure,
@@ -15,6 +15,9 @@ QUERIES = {
     "previous_request_lookup": traffic.previous_request_lookup,
     "client_reach_over_ranges": traffic.client_reach_over_ranges,
     "unusual_agent_traffic": traffic.unusual_agent_traffic,
+    "search_value_table": streams.search_value_table,
+    "request_table_layout": places.request_table_layout,
+    "busy_request_regions": places.busy_request_regions,
     "agent_counts": requests.agent_counts,
     "top_agents": requests.top_agents,
     "interval_agent_counts": requests.interval_agent_counts,

@@ -13,9 +13,11 @@ the streams themselves (``jobs.decode``) stop at the first one unless told to sk
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwire.config import run_dir
+from clickwire.functions.urls import search_term
 from clickwire.plans.sql_snippets import JSON_FIELDS_SQL, JSON_VALID_SQL
 from clickwire.schema import REQUEST_FIELDS, TOPIC_SCHEMA
 from clickwire.sources.tables import AVRO_MESSAGES, JSON_MESSAGES
@@ -173,6 +175,20 @@ def topic_to_request_table(spark: SparkSession, folder: str, out: str | None = N
     return jobs.read_request_table(spark, table)
 
 
+def search_value_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Requests and total price per day of request time and search term, each request counted once.
+
+    It rests on the request table that the JSON topic keeps current: a late request counts on its
+    own past day, a newer copy replaces what the older one added, and messages that are read again
+    change nothing. Run again with the same ``out`` to take in what has arrived since.
+    """
+    table = topic_to_request_table(spark, folder, out)
+    day = F.to_date(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
+    by_origin = table.groupBy(day.alias("day"), "origin").agg(F.count("*").alias("n"), F.sum("price").alias("price"))
+    return by_origin.groupBy("day", search_term(F.col("origin")).alias("term")).agg(
+        F.sum("n").alias("requests"), F.sum("price").alias("total_price"))
+
+
 def agent_dimension_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every agent seen on the JSON topic with message count and first and last arrival."""
     sink, ckpt = _paths(spark, "agent_dimension_upsert", out)
@@ -225,6 +241,14 @@ SELECT uuid, origin, ip, user_agent, timestamp, latitude, longitude, price FROM
   FROM json_messages WHERE {JSON_VALID_SQL}) WHERE r = 1
 """
 
+SEARCH_VALUE_TABLE_SQL = f"""
+SELECT CAST(make_timestamp(timestamp * 1000000) AS DATE) AS day,
+       CASE WHEN regexp_matches(origin, '^[^?#]*\\?([^&#]*&)*?q=') THEN
+         url_decode(replace(regexp_extract(origin, '^[^?#]*\\?(?:[^&#]*&)*?q=([^&#]*)', 1), '+', '%2B')) END AS term,
+       count(*) AS requests, sum(price) AS total_price
+FROM ({TOPIC_TO_REQUEST_TABLE_SQL}) GROUP BY 1, 2
+"""
+
 TOPIC_STREAM_READ_SQL = """
 SELECT key, value, topic, partition, "offset", CAST(timestamp AS TIMESTAMP) AS timestamp, timestampType
 FROM json_messages

@@ -29,15 +29,14 @@ def stream_topic(
     """An unbounded read of an offline topic, from its earliest message.
 
     ``folder`` holds the topic's Parquet files; with ``name`` only ``<name>.parquet`` is
-    read. New files are picked up as they land, oldest first. The per-trigger cap counts
+    read, a file or a folder of files, which need not exist yet. New files are picked up as they land, oldest first. The per-trigger cap counts
     files here; on Kafka it counts messages (``max_offsets_per_trigger``).
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    # as a pattern, the path may match nothing until the first message
+    return reader.parquet(folder if name is None else table_path(folder, f"[{name[0]}]{name[1:]}"))
 
 
 def stream_kafka(

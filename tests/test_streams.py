@@ -124,6 +124,7 @@ def test_upserts_match_reference(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same_rows(S.agent_dimension_upsert(spark, folder), folder, S.AGENT_DIMENSION_UPSERT_SQL)
         assert_same_rows(S.topic_to_request_table(spark, folder), folder, S.TOPIC_TO_REQUEST_TABLE_SQL)
+        assert_same_rows(S.search_value_table(spark, folder), folder, S.SEARCH_VALUE_TABLE_SQL)
     assert_same_rows(S.topic_stream_read(spark, sf001), sf001, S.TOPIC_STREAM_READ_SQL)
 
 
@@ -319,7 +320,7 @@ def test_empty_topics_give_no_rows(spark, scratch, with_file):
             os.rename(scratch + "/batch-0.parquet", f"{scratch}/{name}.parquet")
     for query in (S.running_agent_ranking, S.json_topic_running_ranking, S.browser_family_running_ranking, S.arrival_batch_agent_counts,
                   S.json_topic_batch_counts, S.arrival_batch_family_counts, S.topic_stream_read, S.topic_decode_quarantine,
-                  S.topic_to_request_table, S.agent_dimension_upsert, S.event_time_window_counts, S.event_time_family_window_counts):
+                  S.topic_to_request_table, S.search_value_table, S.agent_dimension_upsert, S.event_time_window_counts, S.event_time_family_window_counts):
         assert query(spark, scratch).count() == 0, query.__name__
     assert S.live_throughput_stream(spark, scratch).where("messages > 0").count() == 0
 
@@ -338,3 +339,18 @@ def test_throughput_is_reported_every_thousand_messages(spark, sf001, scratch):
     S.run_to_end(jobs.start_throughput_meter(stream_topic(spark, sf001, "json_messages"), scratch + "/m", scratch + "/c", trigger=S.REPLAY, log=lines.append))
     total = spark.read.parquet(sf001 + "/json_messages.parquet").count()
     assert [int(line.split()[0]) for line in lines] == list(range(1000, total + 1, 1000))
+
+
+def test_search_values_follow_late_and_newer_messages(spark, scratch):
+    """Made-up messages: the second trigger brings a request of a past day and a newer copy of an old one."""
+    topic, day = scratch + "/json_messages.parquet", 86400
+    os.makedirs(topic)
+    values = lambda: sorted(tuple(r) for r in S.search_value_table(spark, scratch, scratch + "/out").collect())
+    first = [_message(1, "a", T0, 10 * day), _message(2, "a", T0, 11 * day)]
+    _write_batch(scratch, 0, first)
+    os.rename(scratch + "/batch-0.parquet", topic + "/batch-0.parquet")
+    date = lambda n: dt.date(1970, 1, 1) + dt.timedelta(days=n)
+    assert values() == [(date(10), "1", 1, 3.5), (date(11), "1", 1, 3.5)] == values()
+    later = dt.timedelta(hours=1)
+    _write_batch(topic, 1, [first[0], _message(3, "a", T0 + later, 10 * day + 5), _message(2, "a", T0 + later, 12 * day)])
+    assert values() == [(date(10), "1", 2, 7.0), (date(12), "1", 1, 3.5)]
