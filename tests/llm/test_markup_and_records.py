@@ -3,7 +3,7 @@ import textwrap
 
 from pyspark.sql import functions as F
 
-from clickwire.llm import chat, html_text, licenses
+from clickwire.llm import chat, html_text, licenses, queries
 
 # Made-up pages.
 PAGE = ("<!DOCTYPE html><html><head><title>T</title><script>var a='</p>';</script></head><body><nav><ul><li><a href='/a'>Menu</a></li></ul></nav>"
@@ -113,3 +113,10 @@ def test_turns_are_put_in_order(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (None, 0, "user", "x"), (2, None, None, None)]
     found = chat.conversations(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()
     assert {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in found} == {1: [("user", "a"), ("assistant", "b")], 2: [(None, None)]}
+
+
+def test_license_scan_reads_each_documents_own_text(spark, sf0001):
+    docs = spark.read.parquet(sf0001 + "/documents.parquet")
+    own = docs.select("doc_id", licenses.digest(docs["text"]).alias("digest"))
+    found = queries.document_licenses(spark, sf0001).select("doc_id", "digest")
+    assert found.exceptAll(own).count() == own.exceptAll(found).count() == 0
