@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickwire.plans import client_streams, clients, erasure, exports, generators, places, requests, streams, topics, traffic
+from clickwire.plans import client_streams, clients, erasure, exports, generators, places, release, requests, streams, topics, traffic
 
 QUERIES = {
     "client_erasure": erasure.client_erasure,
@@ -18,6 +18,7 @@ QUERIES = {
     "search_value_table": streams.search_value_table,
     "request_table_layout": places.request_table_layout,
     "busy_request_regions": places.busy_request_regions,
+    "anonymised_request_release": release.anonymised_request_release,
     "agent_counts": requests.agent_counts,
     "top_agents": requests.top_agents,
     "interval_agent_counts": requests.interval_agent_counts,
