@@ -10,6 +10,8 @@ JSON type is checked from the parsed variant instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,11 +68,25 @@ def _without_ignored(text: Column) -> Column:
     return F.when(valid & ~repeated, F.to_json(F.from_json(text, _AS_VARIANTS)))
 
 
+def _as_encoded(request: Column, text: Column) -> Column:
+    """Whether ``text`` is, byte for byte, what ``json_value`` writes for this complete request.
+
+    Then every member has the right JSON kind and appears once, and nothing follows the object.
+    Missing members and strings read as non-finite numbers would be written back alike, so both are excluded.
+    """
+    required = [request[m].isNotNull() for m in _MEMBERS if m != "userAgent"]
+    finite = [F.abs(request[m]) < F.lit(float("inf")) for m in _NUMBER_MEMBERS]
+    return reduce(Column.__and__, [F.to_json(request) == text, *required, *finite])
+
+
 def parse_json_requests(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add the eight request fields and ``reason`` (NULL when the payload is valid).
 
     A topic's own ``timestamp`` column is kept as ``message_timestamp``.
 
+    A payload written just as ``json_value`` writes it is read by one typed pass and confirmed by
+    encoding it again, which takes half the time of the checks below. They are for all others:
+
     The payload is parsed once into a variant, wrapped in ``[...]``: the variant parser
     stops after one value, and inside the brackets anything after the payload's first value
     is a syntax error or a second array element. A ``]`` after that value would close the
@@ -82,8 +98,13 @@ def parse_json_requests(messages: DataFrame, value: str = "value") -> DataFrame:
     values.
     """
     messages = rename_message_time(messages)
-    text = F.col(value).cast("string")
-    keep = [c for c in messages.columns if c not in REQUEST_FIELDS]
+    columns = [c for c in messages.columns if c not in REQUEST_FIELDS]
+    whole = F.col(value).cast("string")
+    # with an option set, the optimizer does not split this into one parse per field
+    read = messages.select(*columns, F.from_json(whole, _AS_VALUES, {"mode": "PERMISSIVE"}).alias("_read"))
+    plain = read.select(*columns, F.when(_as_encoded(F.col("_read"), whole), F.col("_read")).alias("_plain"))
+    messages = plain.select(*columns, "_plain", F.when(F.col("_plain").isNull(), whole).alias("_other"))
+    text, keep = F.col("_other"), [*columns, "_plain", "_other"]
     v = F.col("_json")
     bracketed = lambda t: F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
     once = messages.select(*keep, bracketed(text).alias("_once"))
@@ -101,7 +122,7 @@ def parse_json_requests(messages: DataFrame, value: str = "value") -> DataFrame:
     k = {m: F.schema_of_variant(F.col("_m." + m)) for m in _MEMBERS}
     kinds = members.select(*keep, "_json", "_more", *[k[m].alias("_k_" + m) for m in _MEMBERS])
     k = {m: F.col("_k_" + m) for m in _MEMBERS}
-    reason = F.when(F.col(value).isNull(), F.lit("null value")).when(
+    reason = F.when(F.col("_plain").isNotNull(), F.lit(None)).when(F.col(value).isNull(), F.lit("null value")).when(
         F.length(F.col(value)) == 0, F.lit("empty value")
     ).when(~F.is_valid_utf8(text), F.lit("invalid utf-8")).when(
         v.isNull(), F.lit("not json")
@@ -114,11 +135,10 @@ def parse_json_requests(messages: DataFrame, value: str = "value") -> DataFrame:
     for m in _NUMBER_MEMBERS:
         reason = reason.when(F.coalesce(~_is_number(k[m]), F.lit(True)), F.lit(f"{m} missing or not a number"))
     reason = reason.when(~k["userAgent"].isin("STRING", "VOID"), F.lit("userAgent not a string"))
-    checked = kinds.select(*keep, "_json", reason.alias(REASON))
-    typed = checked.select(
-        *keep, REASON, F.when(F.col(REASON).isNull(), F.try_variant_get(v, "$[0]", _AS_VALUES)).alias("_v")
-    )
-    return typed.select(*keep, REASON, *[F.col("_v." + m).alias(n) for m, n in zip(_MEMBERS, REQUEST_FIELDS)])
+    checked = kinds.select(*columns, "_plain", "_json", reason.alias(REASON))
+    typed = checked.select(*columns, REASON, F.coalesce(
+        "_plain", F.when(F.col(REASON).isNull(), F.try_variant_get(v, "$[0]", _AS_VALUES))).alias("_v"))
+    return typed.select(*columns, REASON, *[F.col("_v." + m).alias(n) for m, n in zip(_MEMBERS, REQUEST_FIELDS)])
 
 
 def decode_json(messages: DataFrame, bad_payloads: str = "fail", value: str = "value") -> DataFrame:

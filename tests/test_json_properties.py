@@ -88,3 +88,15 @@ def test_decoder_agrees_with_model(spark, batch):
         else:
             assert row.reason is None, (text, row.reason)
             assert tuple(row[-8:]) == expected, text
+
+
+def test_payloads_in_the_encoder_s_own_form(spark):
+    """Made-up payloads as the encoder writes them, each with one member missing or of another kind."""
+    good = {"uuid": "u", "origin": "o/é \t", "ip": "", "userAgent": "a \"b\"", "timestamp": -5, "latitude": 1.0E-7, "longitude": -0.5, "price": 12345678.9}
+    write = lambda members: json.dumps(members, ensure_ascii=False, separators=(",", ":")).replace("1e-07", "1.0E-7").replace("12345678.9", "1.23456789E7")
+    texts = [write(good)] + [write({k: v for k, v in good.items() if k != name}) for name in NAMES]
+    texts += [write(good | {name: other}) for name in NAMES for other in ("NaN", "Infinity", "-Infinity", "7", 7, 7.0, None, True, [], {})]
+    texts += [write(good) + tail for tail in ("]", " ", "{}")] + [write(good).replace("-0.5", raw) for raw in ("NaN", "-.5")]
+    rows = decode_json(spark.createDataFrame([(t.encode(),) for t in texts], "value binary"), "keep").collect()
+    assert [None if r.reason else tuple(r[-8:]) for r in rows] == [model(t) for t in texts]
+    assert rows[0].reason is None
