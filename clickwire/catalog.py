@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickwire.plans import client_streams, clients, erasure, exports, generators, places, release, requests, streams, topics, traffic
+from clickwire.plans import client_streams, clients, erasure, exports, generators, places, release, requests, search_orders, streams, topics, traffic
 
 QUERIES = {
     "client_erasure": erasure.client_erasure,
@@ -10,6 +10,7 @@ QUERIES = {
     "mixed_format_request_table": clients.mixed_format_request_table,
     "watermark_loss_profile": clients.watermark_loss_profile,
     "related_search_terms": clients.related_search_terms,
+    "frequent_search_orders": search_orders.frequent_search_orders,
     "silent_client_alerts": client_streams.silent_client_alerts,
     "clients_on_both_topics": client_streams.clients_on_both_topics,
     "previous_request_lookup": traffic.previous_request_lookup,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwire.config import run_dir
+from clickwire.operators.as_of import latest_before
 from clickwire.operators.json_codec import parse_json_requests
 from clickwire.operators.payloads import MESSAGE_TIME, keep_valid
 from clickwire.plans.sql_snippets import JSON_FIELDS_SQL, JSON_VALID_SQL
@@ -16,32 +17,12 @@ HOUR = 3600
 
 
 def previous_request_lookup(spark: SparkSession, folder: str, slice_seconds: int = HOUR) -> DataFrame:
-    """Each message on the JSON topic with its client's last landed request from before it.
-
-    Both are put in one order of time for each client, and a message takes the last request
-    above it. That is done within slices of time, so a client with a large part of the traffic is
-    spread over many tasks. A message with no earlier request in its slice takes the last one of the
-    slices before, of which there is one row each.
-    """
-    found = F.struct(F.col("timestamp").alias("t"), F.col("uuid"), F.col("origin"))
-    landed = requests(spark, folder).select("ip", "timestamp", found.alias("found"))
-    messages = keep_valid(parse_json_requests(read_topic(spark, folder, JSON_MESSAGES))).select("partition", "offset", "ip", "timestamp")
-    sliced = lambda rows: rows.withColumn("slice", F.floor(F.col("timestamp") / int(slice_seconds)))
-    # a message stands before the requests of its own second, which are not previous
-    both = sliced(messages.withColumn("found", F.lit(None).cast(landed.schema["found"].dataType)).unionByName(landed, allowMissingColumns=True))
-    order = Window.partitionBy("ip", "slice").orderBy("timestamp", F.col("found").isNotNull(), "found.uuid")
-    within = F.last("found", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    looked_up = both.withColumn("within", within).where("found is null").drop("found")
-
-    ends = sliced(landed).groupBy("ip", "slice").agg(F.max(F.struct("found.t", "found.uuid", "found.origin")).alias("end"))
-    slices = ends.unionByName(looked_up.where("within is null").select("ip", "slice").distinct(), allowMissingColumns=True).groupBy(
-        "ip", "slice").agg(F.max("end").alias("end"))
-    earlier = Window.partitionBy("ip").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = slices.select("ip", "slice", F.last("end", ignorenulls=True).over(earlier).alias("before"))
-    last = F.coalesce("within", "before")
-    return looked_up.join(before, ["ip", "slice"], "left").select(
-        "partition", "offset", "ip", "timestamp", last["uuid"].alias("previous_uuid"), last["origin"].alias("previous_origin"),
-        last["t"].alias("previous_timestamp"))
+    """Each message on the JSON topic with its client's last landed request from before it, if any."""
+    landed = requests(spark, folder).select("ip", F.col("timestamp").alias("at"), F.struct("timestamp", "uuid", "origin").alias("fact"))
+    messages = keep_valid(parse_json_requests(read_topic(spark, folder, JSON_MESSAGES))).select("partition", "offset", "ip", F.col("timestamp").alias("at"))
+    return latest_before(messages, landed, ["ip"], slice_seconds).select(
+        "partition", "offset", "ip", F.col("at").alias("timestamp"), F.col("latest.uuid").alias("previous_uuid"),
+        F.col("latest.origin").alias("previous_origin"), F.col("latest.timestamp").alias("previous_timestamp"))
 
 
 PREVIOUS_REQUEST_LOOKUP_SQL = f"""
