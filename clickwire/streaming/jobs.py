@@ -238,6 +238,9 @@ def latest_per_uuid(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 _TABLE_COLUMNS = [*REQUEST_FIELDS, MESSAGE_TIME, "partition", "offset"]
+_TABLE_SCHEMA = ("uuid string, origin string, ip string, user_agent string, timestamp bigint, latitude double, longitude double, price double, "
+                 f"{MESSAGE_TIME} timestamp, partition int, offset bigint")
+_VERSION_SCHEMA = "last_batch bigint, folder string"
 
 
 def start_request_table_upsert(
@@ -270,34 +273,24 @@ def start_request_table_upsert(
     return _writer(parsed, checkpoint, trigger, name).foreachBatch(emit).start()
 
 
-def _if_there(spark, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None while nothing has been written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return None
-
-
 def _merged_version(spark, table: str):
     """The newest complete version: its folder and the last batch it holds."""
-    versions = _if_there(spark, f"{table}/versions")
-    return versions.orderBy(F.desc("last_batch"), "folder").first() if versions is not None else None
+    return stored(spark, f"{table}/versions", _VERSION_SCHEMA).orderBy(F.desc("last_batch"), "folder").first()
+
+
+def _batches(spark, table: str) -> DataFrame:
+    return stored(spark, f"{table}/batches", f"{_TABLE_SCHEMA}, batch_id bigint")
 
 
 def _winners(spark, table: str, version, last_batch: int | None = None) -> DataFrame:
-    batches = _if_there(spark, f"{table}/batches")
-    if batches is None:
-        return spark.createDataFrame([], "uuid string, origin string, ip string, user_agent string, timestamp bigint, latitude double, "
-                                         f"longitude double, price double, {MESSAGE_TIME} timestamp, partition int, offset bigint")
+    batches = _batches(spark, table)
     if version:
         batches = batches.where(F.col("batch_id") > version["last_batch"])
     if last_batch is not None:
         batches = batches.where(F.col("batch_id") <= last_batch)
     rows = batches.select(*_TABLE_COLUMNS)
     if version:
-        rows = rows.unionByName(spark.read.parquet(f"{table}/merged/{version['folder']}"))
+        rows = rows.unionByName(spark.read.schema(_TABLE_SCHEMA).parquet(f"{table}/merged/{version['folder']}"))
     return latest_per_uuid(rows, _TABLE_COLUMNS)
 
 
@@ -313,13 +306,13 @@ def compact_request_table(spark, table: str) -> None:
     is complete and listed, so a failure on the way loses nothing. Older versions and batches
     that a version holds may be removed once no reader uses them.
     """
-    version, batches = _merged_version(spark, table), _if_there(spark, f"{table}/batches")
-    last = batches.agg(F.max("batch_id")).first()[0] if batches is not None else None
+    version = _merged_version(spark, table)
+    last = _batches(spark, table).agg(F.max("batch_id")).first()[0]
     if last is None or version and last <= version["last_batch"]:
         return
     folder = uuid.uuid4().hex
     _winners(spark, table, version, last).write.parquet(f"{table}/merged/{folder}")
-    spark.createDataFrame([(int(last), folder)], "last_batch bigint, folder string").coalesce(1).write.mode("append").parquet(f"{table}/versions")
+    spark.createDataFrame([(int(last), folder)], _VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/versions")
 
 
 def start_agent_dimension(
