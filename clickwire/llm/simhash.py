@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickwire.config import ship_package
 from clickwire.llm.common import cut_lineage, row_key, utf8
-from clickwire.llm.components import connected_components
+from clickwire.operators.components import connected_components
 
 HALF = 1 << 32
 # Fingerprints that share half their bits. A fuller bucket is searched another way.

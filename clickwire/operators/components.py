@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwire.llm.common import cut_lineage
+from clickwire.config import stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -31,9 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     no component is ever gathered in one task.
     """
     a, b = links.columns
-    state = cut_lineage(
-        links.where(f"{a} != {b}").select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    )
+    state = stored(links.where(f"{a} != {b}").select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "components")
     mark = None
     while True:
         seen = state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -41,4 +39,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             return state.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 state.select("b", "b").distinct())
         mark = seen
-        state = cut_lineage(_small_star(_large_star(state).distinct()).distinct())
+        state = stored(_small_star(_large_star(state).distinct()).distinct(), "components")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwire.config import checkpoint_root, run_dir
+from clickwire.config import run_dir, stored
+from clickwire.operators.components import connected_components
 from clickwire.schema import REQUEST_FIELDS
 from clickwire.sources.tables import requests
 
@@ -32,25 +35,6 @@ def request_table_layout(spark: SparkSession, folder: str, files: int = 64, out:
     return stored.select(F.regexp_extract("_metadata.file_path", r"[^/]+/[^/]+$", 0).alias("file"), *REQUEST_FIELDS)
 
 
-def _regions(cells: DataFrame, beside: list[Column]) -> DataFrame:
-    """``cell, region``: every cell with the least cell (a struct) that it reaches over neighbours.
-
-    Each round, a cell takes the least region among its neighbours, and then that region's own.
-    The second step makes ways about half as long each time.
-    """
-    checkpoint_root(cells.sparkSession)
-    state = cells.select("cell", F.col("cell").alias("region")).checkpoint()
-    links = cells.select("cell", F.explode(F.array(*beside)).alias("near")).join(cells.select(F.col("cell").alias("near")), "near").checkpoint()
-    while True:
-        near = links.join(state.select(F.col("cell").alias("near"), "region"), "near").groupBy("cell").agg(F.min("region").alias("best"))
-        lower = state.join(near, "cell", "left").select("cell", "region", F.least("region", "best").alias("lower"))
-        jump = lower.select(F.col("cell").alias("lower"), F.col("lower").alias("next"))
-        moved = lower.join(jump, "lower").select("cell", F.least("lower", "next").alias("region"), (F.least("lower", "next") < F.col("region")).alias("moved")).checkpoint()
-        state = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return state
-
-
 def busy_request_regions(spark: SparkSession, folder: str, size: float = 5) -> DataFrame:
     """Map cells of ``size`` degrees with more requests than the mean, joined into regions over shared edges.
 
@@ -58,19 +42,24 @@ def busy_request_regions(spark: SparkSession, folder: str, size: float = 5) -> D
     cell, the westernmost of several. Requests sent twice count once.
     """
     down = lambda c: F.floor(F.col(c) / size).cast("long")
-    around = round(360 / size)
     once = requests(spark, folder).groupBy("uuid").agg(F.first(F.struct("latitude", "longitude")).alias("at")).select("at.*")
     east = F.when(F.col("longitude") >= 180, F.col("longitude") - 360).otherwise(F.col("longitude"))
-    counted = once.withColumn("longitude", east).groupBy(F.struct(down("latitude").alias("y"), down("longitude").alias("x")).alias("cell")).agg(
-        F.count("*").alias("requests"))
-    checkpoint_root(spark)
-    counted = counted.checkpoint()
+    counted = once.withColumn("longitude", east).groupBy(down("latitude").alias("y"), down("longitude").alias("x")).agg(F.count("*").alias("requests"))
+    # Cells are numbered row by row from the south, each row from the west. A missing coordinate has
+    # a row or column of its own before the others, with an empty one between.
+    first, south = math.floor(-180 / size), math.floor(-90 / size)
+    around = math.ceil(180 / size) - first
+    row, column, width = F.coalesce(F.col("y") - south + 2, F.lit(0)), F.coalesce(F.col("x") - first + 2, F.lit(0)), around + 2
+    counted = stored(counted.withColumn("cell", row * width + column), "regions")
     busy = counted.where(F.col("requests") > (counted.agg(F.avg("requests")).scalar()))
-    first = int(-180 // size)
-    cell = lambda dy, dx: F.struct((F.col("cell.y") + dy).alias("y"), (F.pmod(F.col("cell.x") + dx - first, F.lit(around)) + first).alias("x"))
-    found = busy.join(_regions(busy, [cell(1, 0), cell(-1, 0), cell(0, 1), cell(0, -1)]), "cell")
-    totals = found.groupBy("region").agg(F.sum("requests").alias("region_requests"))
+
+    east_of = F.when(F.col("x") == first + around - 1, F.col("cell") - around + 1).otherwise(F.col("cell") + 1)
+    links = busy.select(F.explode(F.array(F.col("cell") + width, east_of)).alias("near"), F.col("cell").alias("other")).join(
+        busy.select(F.col("cell").alias("near")), "near")
+    regions = connected_components(links).toDF("cell", "region")
+    found = busy.join(regions, "cell", "left").withColumn("region", F.coalesce("region", "cell"))
     degrees = lambda c: F.col(c).cast("double") * float(size)
+    corners = busy.select(F.col("cell").alias("region"), degrees("y").alias("region_latitude"), degrees("x").alias("region_longitude"))
+    totals = found.groupBy("region").agg(F.sum("requests").alias("region_requests")).join(corners, "region")
     return found.join(totals, "region").select(
-        degrees("cell.y").alias("latitude"), degrees("cell.x").alias("longitude"), "requests",
-        degrees("region.y").alias("region_latitude"), degrees("region.x").alias("region_longitude"), "region_requests")
+        degrees("y").alias("latitude"), degrees("x").alias("longitude"), "requests", "region_latitude", "region_longitude", "region_requests")

@@ -4,7 +4,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from clickwire.llm import simhash
-from clickwire.llm.components import connected_components
+from clickwire.operators.components import connected_components
 
 
 def plain_simhash(text, size):

@@ -56,3 +56,15 @@ def test_regions_wind_and_cross_the_date_line(spark, scratch):
     spark.createDataFrame(rows, "uuid string, latitude double, longitude double").write.parquet(scratch + "/requests.parquet")
     found = sorted(map(tuple, P.busy_request_regions(spark, scratch, 1).collect()))
     assert found == plain_regions(points, 1) and len({r[3:5] for r in found}) == 3
+
+
+def test_planning_long_regions_takes_no_more_with_each_round(spark, scratch):
+    """Made-up requests: one busy region that winds over the whole map, and quiet cells."""
+    wound = [(y, x) for y in range(-80, 80, 2) for x in range(-170, 170)] + [(y, 169 if y % 4 else -170) for y in range(-79, 79, 2)]
+    points = [p for p in wound for _ in range(2)] + [(85, x) for x in range(-170, 170)]
+    rows = spark.createDataFrame([(float(y), float(x)) for y, x in points], "latitude double, longitude double")
+    rows.selectExpr("uuid() AS uuid", "*").write.parquet(scratch + "/requests.parquet")
+    found = P.busy_request_regions(spark, scratch, 1)
+    estimate = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert len(str(estimate)) < 100
+    assert {tuple(r)[3:] for r in found.collect()} == {(-80.0, -170.0, 2 * len(wound))}
