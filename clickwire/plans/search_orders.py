@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwire.config import checkpoint_root
@@ -11,6 +11,7 @@ from clickwire.operators.as_of import latest_before
 from clickwire.sources.tables import requests
 
 HOUR = 3600
+TERMS = 200
 
 
 def frequent_search_orders(spark: SparkSession, folder: str, min_clients: int = 2, length: int = 3) -> DataFrame:
@@ -22,34 +23,51 @@ def frequent_search_orders(spark: SparkSession, folder: str, min_clients: int =
 
     Orders grow by one term at a time, and only frequent ones grow. For each client an order ends
     as early as it can, so a term continues it exactly if the client's last search for it is later;
-    single searches are looked up only for the orders that turn out frequent.
+    single searches are looked up only for the orders that turn out frequent. Terms can be long, so
+    numbers stand for them until the orders are known.
     """
     checkpoint_root(spark)
     sent = requests(spark, folder).select("ip", "origin", F.col("timestamp").alias("t")).distinct().select(
         "ip", search_term(F.col("origin")).alias("q"), "t").dropna()
-    spans = sent.groupBy("ip", "q").agg(F.min("t").alias("first"), F.max("t").alias("last"))
-    common = spans.groupBy("q").agg(F.count("*").alias("before")).where(F.col("before") >= min_clients).checkpoint()
-    spans = spans.join(common.select("q"), "q").checkpoint()
+    common = sent.select("ip", "q").distinct().groupBy("q").agg(F.count("*").alias("before")).where(F.col("before") >= min_clients)
+    common = common.withColumn("term", F.monotonically_increasing_id()).checkpoint()
+    sent = sent.join(common.select("q", "term"), "q").select("ip", "term", "t").checkpoint()
     # later searches are looked for, so time runs backwards
-    searches = sent.select("ip", "q", (-F.col("t")).alias("at"), F.col("t").alias("fact"))
+    searches = sent.select("ip", "term", (-F.col("t")).alias("at"), F.col("t").alias("fact"))
 
-    followed = spans.select("ip", F.array("q").alias("searches"), F.col("first").alias("end"))
-    known = common.select(F.array("q").alias("searches"), "before")
+    followed = sent.groupBy("ip", "term").agg(F.min("t").alias("end"), F.max("t").alias("last")).withColumn("order", F.array().cast("array<bigint>"))
+    known = common.select(F.array("term").alias("order"), F.array("q").alias("searches"), "before")
     found = None
     for size in range(2, length + 1):
-        longer = followed.join(spans.select("ip", "q", "last"), "ip").where((F.col("last") > F.col("end")) & ~F.array_contains("searches", F.col("q")))
-        frequent = longer.groupBy("searches", "q").agg(F.count("*").alias("clients")).where(F.col("clients") >= min_clients).checkpoint()
-        rows = frequent.join(known, "searches").select(
-            "searches", F.col("q").alias("next_search"), "clients", (F.col("clients") / F.col("before")).alias("share"))
+        longer = _continued(followed)
+        frequent = longer.groupBy("order", "term").agg(F.count("*").alias("clients")).where(F.col("clients") >= min_clients).checkpoint()
+        named = frequent.join(known, "order").join(common.select("term", F.col("q").alias("next_search")), "term")
+        rows = named.select("searches", "next_search", "clients", (F.col("clients") / F.col("before")).alias("share"))
         found = rows if found is None else found.unionByName(rows)
         if size < length:
-            grown = F.concat("searches", F.array("q")).alias("searches")
-            asked = longer.join(frequent.select("searches", "q"), ["searches", "q"]).select("ip", "q", grown, (-F.col("end")).alias("at"))
-            followed = latest_before(asked, searches, ["ip", "q"], HOUR).select("ip", "searches", F.col("latest").alias("end")).checkpoint()
-            known = frequent.select(grown, F.col("clients").alias("before"))
+            asked = longer.join(frequent.select("order", "term"), ["order", "term"]).withColumn("at", -F.col("end")).drop("end")
+            followed = latest_before(asked, searches, ["ip", "term"], HOUR).select("ip", "order", "term", F.col("latest").alias("end"), "last").checkpoint()
+            known = named.select(F.concat("order", F.array("term")).alias("order"), F.concat("searches", F.array("next_search")).alias("searches"),
+                                 F.col("clients").alias("before"))
     return found
 
 
+def _continued(followed: DataFrame) -> DataFrame:
+    """Each client's orders, one term longer: ``ip, order, term, end, last``.
+
+    ``followed`` has the same columns: the client sent the terms of ``order`` and then ``term``, at ``end``
+    at the earliest, and ``term`` for the last time at ``last``. If an order is frequent, so is the one
+    without its last term but one. So only terms that follow the same beginning continue each other.
+    A client with many such terms is dealt into slices, each with up to about ``TERMS`` of them to be continued.
+    """
+    same = Window.partitionBy("ip", "order")
+    rows = followed.withColumn("n", F.count("*").over(same)).where("n > 1").withColumn("slices", F.ceil(F.col("n") / TERMS).cast("int"))
+    begun = rows.select("ip", "order", F.col("term").alias("before"), "end", F.pmod(F.xxhash64("term"), "slices").cast("int").alias("slice"))
+    nexts = rows.select("ip", "order", "term", "last", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    return begun.join(nexts, ["ip", "order", "slice"]).where("term != before AND last > end").select(
+        "ip", F.concat("order", F.array("before")).alias("order"), "term", "end", "last")
+
+
 # For orders of two and three terms: the middle term lies after the first search for the first term
 # and before the last search for the third.
 FREQUENT_SEARCH_ORDERS_SQL = r"""

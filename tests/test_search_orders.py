@@ -28,8 +28,10 @@ def follows(sent, order):
     return True
 
 
-def test_every_order_of_up_to_four_terms(spark, scratch):
+@pytest.mark.parametrize("terms", [S.TERMS, 2])
+def test_every_order_of_up_to_four_terms(spark, scratch, monkeypatch, terms):
     """Made-up clients over many hours: one very busy, some searches at the same second, sent twice or without a term."""
+    monkeypatch.setattr(S, "TERMS", terms)
     draw = random.Random(5)
     rows = [(f"c{draw.randrange(12)}" if draw.random() < 0.7 else "busy", f"http://h/?q={draw.choice('abcde')}", draw.randrange(-20, 20) * 1200) for _ in range(150)]
     rows += rows[:9] + [("c1", "http://h/", 5), ("c2", "http://h/?q=", 7)]
@@ -48,3 +50,15 @@ def test_every_order_of_up_to_four_terms(spark, scratch):
 def test_no_requests_give_no_orders(spark, scratch):
     spark.createDataFrame([], "ip string, origin string, timestamp long").write.parquet(scratch + "/requests.parquet")
     assert S.frequent_search_orders(spark, scratch).collect() == []
+
+
+def test_orders_grow_only_by_terms_that_follow_the_same_beginning(spark, scratch, monkeypatch):
+    """Made-up clients: one sent 60 long terms, each of which one other client sent too, and two common ones."""
+    rare = [("busy", f"http://h/?q={'ab' * 900}{i}", i) for i in range(60)]
+    rows = rare + [(f"c{i}", origin, i) for _, origin, i in rare] + [(ip, f"http://h/?q={q}", 100 + t) for ip in ("busy", "x") for t, q in enumerate("abc")]
+    spark.createDataFrame(rows, "ip string, origin string, timestamp long").write.parquet(scratch + "/requests.parquet")
+    grown, continued = [], S._continued
+    monkeypatch.setattr(S, "_continued", lambda followed: grown.append(continued(followed)) or grown[-1])
+    found = {(*r.searches, r.next_search) for r in S.frequent_search_orders(spark, scratch).collect()}
+    assert found == {("a", "b"), ("a", "c"), ("b", "c"), ("a", "b", "c")}
+    assert grown[1].count() == 2 and max(len(str(r)) for r in grown[0].collect()) < 200
