@@ -7,13 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwire.config import ship_package
 from clickwire.llm.common import utf8
-from clickwire.llm.encoding import WordEncoder, remembered
 
 ENDS = b".,;:!?\"'()[]{}|"
 # A subset holds every fourth, 16th, 64th or 256th term of the lexicon, so that texts of any
@@ -22,10 +22,15 @@ SHARES = (1 / 4, 1 / 16, 1 / 64, 1 / 256)
 SUBSETS = 16
 
 
-def _terms() -> WordEncoder:
-    import xxhash
+def word_terms(text: bytes) -> np.ndarray:
+    """The hash of each word's term, in order. Hashing a word again is faster than remembering it, and takes no memory."""
+    return np.frombuffer(b"".join([xxhash.xxh64_digest(w.strip(ENDS), 42) for w in text.lower().split()]), ">u8").astype(np.uint64)
 
-    return WordEncoder(lambda new: [[xxhash.xxh64_intdigest(w.lower().strip(ENDS), 42)] for w in new], dtype="<u8")
+
+def _distinct(terms: np.ndarray) -> np.ndarray:
+    """The distinct terms, sorted."""
+    terms = np.sort(terms)
+    return terms[np.append(terms[1:] != terms[:-1], True)] if len(terms) else terms
 
 
 def lexicon(docs: DataFrame, text: str = "text", least: float = 0.005, most: float = 0.5) -> np.ndarray:
@@ -38,7 +43,7 @@ def lexicon(docs: DataFrame, text: str = "text", least: float = 0.005, most: flo
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, held, size = remembered(_terms), [], 0
+        held, size = [], 0
 
         def summed() -> pa.RecordBatch:
             found, times = np.unique(np.concatenate(held), return_counts=True)
@@ -46,9 +51,9 @@ def lexicon(docs: DataFrame, text: str = "text", least: float = 0.005, most: flo
 
         for batch in batches:
             for t in utf8(batch.column(0)):
-                held.append(np.unique(np.frombuffer(encode(t), "<u8")))
+                held.append(_distinct(word_terms(t)))
                 size += len(held[-1])
-                if size > 4_000_000:
+                if size > 1_000_000:
                     yield summed()
                     held, size = [], 0
         if held:
@@ -64,22 +69,29 @@ class Fingerprinter:
     """Fingerprints of texts over one lexicon: a 16-bit hash for each subset, 0 where it has no term."""
 
     def __init__(self, terms: np.ndarray):
-        self._encode, self._lexicon = remembered(_terms), terms
+        self._lexicon = terms
         draws = np.random.default_rng(11).random((len(terms), len(SHARES) * SUBSETS))
-        self._member = (draws < np.repeat(SHARES, SUBSETS)).astype(np.uint64)
+        self._shares = (draws < np.repeat(SHARES, SUBSETS)) * terms[:, None]
 
-    def __call__(self, text: bytes) -> np.ndarray:
-        terms = np.unique(np.frombuffer(self._encode(text), "<u8"))  # distinct and sorted
+    def __call__(self, terms: np.ndarray) -> np.ndarray:
+        terms = _distinct(terms)
         at = np.searchsorted(self._lexicon, terms)
         at = at[self._lexicon[np.minimum(at, len(self._lexicon) - 1)] == terms] if len(self._lexicon) else at[:0]
         if len(at):
             # hashes of terms are random numbers, so their sum is a hash of the set
-            return _short(self._lexicon[at] @ self._member[at])
-        found = np.zeros(self._member.shape[1], np.uint16)
+            return _short(self._shares.take(at, axis=0).sum(axis=0))
+        found = np.zeros(self._shares.shape[1], np.uint16)
         found[:1] = _short(terms.sum(dtype=np.uint64, keepdims=True))  # no term in the band: only texts with the very same terms agree
         return found
 
 
+def edited_terms(text: bytes, terms: np.ndarray, kept: bytes, added: bytes) -> np.ndarray:
+    """The terms of ``kept + added``, where ``kept`` begins ``text``, which has ``terms``; only words that may differ are hashed."""
+    parts = kept.rsplit(None, 1)
+    same = len(parts[0]) if len(parts) == 2 else 0  # up to the white space before the last kept word
+    return np.concatenate([terms[:len(terms) - len(text[same:].split())], word_terms(kept[same:] + added)])
+
+
 def _short(sums: np.ndarray) -> np.ndarray:
     mixed = (sums ^ (sums >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
     return np.where(sums == 0, 0, mixed % np.uint64(65535) + np.uint64(1)).astype(np.uint16)
@@ -160,7 +172,8 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
             out = []
             for run, guest, key, held in zip(*(batch.column(c).to_pylist() for c in ("run", "guest", "doc_id")), utf8(batch.column("packed"))):
                 t = unpack(held)
-                here = (run, key, t.decode(), fingerprint(t))
+                words = word_terms(t)
+                here = (run, key, t, words, fingerprint(words))
                 if last and last[0] == run:
                     out.append(_compared(last, here, fingerprint))
                 last = None if guest else here
@@ -174,10 +187,12 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
 
 def _compared(doc: tuple, following: tuple, fingerprint: Fingerprinter) -> dict:
-    _, key, text, own = doc
-    cut = len(text) // 4
-    edited = (text[:len(text) - cut] + following[2][:cut]).encode()
-    changed = fingerprint(edited)
-    return {"doc_id": key, "n_chars": len(text), "edited_sha256": hashlib.sha256(edited).hexdigest(),
+    _, key, text, words, own = doc
+    chars = text.decode()
+    cut = len(chars) // 4
+    kept = chars[:len(chars) - cut].encode()
+    added = following[2][:4 * cut].decode(errors="ignore")[:cut].encode()  # a character has four bytes at most
+    changed = fingerprint(edited_terms(text, words, kept, added))
+    return {"doc_id": key, "n_chars": len(chars), "edited_sha256": hashlib.sha256(kept + added).hexdigest(),
             "fingerprint": own.astype(">u2").tobytes().hex(), "edited_fingerprint": changed.astype(">u2").tobytes().hex(),
-            "near_edited": likeness(own, changed), "near_next": likeness(own, following[3])}
+            "near_edited": likeness(own, changed), "near_next": likeness(own, following[4])}

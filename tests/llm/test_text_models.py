@@ -1,11 +1,13 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -39,6 +41,23 @@ def test_toxicity_is_learnt_on_other_rows(spark, make_docs, odd_texts):
     assert toxicity.drop_toxic(make_docs(odd_texts), labels.limit(0)).count() == len(odd_texts)
 
 
+def test_terms_of_an_edited_text_and_their_memory():
+    """Made-up texts: cuts inside words, at white space and at either end; many different words."""
+    text, added = " Élan  vital, (two)\tthree\n\nfour4 ", "Over the x"
+    for cut in range(len(text) + 1):
+        whole, kept = text.encode(), text[:cut].encode()
+        found = fingerprints.edited_terms(whole, fingerprints.word_terms(whole), kept, added.encode())
+        assert found.tolist() == fingerprints.word_terms(kept + added.encode()).tolist()
+    assert fingerprints.word_terms(b"The, (the) THE").tolist() == [xxhash.xxh64_intdigest(b"the", 42)] * 3
+    fingerprint = fingerprints.Fingerprinter(fingerprints.word_terms(b"one two"))
+    tracemalloc.start()
+    for i in range(100):
+        fingerprint(fingerprints.word_terms(" ".join(f"word{i}x{k}" for k in range(1000)).encode()))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 1_000_000
+
+
 def test_fingerprints_withstand_edits(make_docs, odd_texts):
     rng = random.Random(7)
     words = [f"w{i}" for i in range(400)]
